@@ -54,30 +54,34 @@ FEEDS = {
 }
 
 
-def _parsed(responses: DataFrame, feed: str) -> DataFrame:
+def _parsed_body(feed: str) -> F.Column:
+    """``body`` parsed with the feed's schema; ``_corrupt_body`` is set when it is not valid JSON."""
     array_name, item_type, _ = FEEDS[feed]
     schema = T.StructType(
         [T.StructField(array_name, T.ArrayType(item_type)), T.StructField(_CORRUPT, T.StringType())]
     )
-    parsed = F.from_json("body", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    return responses.where(F.col("feed") == feed).select("response_id", parsed.alias("_doc"))
+    return F.from_json("body", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
 
 
-def _is_valid(doc: str = "_doc") -> F.Column:
-    return F.col(doc).isNotNull() & F.col(f"{doc}.{_CORRUPT}").isNull()
+def _is_valid(parsed: F.Column) -> F.Column:
+    return parsed.isNotNull() & parsed[_CORRUPT].isNull()
 
 
 def rejected_responses(responses: DataFrame, feed: str) -> DataFrame:
     """Responses of ``feed`` whose body is not valid JSON: ``response_id, body``."""
-    parsed = _parsed(responses.select("response_id", "feed", "body"), feed)
-    return parsed.where(~_is_valid()).join(responses.select("response_id", "body"), "response_id")
+    return (
+        responses.where(F.col("feed") == feed)
+        .where(~_is_valid(_parsed_body(feed)))
+        .select("response_id", "body")
+    )
 
 
 def _items(responses: DataFrame, feed: str) -> DataFrame:
     array_name, _, _ = FEEDS[feed]
     return (
-        _parsed(responses, feed)
-        .where(_is_valid())
+        responses.where(F.col("feed") == feed)
+        .select("response_id", _parsed_body(feed).alias("_doc"))
+        .where(_is_valid(F.col("_doc")))
         .select("response_id", F.posexplode(f"_doc.{array_name}").alias("item_index", "item"))
     )
 
