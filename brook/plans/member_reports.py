@@ -49,6 +49,20 @@ def member_join_full(spark: SparkSession, data_dir: str) -> DataFrame:
     return _member_join(spark, data_dir, "full")
 
 
+def member_join_sort_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inner join forced to a sort-merge join: both sides shuffled on user_id and merged in key
+    order, the strategy for two inputs too large to broadcast."""
+    names, visits = members(spark, data_dir)
+    return joins.join_sort_merge(names, visits, "user_id").select(*MEMBER_COLUMNS)
+
+
+def member_join_shuffle_hash(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inner join forced to a shuffled hash join: both sides shuffled on user_id, the visits side
+    built into a hash table per partition (no sort)."""
+    names, visits = members(spark, data_dir)
+    return joins.join_shuffle_hash(names, visits, "user_id").select(*MEMBER_COLUMNS)
+
+
 def visits_for_name(spark: SparkSession, data_dir: str, name: str = "Dan") -> DataFrame:
     """Inner-join rows whose name equals ``name`` exactly (no trimming, case-sensitive).
 

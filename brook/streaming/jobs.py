@@ -78,6 +78,21 @@ def domain_hourly_totals_stream(spark: SparkSession, landing: str, checkpoint: s
     return runner.latest_snapshot(spark, sink).orderBy("total_count")
 
 
+def top_domain_per_hour_stream(spark: SparkSession, landing: str, checkpoint: str, sink: str) -> DataFrame:
+    """Busiest domain(s) per hour over arriving JSON traffic files, ties kept.
+
+    Ranking is not allowed on a streaming aggregate, so the running totals are kept in complete
+    mode and each trigger ranks the emitted table (one row per domain and hour) before writing it.
+    """
+    events = stream_json(spark, landing, TRAFFIC_SCHEMA).where(F.col("domain").isNotNull())
+    totals = windows.keyed_window_totals(events, "domain", "time", "count", "1 hour")
+    writer = totals.writeStream.outputMode("complete").foreachBatch(
+        runner.snapshot_writer(sink, lambda t: windows.top_per_window(t, "domain"))
+    )
+    runner.run_available(writer, checkpoint)
+    return runner.latest_snapshot(spark, sink)
+
+
 def watermarked_totals_stream(
     spark: SparkSession,
     landing: str,

@@ -258,3 +258,14 @@ def test_quote_lines_add_up(spark, sf_dir):
     assert sum(kinds.values()) == qt.quote_lines(spark, sf_dir).count()
     assert kinds["valid"] == qt.quote_parse(spark, sf_dir).count()
     assert kinds.get("field_count", 0) + kinds.get("bad_value", 0) == qt.quote_malformed_lines(spark, sf_dir).count()
+
+
+def test_forced_join_strategies(spark, sf_dir):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        smj = plan_text(mem.member_join_sort_merge(spark, sf_dir))
+        shj = plan_text(mem.member_join_shuffle_hash(spark, sf_dir))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "SortMergeJoin" in smj and "BroadcastHashJoin" not in smj
+    assert "ShuffledHashJoin" in shj and "SortMergeJoin" not in shj
