@@ -164,7 +164,12 @@ def _decode_batch(payloads: pd.Series) -> pd.DataFrame:
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+# Marked nondeterministic so the optimizer never copies the call into a pushed-down filter or a
+# collapsed projection: each payload is decoded exactly once, however many fields are read.
+_decode_once = _decode_batch.asNondeterministic()
+
+
 def decode_book(payload: Column | str) -> Column:
     """Struct of the seven Book fields plus ``valid`` (false for payloads that do not decode)."""
     c = F.col(payload) if isinstance(payload, str) else payload
-    return _decode_batch(c)
+    return _decode_once(c)

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brook.functions.text import field, first_token, full_match, remove_chars, split_exact, strip_ws
@@ -251,16 +251,18 @@ def method_status_counts(log: DataFrame) -> DataFrame:
 def method_status_grid(log: DataFrame) -> DataFrame:
     """Every (method, status_code) pair of observed values with its count, zeros included.
 
-    Built from the aggregated counts only: the distinct statuses become one sorted array (a scalar
-    subquery, evaluated once), each method carries a map of its observed counts, and exploding the
-    array per method yields the grid. No join and no pairing of log rows is involved.
+    The log is scanned and aggregated once into observed (method, status, count) rows, at most one
+    per pair of distinct values. From those rows alone, every method carries the sorted set of all
+    statuses (a window over the aggregated rows) and a map of its own counts; exploding the set
+    yields the grid. No join and no pairing of log rows is involved.
     """
     counts = method_status_counts(log)
-    statuses = counts.agg(F.sort_array(F.collect_set("status_code"))).scalar()
-    per_method = counts.groupBy("method").agg(
-        F.map_from_entries(F.collect_list(F.struct("status_code", "requests"))).alias("observed")
+    every_status = F.sort_array(F.collect_set("status_code").over(Window.partitionBy(F.lit(0))))
+    per_method = counts.withColumn("statuses", every_status).groupBy("method").agg(
+        F.first("statuses").alias("statuses"),
+        F.map_from_entries(F.collect_list(F.struct("status_code", "requests"))).alias("observed"),
     )
-    return per_method.select("method", F.explode(statuses).alias("status_code"), "observed").select(
+    return per_method.select("method", F.explode("statuses").alias("status_code"), "observed").select(
         "method",
         "status_code",
         F.coalesce(F.col("observed")[F.col("status_code")], F.lit(0)).cast("long").alias("requests"),

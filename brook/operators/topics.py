@@ -65,7 +65,9 @@ def records_until_marker(records: DataFrame, marker: str = MARKER) -> DataFrame:
         .groupBy("part_id")
         .agg(F.min("msg_offset").alias("_marker_offset"))
     )
-    joined = records.join(markers, "part_id", "left")
+    # One row per topic partition, so broadcasting is bounded by the partition count; joining
+    # without it would shuffle every record of a partition into a single task.
+    joined = records.join(F.broadcast(markers), "part_id", "left")
     return joined.where(
         F.col("_marker_offset").isNull() | (F.col("msg_offset") <= F.col("_marker_offset"))
     ).drop("_marker_offset")
@@ -104,9 +106,9 @@ def consumer_lag(records: DataFrame, positions: DataFrame) -> DataFrame:
     never committed on the partition.
     """
     groups = positions.select("group_id", "topic").distinct()
-    ends = log_end_offsets(records)
+    ends = log_end_offsets(records)  # one row per topic partition
     return (
-        groups.join(ends, "topic")
+        groups.join(F.broadcast(ends), "topic")
         .join(latest_commits(positions), ["group_id", "topic", "part_id"], "left")
         .select(
             "group_id",

@@ -212,7 +212,7 @@ def marker_cut_writer(out_dir: str, marker: str):
             .groupBy("part_id")
             .agg(F.min("marker_offset").alias("marker_offset"))
         )
-        kept = decoded.join(markers, "part_id", "left").where(
+        kept = decoded.join(F.broadcast(markers), "part_id", "left").where(
             F.col("marker_offset").isNull() | (F.col("msg_offset") <= F.col("marker_offset"))
         ).drop("marker_offset")
         kept.write.mode("overwrite").parquet(runner.batch_folder(f"{out_dir}/records", batch_id))
