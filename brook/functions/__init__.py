@@ -1,6 +1,7 @@
 """Column-level helpers: text splitting, time parsing and the Book message codec."""
 
 from brook.functions.book_message import BOOK_FIELDS, BOOK_STRUCT, decode_book, decode_book_bytes, encode_book
+from brook.functions.numbers import power_exact
 from brook.functions.text import (
     digits_to_int,
     field,
@@ -8,6 +9,7 @@ from brook.functions.text import (
     full_match,
     last_token,
     literal_pattern,
+    parse_delimited,
     remove_chars,
     split_exact,
     strip_ws,
@@ -31,6 +33,8 @@ __all__ = [
     "hour_minute",
     "last_token",
     "literal_pattern",
+    "parse_delimited",
+    "power_exact",
     "parse_date",
     "parse_time",
     "remove_chars",

@@ -55,3 +55,10 @@ def full_match(c: Column | str, regex: str) -> Column:
 def digits_to_int(c: Column | str) -> Column:
     """The integer written by an all-ASCII-digit text; null for anything else or on overflow."""
     return F.when(full_match(c, "[0-9]+"), _col(c).try_cast("int"))
+
+
+def parse_delimited(c: Column | str, fields: list[tuple[str, str]], sep: str = ",") -> list[Column]:
+    """Columns named and typed as ``fields`` (name, Spark SQL type) from one split of a delimited
+    line. No quote handling; a missing field or a value that does not convert gives null."""
+    parts = split_exact(c, sep)
+    return [field(parts, i).try_cast(kind).alias(name) for i, (name, kind) in enumerate(fields)]

@@ -30,6 +30,17 @@ def coalesce_partitions(df: DataFrame, n: int) -> DataFrame:
     return df.coalesce(n)
 
 
+def sort_by(df: DataFrame, *columns: str, descending: bool = False) -> DataFrame:
+    """Global sort on ``columns`` (range-partitioned, then sorted within partitions)."""
+    cols = [F.col(c).desc() if descending else F.col(c).asc() for c in columns]
+    return df.orderBy(*cols)
+
+
+def first_rows(df: DataFrame, n: int, *order: str) -> DataFrame:
+    """The first ``n`` rows in ``order``; a top-k, so only ``n`` rows per task are kept and merged."""
+    return df.orderBy(*order).limit(n)
+
+
 def partition_profile(df: DataFrame) -> DataFrame:
     """Rows per Spark partition of ``df``: ``partition_id, rows, share``, to expose skew.
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from brook.operators import access_log as ops
 from brook.operators.layout import persisted
 from brook.session import new_run_dir
-from brook.sources.files import scan_csv
+from brook.sources.files import scan_csv, sql_query
 from brook.sources.tables import ACCESS_LOG_SCHEMA, read_table
 
 UTC = dt.timezone.utc
@@ -70,6 +70,19 @@ FROM request_log GROUP BY method, endpoint
 """
 
 
+# The same statistics in Spark SQL over a view named ``access_log``.
+LATENCY_STATS_SPARK_SQL = """
+SELECT method, endpoint, max(latency) AS max_latency, min(latency) AS min_latency,
+       avg(CAST(latency AS DOUBLE)) AS mean_latency
+FROM access_log GROUP BY method, endpoint
+"""
+
+
+def latency_stats_sql(spark: SparkSession, log: DataFrame) -> DataFrame:
+    """``latency_stats`` written as SQL over a temporary view; Catalyst plans both alike."""
+    return sql_query(spark, LATENCY_STATS_SPARK_SQL, {"access_log": log})
+
+
 def minute_ips_from_csv(spark: SparkSession, csv_path: str) -> DataFrame:
     """IP lists and counts per minute of the day, starting from the raw CSV files."""
     return ops.ips_by_minute(read_access_log_csv(spark, csv_path))

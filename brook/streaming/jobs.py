@@ -147,22 +147,12 @@ def author_book_join_stream(
 
 def quote_batch_writer(out_dir: str):
     """``foreachBatch`` function: per micro-batch, quote counts per ticker and volume per date,
-    each written as JSON lines to ``<out_dir>/<report>/batch_id=<n>``; empty batches write nothing,
-    and a replayed batch replaces its own folders."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = quotes.parse_quotes(batch).persist()
-        try:
-            if parsed.isEmpty():
-                return
-            per_ticker = quotes.quotes_per_ticker(parsed)
-            per_date = quotes.volume_per_date(parsed)
-            per_ticker.write.mode("overwrite").json(runner.batch_folder(f"{out_dir}/quotes_per_ticker", batch_id))
-            per_date.write.mode("overwrite").json(runner.batch_folder(f"{out_dir}/volume_per_date", batch_id))
-        finally:
-            parsed.unpersist()
-
-    return write
+    each written as JSON lines to ``<out_dir>/<report>/batch_id=<n>``."""
+    return runner.per_batch_json_writer(
+        out_dir,
+        {"quotes_per_ticker": quotes.quotes_per_ticker, "volume_per_date": quotes.volume_per_date},
+        prepare=quotes.parse_quotes,
+    )
 
 
 def quote_batches_stream(spark: SparkSession, landing: str, checkpoint: str, out_dir: str) -> DataFrame:

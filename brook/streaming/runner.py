@@ -10,7 +10,7 @@ Sinks:
 - append-mode results go to a Parquet file sink, which commits each batch exactly once;
 - complete-mode results (whole tables) go through ``snapshot_writer``: each micro-batch writes
   its table to ``batch_id=<n>``, and a replayed batch rewrites only its own folder;
-- update-mode results go through ``update_log_writer``: each batch appends its changed rows to its
+- update-mode results go through ``write_updates``: each batch writes its changed rows to its
   own ``batch_id=<n>`` folder, and ``latest_updates`` keeps the newest row per key.
 """
 
@@ -74,6 +74,31 @@ def snapshot_writer(path: str, transform: Callable[[DataFrame], DataFrame] | Non
     return write
 
 
+def per_batch_json_writer(
+    out_dir: str,
+    reports: dict[str, Callable[[DataFrame], DataFrame]],
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
+):
+    """``foreachBatch`` function running batch ``reports`` on each micro-batch on its own.
+
+    Each report is written as JSON lines to ``<out_dir>/<name>/batch_id=<n>``. ``prepare`` runs
+    once per batch and is cached while the reports read it; empty batches write nothing, and a
+    replayed batch replaces only its own folders. Nothing is carried between batches.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        prepared = (prepare(batch) if prepare else batch).persist()
+        try:
+            if prepared.isEmpty():
+                return
+            for name, report in reports.items():
+                report(prepared).write.mode("overwrite").json(batch_folder(f"{out_dir}/{name}", batch_id))
+        finally:
+            prepared.unpersist()
+
+    return write
+
+
 def write_complete(df: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
     """Run a complete-mode aggregate, writing the whole result table on every trigger."""
     writer = df.writeStream.outputMode("complete").foreachBatch(snapshot_writer(path))

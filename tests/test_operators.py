@@ -343,3 +343,32 @@ def test_schema_of_text_helpers(spark):
     assert [r.t for r in rows] == ["x", "12", "1 2", None]
     assert [r.n for r in rows] == [None, 12, None, None]
     assert [r.m for r in rows] == [False, True, False, False]
+
+
+def test_delimited_lines_and_exact_powers(spark):
+    from brook.functions.numbers import power_exact
+    from brook.functions.text import parse_delimited
+
+    df = lines(spark, ["10.0.0.1,2026-02-01 10:00:00,GET,/users,400,12", "a,b", "x,,GET,/u,200,abc"])
+    fields = [("ip", "string"), ("timestamp", "string"), ("method", "string"), ("endpoint", "string"),
+              ("status_code", "string"), ("latency", "int")]
+    rows = df.select(*parse_delimited("value", fields)).collect()
+    assert rows[0].latency == 12 and rows[0].endpoint == "/users"
+    assert rows[1].method is None and rows[2].timestamp == "" and rows[2].latency is None
+    cubes = spark.range(9_999_998, 10_000_000).select(power_exact("id", 3).alias("c")).collect()
+    assert [int(r.c) for r in cubes] == [n ** 3 for n in (9_999_998, 9_999_999)]
+
+
+def test_latency_stats_as_sql(spark, log):
+    from brook.plans.access_log_reports import latency_stats_sql
+
+    by_sql = sorted(map(tuple, latency_stats_sql(spark, log).collect()), key=str)
+    by_api = sorted(map(tuple, access_log.latency_stats(log).collect()), key=str)
+    assert by_sql == by_api
+
+
+def test_sort_helpers(spark):
+    df = spark.createDataFrame([(3, "c"), (1, "a"), (2, "b")], "n int, s string")
+    assert [r.n for r in layout.sort_by(df, "n").collect()] == [1, 2, 3]
+    assert [r.n for r in layout.sort_by(df, "n", descending=True).collect()] == [3, 2, 1]
+    assert [r.s for r in layout.first_rows(df, 2, "n").collect()] == ["a", "b"]

@@ -191,3 +191,44 @@ def test_stream_joins(spark, tmp_path):
     assert sorted((r.author_id, r.book_id, r.book_name) for r in enriched.collect()) == [
         (1, 10, "Echo"), (2, -1, None), (3, 11, None), (4, None, None)
     ]
+
+
+def test_stream_join_rules_and_redelivery(spark, tmp_path):
+    import pytest
+
+    from brook.sources.tables import TRAFFIC_SCHEMA
+    from brook.streaming import joins, runner
+
+    events = Landing(tmp_path / "events")
+    events.json([{"id": "1", "domain": "a", "count": 1, "time": "2026-02-01T10:00:00Z"},
+                 {"id": "1", "domain": "a", "count": 1, "time": "2026-02-01T10:00:00Z"},
+                 {"id": "2", "domain": "b", "count": 2, "time": "2026-02-01T10:01:00Z"}])
+    events.json([{"id": "2", "domain": "b", "count": 2, "time": "2026-02-01T10:01:00Z"},
+                 {"id": "3", "domain": "a", "count": 3, "time": "2026-02-01T10:02:00Z"}])
+    stream = jobs.stream_json(spark, events.path, TRAFFIC_SCHEMA)
+    static = spark.createDataFrame([("a", "Alpha")], "domain string, label string")
+    with pytest.raises(ValueError):
+        joins.join_stream_static(stream, static, "domain", "full")
+    with pytest.raises(ValueError):
+        joins.join_stream_static(stream, static, "domain", "left", stream_side="right")
+    enriched = joins.join_stream_static(stream, static, "domain", "left")
+    sink = str(tmp_path / "enriched")
+    runner.append_to_parquet(enriched, sink, str(tmp_path / "ck1"))
+    assert spark.read.parquet(sink).where("label = 'Alpha'").count() == 3
+
+    unique = joins.drop_redelivered_stream(stream, ["id"], "time", "1 hour")
+    sink2 = str(tmp_path / "unique")
+    runner.append_to_parquet(unique, sink2, str(tmp_path / "ck2"))
+    assert sorted(r.id for r in spark.read.parquet(sink2).collect()) == ["1", "2", "3"]
+
+    clicks = jobs.stream_json(spark, events.path, TRAFFIC_SCHEMA).select(
+        F.col("id").alias("cid"), F.col("time").alias("ctime"))
+    views = jobs.stream_json(spark, events.path, TRAFFIC_SCHEMA).select(
+        F.col("domain").alias("vdomain"), F.col("id").alias("vid"), F.col("time").alias("vtime"))
+    bounded = joins.join_stream_stream(
+        clicks, views, F.col("cid") == F.col("vid"), left_time="ctime", right_time="vtime",
+        delay="10 minutes", within="5 minutes")
+    sink3 = str(tmp_path / "bounded")
+    runner.append_to_parquet(bounded, sink3, str(tmp_path / "ck3"))
+    pairs = sorted((r.cid, r.vid) for r in spark.read.parquet(sink3).collect())
+    assert pairs == sorted([("1", "1")] * 4 + [("2", "2")] * 4 + [("3", "3")])
