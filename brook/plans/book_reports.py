@@ -23,12 +23,23 @@ def responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feed_responses")
 
 
+_NORMALIZERS = {"documents": feeds.normalize_documents_feed, "items": feeds.normalize_items_feed}
+
+
+def flatten_feed(feed_responses: DataFrame, feed: str, rejects_path: str) -> DataFrame:
+    """Book rows of one feed; bodies that are not valid JSON are written to ``rejects_path``."""
+    feeds.rejected_responses(feed_responses, feed).write.mode("errorifexists").parquet(rejects_path)
+    return _NORMALIZERS[feed](feed_responses)
+
+
 def documents_feed_books(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feeds.normalize_documents_feed(responses(spark, data_dir))
+    run = new_run_dir(spark, "documents_feed_books")
+    return flatten_feed(responses(spark, data_dir), "documents", f"{run}/rejected")
 
 
 def items_feed_books(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feeds.normalize_items_feed(responses(spark, data_dir))
+    run = new_run_dir(spark, "items_feed_books")
+    return flatten_feed(responses(spark, data_dir), "items", f"{run}/rejected")
 
 
 def book_message_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +81,23 @@ def undecodable_books(records: DataFrame) -> DataFrame:
     return topics.decode_book_records(records).where(~F.col("valid")).select(*records.columns)
 
 
+def decode_with_quarantine(spark: SparkSession, records: DataFrame, out_dir: str) -> DataFrame:
+    """Decodes every record once and writes the result to ``out_dir`` split by ``outcome``:
+    decoded fields for valid records (``outcome=decoded``), the original payload for the set-aside
+    ones (``outcome=undecodable``). Returns the decoded part as read back."""
+    decoded = (
+        topics.decode_book_records(records)
+        .withColumn("outcome", F.when(F.col("valid"), F.lit("decoded")).otherwise(F.lit("undecodable")))
+        .withColumn("value", F.when(~F.col("valid"), F.col("value")))
+        .drop("key", "topic", "valid")
+    )
+    decoded.write.mode("errorifexists").partitionBy("outcome").parquet(out_dir)
+    return spark.read.parquet(out_dir).where(F.col("outcome") == "decoded").drop("outcome", "value")
+
+
 def book_message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decoded_books(book_records(spark, data_dir)).select(
+    out_dir = new_run_dir(spark, "book_message_decode")
+    return decode_with_quarantine(spark, book_records(spark, data_dir), out_dir).select(
         "part_id", "msg_offset", "title", "author", "publisher", "isbn", "price", "publication_date", "source"
     )
 

@@ -83,11 +83,21 @@ def members_first_rows(spark: SparkSession, data_dir: str, n: int = FIRST_ROWS)
     ).limit(n)
 
 
-def bucketed_join(spark: SparkSession, names: DataFrame, visits: DataFrame, work_dir: str, buckets: int = BUCKETS) -> DataFrame:
-    """Stores both sides as catalog tables bucketed and sorted on user_id, then joins the stored
-    tables. The join reads matching buckets side by side, with no exchange."""
-    suffix = work_dir.rstrip("/").rsplit("/", 1)[-1]
-    names_table, visits_table = f"member_names_b{suffix}", f"member_visits_b{suffix}"
+BUCKETED_TABLES = ("member_names_bucketed", "member_visits_bucketed")
+
+
+def bucketed_join(
+    spark: SparkSession,
+    names: DataFrame,
+    visits: DataFrame,
+    work_dir: str,
+    buckets: int = BUCKETS,
+    tables: tuple[str, str] = BUCKETED_TABLES,
+) -> DataFrame:
+    """Overwrites both catalog ``tables`` (stored under ``work_dir``) bucketed and sorted on
+    user_id, then joins the stored tables: matching buckets are read side by side, with no
+    exchange."""
+    names_table, visits_table = tables
     write_bucketed(names, names_table, "user_id", buckets, f"{work_dir}/names")
     write_bucketed(visits, visits_table, "user_id", buckets, f"{work_dir}/visits")
     return joins.join_bucketed(spark, names_table, visits_table, "user_id").select(*MEMBER_COLUMNS)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from brook.operators import quotes as ops
+from brook.session import new_run_dir
 from brook.sources.tables import read_table
 
 TICKER = "XAAAB"
@@ -15,28 +16,40 @@ def quote_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "quote_lines")
 
 
-def quote_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+def valid_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.parse_quotes(quote_lines(spark, data_dir))
 
 
+def parse_with_quarantine(lines: DataFrame, quarantine_path: str) -> DataFrame:
+    """Valid quotes of ``lines``; malformed lines (with their reason) are written to
+    ``quarantine_path`` instead of failing the job."""
+    ops.malformed_quote_lines(lines).write.mode("errorifexists").parquet(quarantine_path)
+    return ops.parse_quotes(lines)
+
+
+def quote_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    quarantine = f"{new_run_dir(spark, 'quote_parse')}/malformed"
+    return parse_with_quarantine(quote_lines(spark, data_dir), quarantine)
+
+
 def quote_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.malformed_quote_lines(quote_lines(spark, data_dir))
 
 
 def quotes_per_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.quotes_per_ticker(quote_parse(spark, data_dir))
+    return ops.quotes_per_ticker(valid_quotes(spark, data_dir))
 
 
 def volume_per_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.volume_per_date(quote_parse(spark, data_dir))
+    return ops.volume_per_date(valid_quotes(spark, data_dir))
 
 
 def quotes_for_ticker(spark: SparkSession, data_dir: str, ticker: str = TICKER) -> DataFrame:
-    return ops.filter_ticker(quote_parse(spark, data_dir), ticker)
+    return ops.filter_ticker(valid_quotes(spark, data_dir), ticker)
 
 
 def quotes_high_volume(spark: SparkSession, data_dir: str, above: int = HIGH_VOLUME) -> DataFrame:
-    return ops.filter_volume(quote_parse(spark, data_dir), above)
+    return ops.filter_volume(valid_quotes(spark, data_dir), above)
 
 
 # The line classification in DuckDB SQL.
