@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from brook.operators import layout, passengers as ops
@@ -11,6 +13,8 @@ from brook.sources.tables import read_table
 
 MAX_FILES = 5
 
+log = logging.getLogger(__name__)
+
 
 def passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "passengers")
@@ -34,7 +38,9 @@ def coalesced_write(spark: SparkSession, df: DataFrame, path: str, max_files: in
     """Writes ``df`` as a Parquet folder of at most ``max_files`` files (no shuffle) and returns
     the written rows as read back."""
     layout.write_parquet(layout.coalesce_partitions(df, max_files), path)
-    return spark.read.parquet(path)
+    written = spark.read.parquet(path)
+    log.info("wrote %d rows to %s", written.count(), path)
+    return written
 
 
 def passengers_coalesced_write(spark: SparkSession, data_dir: str) -> DataFrame:

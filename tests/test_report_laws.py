@@ -22,14 +22,27 @@ from brook.plans import (
 from brook.sources.tables import read_table
 
 
+@pytest.fixture(params=["sf0.01", "odd"])
+def law_dir(request):
+    """The laws hold on the regular tables and on the small copy with nulls and repeats."""
+    import os
+
+    from tests.conftest import data_root
+
+    path = os.path.join(data_root(), request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} folder")
+    return path
+
+
 def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_approx_distinct_ips_within_bound(spark, sf_dir):
-    approx = al.approx_distinct_ips_per_minute(spark, sf_dir)
+def test_approx_distinct_ips_within_bound(spark, law_dir):
+    approx = al.approx_distinct_ips_per_minute(spark, law_dir)
     exact = (
-        al.access_log(spark, sf_dir)
+        al.access_log(spark, law_dir)
         .withColumn("t", F.try_to_timestamp("timestamp", F.lit("yyyy-MM-dd HH:mm:ss")))
         .where("t IS NOT NULL")
         .groupBy(F.date_trunc("minute", "t").alias("minute_start"))
@@ -42,12 +55,12 @@ def test_approx_distinct_ips_within_bound(spark, sf_dir):
         assert abs(r.approx_distinct_ips - r.exact) <= max(1, 0.05 * r.exact)
 
 
-def test_encoded_payloads_decode_to_their_rows(spark, sf_dir):
+def test_encoded_payloads_decode_to_their_rows(spark, law_dir):
     from brook.operators import feeds
 
-    books = feeds.normalized_books(bk.responses(spark, sf_dir))
+    books = feeds.normalized_books(bk.responses(spark, law_dir))
     encoded = books.withColumn("payload", F.col("title")).drop("payload").join(
-        bk.book_message_encode(spark, sf_dir), ["response_id", "item_index", "source"]
+        bk.book_message_encode(spark, law_dir), ["response_id", "item_index", "source"]
     )
     rows = encoded.collect()
     assert len(rows) == books.count()
@@ -90,7 +103,7 @@ def test_encoding_matches_protobuf_library(spark, sf_dir):
 
     # and the decoder agrees with the library on every archived record, valid or not
     for rec in bk.book_records(spark, sf_dir).select("value").collect():
-        mine = decode_book_bytes(bytes(rec.value))
+        mine = decode_book_bytes(None if rec.value is None else bytes(rec.value))
         try:
             parsed = book_class()
             parsed.ParseFromString(bytes(rec.value))
@@ -100,19 +113,19 @@ def test_encoding_matches_protobuf_library(spark, sf_dir):
         assert mine == theirs
 
 
-def test_published_values_are_the_encoded_payloads(spark, sf_dir):
-    published = bk.book_feed_publish(spark, sf_dir)
+def test_published_values_are_the_encoded_payloads(spark, law_dir):
+    published = bk.book_feed_publish(spark, law_dir)
     assert published.where("topic <> 'book' OR key IS NOT NULL").count() == 0
     values = collections.Counter(bytes(r.value) for r in published.select("value").collect())
-    payloads = collections.Counter(bytes(r.payload) for r in bk.book_message_encode(spark, sf_dir).collect())
+    payloads = collections.Counter(bytes(r.payload) for r in bk.book_message_encode(spark, law_dir).collect())
     assert values == payloads
 
 
-def test_decoded_books_match_record_by_record(spark, sf_dir):
-    decoded = {(r.part_id, r.msg_offset): r for r in bk.book_message_decode(spark, sf_dir).collect()}
+def test_decoded_books_match_record_by_record(spark, law_dir):
+    decoded = {(r.part_id, r.msg_offset): r for r in bk.book_message_decode(spark, law_dir).collect()}
     expected = {}
-    for rec in bk.book_records(spark, sf_dir).collect():
-        d = decode_book_bytes(bytes(rec.value))
+    for rec in bk.book_records(spark, law_dir).collect():
+        d = decode_book_bytes(None if rec.value is None else bytes(rec.value))
         if d is not None:
             expected[(rec.part_id, rec.msg_offset)] = d
     assert set(decoded) == set(expected)
@@ -120,11 +133,11 @@ def test_decoded_books_match_record_by_record(spark, sf_dir):
         assert decoded[key].asDict() == {"part_id": key[0], "msg_offset": key[1], **d}
 
 
-def test_price_stats_by_minute_brute_force(spark, sf_dir):
-    got = {(r.source, r.window_start): r for r in bk.book_price_stats_by_record_minute(spark, sf_dir).collect()}
+def test_price_stats_by_minute_brute_force(spark, law_dir):
+    got = {(r.source, r.window_start): r for r in bk.book_price_stats_by_record_minute(spark, law_dir).collect()}
     groups = collections.defaultdict(list)
-    for rec in bk.book_records(spark, sf_dir).collect():
-        d = decode_book_bytes(bytes(rec.value))
+    for rec in bk.book_records(spark, law_dir).collect():
+        d = decode_book_bytes(None if rec.value is None else bytes(rec.value))
         if d is not None:
             groups[(d["source"], rec.ts.replace(second=0, microsecond=0))].append(d["price"])
     assert set(got) == set(groups)
@@ -135,9 +148,9 @@ def test_price_stats_by_minute_brute_force(spark, sf_dir):
         assert (r.window_end - r.window_start).total_seconds() == 60
 
 
-def test_keyed_records_share_partitions(spark, sf_dir):
-    recs = mem.keyed_records(spark, sf_dir)
-    visits = read_table(spark, sf_dir, "member_visits")
+def test_keyed_records_share_partitions(spark, law_dir):
+    recs = mem.keyed_records(spark, law_dir)
+    visits = read_table(spark, law_dir, "member_visits")
     assert recs.count() == visits.count()
     assert recs.groupBy("key").agg(F.countDistinct("part_no").alias("n")).where("n > 1").count() == 0
     assert recs.where("part_no < 0 OR part_no > 2").count() == 0
@@ -147,24 +160,24 @@ def test_keyed_records_share_partitions(spark, sf_dir):
     assert recs.where("value IS NULL").count() == visits.where("visits IS NULL").count()
 
 
-def test_even_files(spark, sf_dir):
-    rows = lay.request_log_even_files(spark, sf_dir)
+def test_even_files(spark, law_dir):
+    rows = lay.request_log_even_files(spark, law_dir)
     sizes = [r.rows for r in layout.file_profile(rows).collect()]
     assert len(sizes) == 16
     mean = sum(sizes) / 16
     assert all(abs(s - mean) <= 0.01 * mean for s in sizes)
-    assert sum(sizes) == read_table(spark, sf_dir, "request_log").count()
+    assert sum(sizes) == read_table(spark, law_dir, "request_log").count()
 
 
-def test_files_by_endpoint(spark, sf_dir):
-    rows = lay.request_log_files_by_endpoint(spark, sf_dir).withColumn("file", F.input_file_name())
+def test_files_by_endpoint(spark, law_dir):
+    rows = lay.request_log_files_by_endpoint(spark, law_dir).withColumn("file", F.input_file_name())
     assert rows.select("file").distinct().count() <= 16
     per_endpoint = rows.groupBy("endpoint").agg(F.countDistinct("file").alias("files"))
     assert per_endpoint.where("files > 1").count() == 0
 
 
-def test_range_files_do_not_overlap(spark, sf_dir):
-    rows = lay.request_log_range_files(spark, sf_dir).withColumn("file", F.input_file_name())
+def test_range_files_do_not_overlap(spark, law_dir):
+    rows = lay.request_log_range_files(spark, law_dir).withColumn("file", F.input_file_name())
     ranges = (
         rows.where("timestamp IS NOT NULL")
         .groupBy("file")
@@ -178,15 +191,15 @@ def test_range_files_do_not_overlap(spark, sf_dir):
     assert rows.where("timestamp IS NULL").select("file").distinct().count() <= 1
 
 
-def test_coalesced_write_has_at_most_five_files(spark, sf_dir):
-    rows = ps.passengers_coalesced_write(spark, sf_dir)
+def test_coalesced_write_has_at_most_five_files(spark, law_dir):
+    rows = ps.passengers_coalesced_write(spark, law_dir)
     assert rows.select(F.input_file_name()).distinct().count() <= 5
-    assert rows.count() == ps.first_class_adults(spark, sf_dir).count()
+    assert rows.count() == ps.first_class_adults(spark, law_dir).count()
 
 
-def test_partition_profile_counts_every_row_once(spark, sf_dir):
-    profile = lay.engine_partition_profile(spark, sf_dir).collect()
-    assert sum(r.rows for r in profile) == read_table(spark, sf_dir, "request_log").count()
+def test_partition_profile_counts_every_row_once(spark, law_dir):
+    profile = lay.engine_partition_profile(spark, law_dir).collect()
+    assert sum(r.rows for r in profile) == read_table(spark, law_dir, "request_log").count()
     assert sum(r.share for r in profile) == pytest.approx(1.0)
 
 
@@ -238,8 +251,8 @@ def test_filters_reach_the_scan(spark, sf_dir):
     assert "PushedFilters: [IsNotNull(status_code), IsNotNull(endpoint), EqualTo(status_code,400), EqualTo(endpoint,/users)]" in plan
 
 
-def test_redelivery_removal_is_idempotent(spark, sf_dir):
-    once = tp.drop_redelivered_records(spark, sf_dir)
+def test_redelivery_removal_is_idempotent(spark, law_dir):
+    once = tp.drop_redelivered_records(spark, law_dir)
     from brook.operators import topics
 
     again_input = once.select(
@@ -247,17 +260,17 @@ def test_redelivery_removal_is_idempotent(spark, sf_dir):
     )
     twice = topics.decode_records(topics.drop_redelivered(again_input))
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
-    ids = tr.traffic_drop_redelivered(spark, sf_dir)
+    ids = tr.traffic_drop_redelivered(spark, law_dir)
     assert ids.count() == ids.select("id").distinct().count()
 
 
-def test_quote_lines_add_up(spark, sf_dir):
+def test_quote_lines_add_up(spark, law_dir):
     from brook.operators import quotes
 
-    kinds = {r.kind: r["count"] for r in quotes.classify_quote_lines(qt.quote_lines(spark, sf_dir)).groupBy("kind").count().collect()}
-    assert sum(kinds.values()) == qt.quote_lines(spark, sf_dir).count()
-    assert kinds["valid"] == qt.quote_parse(spark, sf_dir).count()
-    assert kinds.get("field_count", 0) + kinds.get("bad_value", 0) == qt.quote_malformed_lines(spark, sf_dir).count()
+    kinds = {r.kind: r["count"] for r in quotes.classify_quote_lines(qt.quote_lines(spark, law_dir)).groupBy("kind").count().collect()}
+    assert sum(kinds.values()) == qt.quote_lines(spark, law_dir).count()
+    assert kinds["valid"] == qt.quote_parse(spark, law_dir).count()
+    assert kinds.get("field_count", 0) + kinds.get("bad_value", 0) == qt.quote_malformed_lines(spark, law_dir).count()
 
 
 def test_forced_join_strategies(spark, sf_dir):
