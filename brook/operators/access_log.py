@@ -352,3 +352,26 @@ def quarantined_rows(checked: DataFrame, columns: list[str]) -> DataFrame:
 
 
 ACCESS_LOG_COLUMNS = ["ip", "timestamp", "method", "endpoint", "status_code", "latency"]
+VALID_COLUMNS = ["ip", "event_time", "method", "endpoint", "status", "latency"]
+
+
+def ingest_outcomes(checked: DataFrame) -> DataFrame:
+    """One row per input row for a single write split by ``outcome`` (``valid`` / ``quarantine``).
+
+    Valid rows carry the typed ``event_time`` and ``status``; quarantined rows carry the original
+    ``timestamp`` and ``status_code`` text and their ``reason``. Columns the other outcome needs are
+    null, which Parquet stores almost for free, so the log is read and checked only once.
+    """
+    bad = F.col("reason").isNotNull()
+    return checked.select(
+        "ip",
+        "method",
+        "endpoint",
+        "latency",
+        F.when(~bad, F.col("event_time")).alias("event_time"),
+        F.when(~bad, F.col("status_code").cast("int")).alias("status"),
+        F.when(bad, F.col("timestamp")).alias("timestamp"),
+        F.when(bad, F.col("status_code")).alias("status_code"),
+        "reason",
+        F.when(bad, F.lit("quarantine")).otherwise(F.lit("valid")).alias("outcome"),
+    )

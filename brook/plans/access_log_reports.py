@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brook.operators import access_log as ops
 from brook.operators.layout import persisted
@@ -205,21 +206,36 @@ GROUP BY b.band
 """
 
 
-def ingest(spark: SparkSession, log: DataFrame, valid_path: str, quarantine_path: str) -> DataFrame:
+def ingest(spark: SparkSession, log: DataFrame, out_dir: str) -> DataFrame:
     """Validate the access log into a typed Parquet table and a quarantine with reasons.
 
-    Writes both tables and returns the valid table as read back. Invalid rows keep their six
-    original columns plus ``reason`` (the first failed check); no row fails the job.
+    One pass: every row is checked once and written once to ``out_dir``, split by ``outcome``
+    (``outcome=valid`` is the typed table, ``outcome=quarantine`` keeps the original six columns
+    and the first failed check as ``reason``). No row fails the job; valid plus quarantined rows
+    equal the input. Returns the typed table as read back.
     """
-    checked = ops.ingest_reason(log)
-    ops.valid_rows(checked).write.mode("errorifexists").parquet(valid_path)
-    ops.quarantined_rows(checked, ops.ACCESS_LOG_COLUMNS).write.mode("errorifexists").parquet(quarantine_path)
-    return spark.read.parquet(valid_path)
+    outcomes = ops.ingest_outcomes(ops.ingest_reason(log))
+    outcomes.write.mode("errorifexists").partitionBy("outcome").parquet(out_dir)
+    return valid_table(spark, out_dir)
+
+
+def valid_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The typed rows written by ``ingest``."""
+    return spark.read.parquet(out_dir).where(F.col("outcome") == "valid").select(*ops.VALID_COLUMNS)
+
+
+def quarantine_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The rows ``ingest`` set aside: the original six columns and ``reason``."""
+    return (
+        spark.read.parquet(out_dir)
+        .where(F.col("outcome") == "quarantine")
+        .select(*ops.ACCESS_LOG_COLUMNS, "reason")
+    )
 
 
 def ingest_from_csv(spark: SparkSession, csv_path: str, out_dir: str) -> DataFrame:
     """``ingest`` starting from the headerless CSV files of the access log."""
-    return ingest(spark, read_access_log_csv(spark, csv_path), f"{out_dir}/valid", f"{out_dir}/quarantine")
+    return ingest(spark, read_access_log_csv(spark, csv_path), out_dir)
 
 
 REQUEST_LOG_INGEST_SQL = """

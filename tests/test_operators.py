@@ -372,3 +372,18 @@ def test_sort_helpers(spark):
     assert [r.n for r in layout.sort_by(df, "n").collect()] == [1, 2, 3]
     assert [r.n for r in layout.sort_by(df, "n", descending=True).collect()] == [3, 2, 1]
     assert [r.s for r in layout.first_rows(df, 2, "n").collect()] == ["a", "b"]
+
+
+def test_ingest_writes_typed_rows_and_quarantine_once(spark, log, tmp_path):
+    from brook.plans.access_log_reports import ingest, quarantine_table
+
+    out = str(tmp_path / "ingest")
+    valid = ingest(spark, log, out)
+    assert valid.columns == ["ip", "event_time", "method", "endpoint", "status", "latency"]
+    assert sorted((r.ip, r.status) for r in valid.collect()) == [("10.0.0.1", 400), ("10.0.0.1", 400)]
+    held = sorted(((r.reason, r.timestamp, r.status_code) for r in quarantine_table(spark, out).collect()), key=str)
+    assert held == sorted([
+        ("null_ip", "2026-02-01 10:00:30", "200"), ("bad_timestamp", "N/A", "503"), ("bad_timestamp", "", "-"),
+        ("bad_status_code", "2026-02-02 10:00:59", None), ("bad_timestamp", "2026-02-30 10:00:00", "404"),
+    ], key=str)
+    assert valid.count() + len(held) == log.count()
