@@ -74,11 +74,17 @@ def session_totals(
     previous one (exactly ``gap`` still joins). Returns ``<key>, session_start, session_end
     (last event + gap), events, total_count``.
 
-    Two stages keep a hot key from landing in one task. First, events are sessionised within
-    ``(key, time slice of split_seconds)`` groups, which spreads a busy key over many tasks and yields
-    session fragments. Then fragments of each key are chained in start order: a fragment continues
-    the session when it starts within ``gap`` of the latest event seen so far. Only fragments, far
-    fewer than events for a busy key, reach the second stage.
+    Built so that no step holds all of one key's events, or all of its sessions, in one task:
+
+    1. Events are sessionised within ``(key, time slice of split_seconds)`` groups, which spreads
+       a busy key over many tasks and yields session fragments.
+    2. Within a slice, fragments are already separate sessions; only a slice's first fragment can
+       continue the session of the previous non-empty slice's last fragment. So each key is
+       chained over one summary row per slice (first event, last event, first event of the last
+       fragment, fragment count): at most time span / slice rows per key, however many events or
+       sessions it has.
+    3. Each fragment gets its session's start from the chain, and fragments are summed per
+       (key, session start) with map-side partial aggregation.
     """
     events = _timed(df, time).where(F.col(key).isNotNull())
     gap_interval = F.expr(f"INTERVAL {gap}")
@@ -91,19 +97,46 @@ def session_totals(
             F.count(F.lit(1)).alias("events"),
             F.sum(value).alias("total"),
         )
-        .drop("_slice", "_s")
+        .drop("_s")
     )
-    ordered = Window.partitionBy(key).orderBy("first_event", "last_event")
-    seen_until = F.max("last_event").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
-    starts = fragments.withColumn(
-        "_new", F.when(seen_until.isNull() | (F.col("first_event") > seen_until + gap_interval), 1).otherwise(0)
-    ).withColumn("_session", F.sum("_new").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
-    return starts.groupBy(key, "_session").agg(
-        F.min("first_event").alias("session_start"),
+    slices = fragments.groupBy(key, "_slice").agg(
+        F.min("first_event").alias("slice_first"),
+        F.max("last_event").alias("slice_last"),
+        F.max("first_event").alias("last_fragment_start"),
+        F.count(F.lit(1)).alias("fragments"),
+    )
+    by_slice = Window.partitionBy(key).orderBy("_slice")
+    previous_last = F.lag("slice_last").over(by_slice)
+    joins = previous_last.isNotNull() & (F.col("slice_first") <= previous_last + gap_interval)
+    # The session start of each slice's last fragment: its own start unless the slice is a single
+    # fragment continuing the previous slice, in which case it inherits the previous origin.
+    resets = (F.col("fragments") > 1) | ~F.col("_joins")
+    reset_value = F.when(
+        resets, F.when(F.col("fragments") > 1, F.col("last_fragment_start")).otherwise(F.col("slice_first"))
+    )
+    chained = (
+        slices.withColumn("_joins", joins)
+        .withColumn(
+            "_origin",
+            F.last(reset_value, ignorenulls=True).over(by_slice.rowsBetween(Window.unboundedPreceding, 0)),
+        )
+        .withColumn(
+            "first_session_start",
+            F.when(F.col("_joins"), F.lag("_origin").over(by_slice)).otherwise(F.col("slice_first")),
+        )
+        .select(key, "_slice", "slice_first", "first_session_start")
+    )
+    starts = fragments.join(chained, [key, "_slice"]).withColumn(
+        "session_start",
+        F.when(F.col("first_event") == F.col("slice_first"), F.col("first_session_start")).otherwise(
+            F.col("first_event")
+        ),
+    )
+    return starts.groupBy(key, "session_start").agg(
         (F.max("last_event") + gap_interval).alias("session_end"),
         F.sum("events").cast("long").alias("events"),
         F.sum("total").cast("long").alias("total_count"),
-    ).drop("_session")
+    )
 
 
 def drop_redelivered_by_id(df: DataFrame, id_column: str) -> DataFrame:

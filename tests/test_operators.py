@@ -387,3 +387,25 @@ def test_ingest_writes_typed_rows_and_quarantine_once(spark, log, tmp_path):
         ("bad_status_code", "2026-02-02 10:00:59", None), ("bad_timestamp", "2026-02-30 10:00:00", "404"),
     ], key=str)
     assert valid.count() + len(held) == log.count()
+
+
+@pytest.mark.parametrize("seed", [11, 12, 13])
+def test_sessions_chain_across_many_slices(spark, seed):
+    """Sessions that span several slices, single-event slices inside a chain, and sparse keys."""
+    rng = random.Random(seed)
+    base = ts("2026-02-01 00:00:00")
+    gap = dt.timedelta(minutes=30)
+    events = []
+    t = base
+    for _ in range(300):  # a chain of events mostly within the gap, sometimes breaking
+        t = t + dt.timedelta(minutes=rng.choice([1, 5, 20, 29, 30, 31, 45, 90]))
+        events.append(("chain", t, rng.choice([1, None])))
+    for _ in range(60):
+        events.append(("sparse", base + dt.timedelta(hours=rng.randint(0, 500)), 2))
+    df = spark.createDataFrame(events, "domain string, time timestamp, count int")
+    for split in (600, 1800, 3600, 7200):
+        got = sorted(
+            (r.domain, r.session_start, r.session_end, r.events, r.total_count)
+            for r in windows.session_totals(df, "domain", "time", "count", "30 minutes", split_seconds=split).collect()
+        )
+        assert got == brute_sessions(events, gap), split
