@@ -53,10 +53,20 @@ def keyed_window_totals(df: DataFrame, key: str, time: str, value: str, size: st
 def top_per_window(totals: DataFrame, key: str, measure: str = "total_count", k: int = 1) -> DataFrame:
     """Rows whose ``measure`` ranks within the top ``k`` of their window, ties kept.
 
-    Null measures never rank. Each window's partition holds that window's keys only, so the
-    ranking's shuffle is bounded by the number of distinct keys per window.
+    Null measures never rank. For ``k = 1`` the largest measure per window is aggregated (one row
+    per window, so the table is bounded by the time span, not by the data) and broadcast back to
+    the totals: no second shuffle and no per-window sort. Larger ``k`` ranks within each window.
     """
-    ranked = totals.where(F.col(measure).isNotNull()).withColumn(
+    ranked = totals.where(F.col(measure).isNotNull())
+    if k == 1:
+        best = ranked.groupBy("window_start").agg(F.max(measure).alias("_best"))
+        return (
+            ranked.join(F.broadcast(best), "window_start")
+            .where(F.col(measure) == F.col("_best"))
+            .drop("_best")
+            .select(*totals.columns)
+        )
+    ranked = ranked.withColumn(
         "_rank", F.rank().over(Window.partitionBy("window_start").orderBy(F.col(measure).desc()))
     )
     return ranked.where(F.col("_rank") <= k).drop("_rank")

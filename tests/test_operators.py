@@ -409,3 +409,13 @@ def test_sessions_chain_across_many_slices(spark, seed):
             for r in windows.session_totals(df, "domain", "time", "count", "30 minutes", split_seconds=split).collect()
         )
         assert got == brute_sessions(events, gap), split
+
+
+def test_top_k_per_window_by_rank(spark):
+    base = ts("2026-02-01 10:00:00")
+    df = spark.createDataFrame(
+        [("a", base, 5), ("b", base, 5), ("c", base, 3), ("d", base, 1)], "domain string, time timestamp, count int"
+    )
+    totals = windows.keyed_window_totals(df, "domain", "time", "count", "1 hour")
+    assert sorted(r.domain for r in windows.top_per_window(totals, "domain", k=2).collect()) == ["a", "b"]
+    assert sorted(r.domain for r in windows.top_per_window(totals, "domain", k=3).collect()) == ["a", "b", "c"]
