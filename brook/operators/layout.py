@@ -96,7 +96,10 @@ def with_sequence(df: DataFrame, order: list[str], name: str = "seq", partitions
     a random sample, so the sorted data is checkpointed once to the shared checkpoint folder and
     both reads see the same partitions; the checkpoint also cuts the lineage.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    session = df.sparkSession
+    n = partitions or max(
+        int(session.conf.get("spark.sql.shuffle.partitions")), session.sparkContext.defaultParallelism
+    )
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
     local = ranged.withColumn("_part", F.spark_partition_id()).withColumn(
         "_pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))

@@ -1,4 +1,4 @@
-"""Each batch report equals its reference SQL, run by DuckDB over the same Parquet tables."""
+"""Each batch report equals its expected-result SQL, run by DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 
