@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from brook.operators import access_log as ops
 from brook.operators.layout import persisted
+from brook.operators.windows import session_totals
 from brook.session import new_run_dir
 from brook.sources.files import scan_csv, sql_query
 from brook.sources.tables import ACCESS_LOG_SCHEMA, read_table
@@ -247,6 +248,38 @@ WHERE ip IS NOT NULL AND try_strptime(timestamp, '%Y-%m-%d %H:%M:%S') IS NOT NUL
 """
 
 
+def request_log_ip_sessions(spark: SparkSession, data_dir: str, gap: str = "30 minutes") -> DataFrame:
+    """Visits per client IP: a session lasts while the IP's requests come within ``gap`` of each
+    other. Returns ``ip, session_start, session_end (last request + gap), requests,
+    total_latency`` (sum of known latencies). Rows without a parsed time or an IP are skipped.
+
+    A single client (a monitor, a crawler) can send a large share of all requests; the session
+    operator splits each IP's requests by time slice, so such a client is spread over many tasks.
+    """
+    timed = ops.timed_rows(access_log(spark, data_dir)).select("ip", "event_time", "latency")
+    sessions = session_totals(timed, "ip", "event_time", "latency", gap)
+    return sessions.select(
+        "ip",
+        "session_start",
+        "session_end",
+        F.col("events").alias("requests"),
+        F.col("total_count").alias("total_latency"),
+    )
+
+
+REQUEST_LOG_IP_SESSIONS_SQL = f"""
+WITH e AS (SELECT ip, event_time AS t, latency FROM {_PARSED_LOG} WHERE event_time IS NOT NULL AND ip IS NOT NULL),
+f AS (
+  SELECT *, CASE WHEN lag(t) OVER (PARTITION BY ip ORDER BY t) IS NULL
+                   OR t > lag(t) OVER (PARTITION BY ip ORDER BY t) + INTERVAL 30 MINUTE
+            THEN 1 ELSE 0 END AS new_session FROM e),
+s AS (SELECT *, sum(new_session) OVER (PARTITION BY ip ORDER BY t ROWS UNBOUNDED PRECEDING) AS sid FROM f)
+SELECT ip, min(t) AS session_start, max(t) + INTERVAL 30 MINUTE AS session_end,
+       count(*) AS requests, CAST(sum(latency) AS BIGINT) AS total_latency
+FROM s GROUP BY ip, sid
+"""
+
+
 def cached_recounts(spark: SparkSession, log: DataFrame, attempts: int = 3) -> DataFrame:
     """Counts ``log`` ``attempts`` times while it stays cached; the cache is released afterwards."""
     with persisted(log) as cached:

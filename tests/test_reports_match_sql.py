@@ -31,6 +31,7 @@ CASES = {
     "status_lookup_broadcast": (al.status_lookup_broadcast, al.STATUS_LOOKUP_SQL),
     "latency_band_join": (al.latency_band_join, al.LATENCY_BAND_SQL),
     "cached_log_recounts": (al.cached_log_recounts, al.CACHED_LOG_RECOUNTS_SQL),
+    "request_log_ip_sessions": (al.request_log_ip_sessions, al.REQUEST_LOG_IP_SESSIONS_SQL),
     "raw_log_method_counts": (raw.raw_log_method_counts, raw.RAW_LOG_METHOD_COUNTS_SQL),
     "raw_log_not_found": (raw.raw_log_not_found, raw.RAW_LOG_NOT_FOUND_SQL),
     "raw_log_success": (raw.raw_log_success, raw.RAW_LOG_SUCCESS_SQL),
@@ -83,7 +84,7 @@ def test_report_matches_sql(spark, sf_dir, name):
     assert spark_rows(report(spark, sf_dir)) == duckdb_rows(sf_dir, sql)
 
 
-@pytest.mark.parametrize("name", ["csv_log_minute_ips", "traffic_domain_sessions", "quote_parse", "member_join_full"])
+@pytest.mark.parametrize("name", ["csv_log_minute_ips", "traffic_domain_sessions", "request_log_ip_sessions", "quote_parse", "member_join_full"])
 def test_report_matches_sql_on_odd_rows(spark, name):
     """The same comparison on a small copy of the tables with nulls, repeats and repeated keys."""
     import os
