@@ -58,7 +58,7 @@ def publish_feeds(spark: SparkSession, feed_responses: DataFrame, target: str, r
     rejected.write.mode("errorifexists").parquet(rejects_path)
     encoded = feeds.encode_messages(feeds.normalized_books(feed_responses))
     records = encoded.select(*BOOK_ORDER, F.lit(None).cast("binary").alias("key"), F.col("payload").alias("value"))
-    write_topic(records, target, BOOK_TOPIC, TOPIC_PARTITIONS, BOOK_ORDER)
+    write_topic(records, target, BOOK_TOPIC, TOPIC_PARTITIONS, BOOK_ORDER, keyless=True)
     return read_topic(spark, target, BOOK_TOPIC).select("topic", "key", "value")
 
 

@@ -74,12 +74,16 @@ def assign_offsets(records: DataFrame, order: list[str]) -> DataFrame:
     )
 
 
-def write_topic(records: DataFrame, target: str, topic: str, partitions: int, order: list[str]) -> None:
+def write_topic(
+    records: DataFrame, target: str, topic: str, partitions: int, order: list[str], keyless: bool = False
+) -> None:
     """Publish ``key, value`` records to ``topic``.
 
     To Kafka, the producer picks partitions (key hash, or spreading keyless records). To an
     archive, keyed records go to ``pmod(xxhash64(key), partitions)`` and keyless ones round-robin
-    in the order ``order``; offsets are dense per partition and ``ts`` is the publish time.
+    in the order ``order``; offsets are dense per partition and ``ts`` is the publish time. With
+    ``keyless=True`` (every key null) a record's round-robin position gives both its partition and
+    its offset, so the records are numbered once.
     """
     if target.startswith(KAFKA_PREFIX):
         (
@@ -91,16 +95,24 @@ def write_topic(records: DataFrame, target: str, topic: str, partitions: int, or
         )
         return
     with_seq = with_sequence(records, order, "_seq")
-    part = F.when(
-        F.col("key").isNotNull(), F.pmod(F.xxhash64("key"), F.lit(partitions))
-    ).otherwise(F.pmod(F.col("_seq"), F.lit(partitions)))
-    placed = with_seq.withColumn("part_id", part.cast("int"))
-    archived = assign_offsets(placed, ["_seq"]).select(
+    if keyless:
+        archived = with_seq.select(
+            F.pmod(F.col("_seq"), F.lit(partitions)).cast("int").alias("part_id"),
+            F.floor(F.col("_seq") / F.lit(partitions)).cast("long").alias("msg_offset"),
+            "key",
+            "value",
+        )
+    else:
+        part = F.when(
+            F.col("key").isNotNull(), F.pmod(F.xxhash64("key"), F.lit(partitions))
+        ).otherwise(F.pmod(F.col("_seq"), F.lit(partitions)))
+        placed = with_seq.withColumn("part_id", part.cast("int"))
+        archived = assign_offsets(placed, ["_seq"])
+    archived.select(
         F.lit(topic).alias("topic"),
         "part_id",
         "msg_offset",
         "key",
         "value",
         F.current_timestamp().alias("ts"),
-    )
-    archived.write.mode("append").parquet(target)
+    ).write.mode("append").parquet(target)

@@ -419,3 +419,25 @@ def test_top_k_per_window_by_rank(spark):
     totals = windows.keyed_window_totals(df, "domain", "time", "count", "1 hour")
     assert sorted(r.domain for r in windows.top_per_window(totals, "domain", k=2).collect()) == ["a", "b"]
     assert sorted(r.domain for r in windows.top_per_window(totals, "domain", k=3).collect()) == ["a", "b", "c"]
+
+
+def test_archive_offsets_are_dense_per_partition(spark, tmp_path):
+    from brook.sources.topics import read_topic, write_topic
+
+    rows = [(i, None if i % 3 else f"k{i % 4}".encode(), f"v{i}".encode()) for i in range(40)]
+    df = spark.createDataFrame(rows, "n long, key binary, value binary")
+    for keyless, data in ((False, df), (True, df.where("key IS NULL"))):
+        target = str(tmp_path / f"archive_{keyless}")
+        write_topic(data, target, "t", 3, ["n"], keyless=keyless)
+        got = read_topic(spark, target, "t").collect()
+        assert len(got) == data.count()
+        by_part = {}
+        for r in got:
+            by_part.setdefault(r.part_id, []).append(r.msg_offset)
+        for offsets in by_part.values():
+            assert sorted(offsets) == list(range(len(offsets)))
+        keyed_parts = {}
+        for r in got:
+            if r.key is not None:
+                keyed_parts.setdefault(bytes(r.key), set()).add(r.part_id)
+        assert all(len(p) == 1 for p in keyed_parts.values())
