@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brook.operators import quotes as ops
 from brook.session import new_run_dir
@@ -20,16 +21,32 @@ def valid_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.parse_quotes(quote_lines(spark, data_dir))
 
 
-def parse_with_quarantine(lines: DataFrame, quarantine_path: str) -> DataFrame:
-    """Valid quotes of ``lines``; malformed lines (with their reason) are written to
-    ``quarantine_path`` instead of failing the job."""
-    ops.malformed_quote_lines(lines).write.mode("errorifexists").parquet(quarantine_path)
-    return ops.parse_quotes(lines)
+def parse_with_quarantine(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
+    """Valid quotes of ``lines``, with malformed lines set aside, reading and parsing the lines once.
+
+    Every line is classified once and written once to ``out_dir`` split by ``outcome``: ``valid``
+    rows hold the typed quote columns, ``quarantine`` rows hold the trimmed line and its reason
+    (headers and empty lines are skipped). Returns the valid quotes as read back.
+    """
+    classified = ops.classify_quote_lines(lines).where(~F.col("kind").isin("header", "empty"))
+    valid = F.col("kind") == "valid"
+    outcomes = classified.select(
+        *[F.when(valid, F.col(c)).alias(c) for c in ops.QUOTE_COLUMNS],
+        F.when(~valid, F.col("line")).alias("line"),
+        F.when(~valid, F.col("kind")).alias("reason"),
+        F.when(valid, F.lit("valid")).otherwise(F.lit("quarantine")).alias("outcome"),
+    )
+    outcomes.write.mode("errorifexists").partitionBy("outcome").parquet(out_dir)
+    return spark.read.parquet(out_dir).where(F.col("outcome") == "valid").select(*ops.QUOTE_COLUMNS)
+
+
+def quarantined_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The lines ``parse_with_quarantine`` set aside: ``line, reason``."""
+    return spark.read.parquet(out_dir).where(F.col("outcome") == "quarantine").select("line", "reason")
 
 
 def quote_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    quarantine = f"{new_run_dir(spark, 'quote_parse')}/malformed"
-    return parse_with_quarantine(quote_lines(spark, data_dir), quarantine)
+    return parse_with_quarantine(spark, quote_lines(spark, data_dir), new_run_dir(spark, "quote_parse"))
 
 
 def quote_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -441,3 +441,14 @@ def test_archive_offsets_are_dense_per_partition(spark, tmp_path):
             if r.key is not None:
                 keyed_parts.setdefault(bytes(r.key), set()).add(r.part_id)
         assert all(len(p) == 1 for p in keyed_parts.values())
+
+
+def test_quote_parse_sets_aside_malformed_lines_in_one_write(spark, tmp_path):
+    from brook.plans.quote_reports import parse_with_quarantine, quarantined_lines
+
+    out = str(tmp_path / "quotes")
+    valid = parse_with_quarantine(spark, lines(spark, QUOTES), out)
+    assert valid.count() == 3 and valid.columns == quotes.QUOTE_COLUMNS
+    held = sorted((r.reason, r.line) for r in quarantined_lines(spark, out).collect())
+    assert [r[0] for r in held] == ["bad_value"] * 4 + ["field_count"]
+    assert ("field_count", "XAAAC,2025.1.3,30.4861297") in held
