@@ -98,7 +98,7 @@ def write_topic(
     if keyless:
         archived = with_seq.select(
             F.pmod(F.col("_seq"), F.lit(partitions)).cast("int").alias("part_id"),
-            F.floor(F.col("_seq") / F.lit(partitions)).cast("long").alias("msg_offset"),
+            F.expr(f"_seq div {int(partitions)}").alias("msg_offset"),
             "key",
             "value",
         )
