@@ -86,24 +86,40 @@ def _items(responses: DataFrame, feed: str) -> DataFrame:
     )
 
 
+def _book_fields(feed: str) -> list[tuple[str, F.Column]]:
+    """Book columns (name, expression) of one flattened element (``item``, ``item_index``) of ``feed``."""
+    item = F.col("item")
+    if feed == "documents":
+        author = F.array_join(item["authors"], ",")
+        price = item["price"]
+        published = item["datetime"]
+    else:
+        author = item["author"]
+        price = digits_to_int(item["discount"])
+        published = item["pubdate"]
+    return [
+        ("item_index", F.col("item_index").cast("int")),
+        ("title", item["title"]),
+        ("author", author),
+        ("publisher", item["publisher"]),
+        ("isbn", item["isbn"]),
+        ("price", price),
+        ("publication_date", published),
+        ("source", F.lit(FEEDS[feed][2])),
+    ]
+
+
+def _book_columns(feed: str) -> list[F.Column]:
+    return [expr.alias(name) for name, expr in _book_fields(feed)]
+
+
 def normalize_documents_feed(responses: DataFrame) -> DataFrame:
     """One Book row per element of each valid ``documents`` response.
 
     ``author`` is the authors joined with ',' (an empty list gives ''), ``price`` and ``isbn`` are
     as given, ``publication_date`` is the datetime text as given, ``source`` is ``feed_a``.
     """
-    item = F.col("item")
-    return _items(responses, "documents").select(
-        "response_id",
-        F.col("item_index").cast("int").alias("item_index"),
-        item["title"].alias("title"),
-        F.array_join(item["authors"], ",").alias("author"),
-        item["publisher"].alias("publisher"),
-        item["isbn"].alias("isbn"),
-        item["price"].alias("price"),
-        item["datetime"].alias("publication_date"),
-        F.lit(FEEDS["documents"][2]).alias("source"),
-    )
+    return _items(responses, "documents").select("response_id", *_book_columns("documents"))
 
 
 def normalize_items_feed(responses: DataFrame) -> DataFrame:
@@ -112,17 +128,28 @@ def normalize_items_feed(responses: DataFrame) -> DataFrame:
     ``title`` keeps its markup, ``price`` is the discount when it is all ASCII digits (else null),
     ``publication_date`` is ``pubdate`` as given, ``source`` is ``feed_b``.
     """
-    item = F.col("item")
-    return _items(responses, "items").select(
+    return _items(responses, "items").select("response_id", *_book_columns("items"))
+
+
+def feed_outcomes(responses: DataFrame, feed: str) -> DataFrame:
+    """Each response of ``feed`` parsed once: one ``outcome = 'book'`` row per listed book (the
+    Book columns) and one ``outcome = 'rejected'`` row per body that is not valid JSON (with the
+    ``body``). Written once, it yields both the books and the set-aside bodies."""
+    array_name, _, _ = FEEDS[feed]
+    parsed = responses.where(F.col("feed") == feed).select("response_id", "body", _parsed_body(feed).alias("_doc"))
+    ok = _is_valid(F.col("_doc"))
+    flattened = parsed.select(
+        "response_id",
+        ok.alias("_ok"),
+        F.when(~ok, F.col("body")).alias("body"),
+        F.posexplode_outer(F.when(ok, F.col(f"_doc.{array_name}"))).alias("item_index", "item"),
+    ).where(~F.col("_ok") | F.col("item_index").isNotNull())
+    book = F.col("_ok")
+    return flattened.select(
         "response_id",
-        F.col("item_index").cast("int").alias("item_index"),
-        item["title"].alias("title"),
-        item["author"].alias("author"),
-        item["publisher"].alias("publisher"),
-        item["isbn"].alias("isbn"),
-        digits_to_int(item["discount"]).alias("price"),
-        item["pubdate"].alias("publication_date"),
-        F.lit(FEEDS["items"][2]).alias("source"),
+        *[F.when(book, expr).alias(name) for name, expr in _book_fields(feed)],
+        "body",
+        F.when(book, F.lit("book")).otherwise(F.lit("rejected")).alias("outcome"),
     )
 
 

@@ -23,23 +23,27 @@ def responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feed_responses")
 
 
-_NORMALIZERS = {"documents": feeds.normalize_documents_feed, "items": feeds.normalize_items_feed}
+def flatten_feed(spark: SparkSession, feed_responses: DataFrame, feed: str, out_dir: str) -> DataFrame:
+    """Book rows of one feed, with bodies that are not valid JSON set aside.
+
+    Each body is parsed once; book rows and rejected bodies are written together to ``out_dir``
+    split by ``outcome`` (``book`` / ``rejected``). Returns the book rows as read back.
+    """
+    feeds.feed_outcomes(feed_responses, feed).write.mode("errorifexists").partitionBy("outcome").parquet(out_dir)
+    return spark.read.parquet(out_dir).where(F.col("outcome") == "book").select(*feeds.BOOK_ROW_COLUMNS)
 
 
-def flatten_feed(feed_responses: DataFrame, feed: str, rejects_path: str) -> DataFrame:
-    """Book rows of one feed; bodies that are not valid JSON are written to ``rejects_path``."""
-    feeds.rejected_responses(feed_responses, feed).write.mode("errorifexists").parquet(rejects_path)
-    return _NORMALIZERS[feed](feed_responses)
+def rejected_bodies(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The responses ``flatten_feed`` set aside: ``response_id, body``."""
+    return spark.read.parquet(out_dir).where(F.col("outcome") == "rejected").select("response_id", "body")
 
 
 def documents_feed_books(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "documents_feed_books")
-    return flatten_feed(responses(spark, data_dir), "documents", f"{run}/rejected")
+    return flatten_feed(spark, responses(spark, data_dir), "documents", new_run_dir(spark, "documents_feed_books"))
 
 
 def items_feed_books(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "items_feed_books")
-    return flatten_feed(responses(spark, data_dir), "items", f"{run}/rejected")
+    return flatten_feed(spark, responses(spark, data_dir), "items", new_run_dir(spark, "items_feed_books"))
 
 
 def book_message_encode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -452,3 +452,16 @@ def test_quote_parse_sets_aside_malformed_lines_in_one_write(spark, tmp_path):
     held = sorted((r.reason, r.line) for r in quarantined_lines(spark, out).collect())
     assert [r[0] for r in held] == ["bad_value"] * 4 + ["field_count"]
     assert ("field_count", "XAAAC,2025.1.3,30.4861297") in held
+
+
+def test_feed_parsed_once_into_books_and_rejects(spark, tmp_path):
+    from brook.plans.book_reports import flatten_feed, rejected_bodies
+
+    responses = spark.createDataFrame(RESPONSES, "response_id bigint, feed string, body string")
+    for feed, normalize in (("documents", feeds.normalize_documents_feed), ("items", feeds.normalize_items_feed)):
+        out = str(tmp_path / feed)
+        books = flatten_feed(spark, responses, feed, out)
+        assert books.columns == feeds.BOOK_ROW_COLUMNS
+        assert sorted(map(tuple, books.collect()), key=str) == sorted(map(tuple, normalize(responses).collect()), key=str)
+        rejected = sorted(r.response_id for r in rejected_bodies(spark, out).collect())
+        assert rejected == ([2] if feed == "documents" else [])
