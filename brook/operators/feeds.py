@@ -7,9 +7,10 @@ Two feeds answer the same searches in different shapes:
 - ``items`` responses: ``{"items": [{title, author, publisher, isbn, discount, pubdate, ...}]}``
   become Books with ``source = 'feed_b'`` and the discount text read as the price.
 
-Bodies are parsed with a declared schema by ``from_json`` (JVM-side, one pass). A body that is not
-valid JSON is set aside by ``rejected_responses`` instead of failing the job; a repeated body is
-processed again, since de-duplication is the consumer's decision.
+Bodies are parsed with a declared schema by ``from_json`` (JVM-side). A body that is not valid JSON
+is set aside instead of failing the job: ``feed_outcomes`` yields book rows and rejected bodies
+from one parse, ``rejected_responses`` the rejected bodies alone. A repeated body is processed
+again, since de-duplication is the consumer's decision.
 """
 
 from __future__ import annotations

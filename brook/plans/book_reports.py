@@ -50,17 +50,17 @@ def book_message_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.encode_messages(feeds.normalized_books(responses(spark, data_dir)))
 
 
-def publish_feeds(spark: SparkSession, feed_responses: DataFrame, target: str, rejects_path: str) -> DataFrame:
+def publish_feeds(spark: SparkSession, feed_responses: DataFrame, target: str, work_dir: str) -> DataFrame:
     """Normalise both feeds, encode every book and publish keyless records to the book topic.
 
-    Bodies that are not valid JSON are written to ``rejects_path``. Returns the published records
-    (``topic, key, value``); for an archive target they are read back from it.
+    Each body is parsed once: book rows and bodies that are not valid JSON are written per feed
+    under ``work_dir`` (see ``flatten_feed``), and the book rows are encoded from there. Returns
+    the published records (``topic, key, value``); for an archive target they are read back.
     """
-    rejected = feeds.rejected_responses(feed_responses, "documents").unionByName(
-        feeds.rejected_responses(feed_responses, "items")
+    books = flatten_feed(spark, feed_responses, "documents", f"{work_dir}/documents").unionByName(
+        flatten_feed(spark, feed_responses, "items", f"{work_dir}/items")
     )
-    rejected.write.mode("errorifexists").parquet(rejects_path)
-    encoded = feeds.encode_messages(feeds.normalized_books(feed_responses))
+    encoded = feeds.encode_messages(books)
     records = encoded.select(*BOOK_ORDER, F.lit(None).cast("binary").alias("key"), F.col("payload").alias("value"))
     write_topic(records, target, BOOK_TOPIC, TOPIC_PARTITIONS, BOOK_ORDER, keyless=True)
     return read_topic(spark, target, BOOK_TOPIC).select("topic", "key", "value")
@@ -68,7 +68,7 @@ def publish_feeds(spark: SparkSession, feed_responses: DataFrame, target: str, r
 
 def book_feed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "book_feed_publish")
-    return publish_feeds(spark, responses(spark, data_dir), f"{run}/topic", f"{run}/rejected")
+    return publish_feeds(spark, responses(spark, data_dir), f"{run}/topic", f"{run}/feeds")
 
 
 def book_records(spark: SparkSession, data_dir: str) -> DataFrame:
