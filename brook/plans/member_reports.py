@@ -75,9 +75,17 @@ def visits_for_name(spark: SparkSession, data_dir: str, name: str = "Dan") -> Da
 def members_first_rows(spark: SparkSession, data_dir: str, n: int = FIRST_ROWS) -> DataFrame:
     """First ``n`` inner-join rows ordered by user_id, name, visits (nulls first).
 
-    Planned as a top-k: each task keeps its best ``n`` rows and only those are merged.
+    Every matched id yields at least one row, so the first ``n`` rows come from the ``n``
+    smallest ids present on both sides. Those ids are found from the distinct ids alone (a top-k
+    over a join of ids, at most ``n`` rows), both sides are cut to them with a broadcast semi-join,
+    and only then joined and ordered, so the full join, which repeated ids multiply, is never built.
     """
-    joined = member_join_inner(spark, data_dir)
+    names, visits = members(spark, data_dir)
+    matched = names.select("user_id").distinct().join(visits.select("user_id").distinct(), "user_id")
+    first_ids = F.broadcast(matched.orderBy("user_id").limit(n))
+    joined = joins.join_inner(
+        names.join(first_ids, "user_id", "left_semi"), visits.join(first_ids, "user_id", "left_semi"), "user_id"
+    ).select(*MEMBER_COLUMNS)
     return joined.orderBy(
         F.col("user_id").asc_nulls_first(), F.col("name").asc_nulls_first(), F.col("visits").asc_nulls_first()
     ).limit(n)

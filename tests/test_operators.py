@@ -465,3 +465,20 @@ def test_feed_parsed_once_into_books_and_rejects(spark, tmp_path):
         assert sorted(map(tuple, books.collect()), key=str) == sorted(map(tuple, normalize(responses).collect()), key=str)
         rejected = sorted(r.response_id for r in rejected_bodies(spark, out).collect())
         assert rejected == ([2] if feed == "documents" else [])
+
+
+def test_first_rows_of_a_join_with_repeated_ids(spark, tmp_path):
+    from brook.plans.member_reports import members_first_rows
+
+    names = [(1, "a"), (1, "b"), (2, None), (3, "c"), (5, "e"), (7, "g")] + [(i, f"n{i}") for i in range(10, 40)]
+    visits = [(1, 10), (1, None), (1, 12), (3, 30), (4, 40), (7, 70)] + [(i, i) for i in range(12, 40, 2)]
+    folder = tmp_path / "members"
+    spark.createDataFrame(names, "user_id long, name string").write.parquet(str(folder / "member_names.parquet"))
+    spark.createDataFrame(visits, "user_id long, visits int").write.parquet(str(folder / "member_visits.parquet"))
+    joined = sorted(
+        ((n_id, name, v) for n_id, name in names for v_id, v in visits if n_id == v_id),
+        key=lambda r: (r[0], r[1] is not None, r[1] or "", r[2] is not None, r[2] or 0),
+    )
+    for n in (1, 5, 20):
+        got = [tuple(r) for r in members_first_rows(spark, str(folder), n).collect()]
+        assert got == joined[:n]
