@@ -91,8 +91,8 @@ def test_report_matches_sql_on_odd_rows(spark, name):
 
     from tests.conftest import data_root
 
-    odd = os.path.join(data_root(), "..", "odd") if not os.path.isdir(os.path.join(data_root(), "odd")) else os.path.join(data_root(), "odd")
+    odd = os.path.join(data_root(), "odd")
     if not os.path.isdir(odd):
-        pytest.skip("no odd-rows copy next to the data folder")
+        pytest.skip("no odd-rows copy in the data folder")
     report, sql = CASES[name]
     assert spark_rows(report(spark, odd)) == duckdb_rows(odd, sql)
