@@ -482,3 +482,28 @@ def test_first_rows_of_a_join_with_repeated_ids(spark, tmp_path):
     for n in (1, 5, 20):
         got = [tuple(r) for r in members_first_rows(spark, str(folder), n).collect()]
         assert got == joined[:n]
+
+
+def test_join_helpers(spark):
+    from brook.operators import joins
+
+    big = spark.range(0, 2000).withColumn("k", F.col("id") % 10)
+    small = spark.createDataFrame([(i, f"name{i}") for i in range(10)], "k long, name string")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        hinted = big.join(joins.broadcast_if_small(small, 10), "k")
+        plain = big.join(joins.broadcast_if_small(small, 5), "k")
+        assert "BroadcastHashJoin" in hinted._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in plain._jdf.queryExecution().executedPlan().toString()
+        assert hinted.count() == plain.count() == 2000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    ranges = spark.createDataFrame([("low", 0, 1000), ("high", 1000, 5000)], "band string, lo long, hi long")
+    banded = joins.join_nested_loop(big, ranges, (F.col("id") >= F.col("lo")) & (F.col("id") < F.col("hi")))
+    assert {r.band: r["count"] for r in banded.groupBy("band").count().collect()} == {"low": 1000, "high": 1000}
+    renamed = small.withColumnRenamed("k", "book_id")
+    assert joins.join_on_columns(big, renamed, "k", "book_id").count() == 2000
+    with pytest.raises(ValueError):
+        joins.join_keyed(big, small, "k", "cross")
