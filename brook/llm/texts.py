@@ -103,6 +103,11 @@ class Hasher:
         raw = (self.sums[ends] - self.sums[starts]) * powers(_BASE_INVERSE, self.n + 1)[starts]
         return mix(raw + (ends - starts).astype(np.uint64))
 
+    def alike(self, a: np.ndarray, b: np.ndarray, length: np.ndarray | int) -> np.ndarray:
+        """Whether the spans of ``length`` from places ``a`` and ``b`` are equal."""
+        scale = powers(_BASE_INVERSE, self.n + 1)
+        return (self.sums[a + length] - self.sums[a]) * scale[a] == (self.sums[b + length] - self.sums[b]) * scale[b]
+
     def all_of_length(self, length: int) -> np.ndarray:
         """Hash of the span of ``length`` that starts at each place where one fits."""
         n = max(0, self.n - length + 1)
