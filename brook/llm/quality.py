@@ -23,8 +23,8 @@ from brook.sources.tables import read_table
 KNOWN_DOCUMENTS, OTHER_DOCUMENTS = 9000, 3000
 #: Training documents that a feature must occur in.
 LEAST_DOCUMENTS = 4
-#: Features per text share 2 ** BUCKET_BITS weights; each has two, so that one shared weight doesn't decide.
-BUCKET_BITS = 22
+#: Features are hashed to 2 ** BUCKET_BITS weights, so many that long texts seldom hit one by chance.
+BUCKET_BITS = 31
 PENALTY, STEPS = 1e-4, 150
 #: Chance of being unfit from which a document is rejected.
 REJECTED = 0.25
@@ -91,14 +91,16 @@ def _votes(signals: Signals) -> np.ndarray:
 
 
 def _features(signals: Signals, n_docs: int) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of each text's distinct words and of the levels of its signals, and the text of each bucket."""
+    """Buckets of each text's words and of the levels of its signals, and the text of each bucket."""
     levels = [mix(np.minimum(20 * x, 20).astype(np.uint64) + np.uint64(1000 * k)) for k, x in enumerate(signals.shares.values())]
-    values = np.concatenate([signals.words, *levels])
-    doc = np.concatenate([signals.doc, *[np.arange(n_docs)] * len(levels)])
-    mask = np.uint64((1 << BUCKET_BITS) - 1)
-    both = np.concatenate([values & mask, (values >> np.uint64(32)) & mask]).astype(np.int64)
-    found = np.unique((np.r_[doc, doc] << BUCKET_BITS) + both)
-    return found & int(mask), found >> BUCKET_BITS
+    buckets = np.concatenate([signals.words, *levels]) & np.uint64((1 << BUCKET_BITS) - 1)
+    return buckets.astype(np.int64), np.concatenate([signals.doc, *[np.arange(n_docs)] * len(levels)])
+
+
+def _distinct(buckets: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each bucket once for each text, in order of the texts."""
+    found = np.unique((doc << BUCKET_BITS) + buckets)
+    return found & ((1 << BUCKET_BITS) - 1), found >> BUCKET_BITS
 
 
 def unfit_chances(counts: dict[tuple[int, int | None], int], rounds: int = 100) -> dict[int, float]:
@@ -125,10 +127,10 @@ def unfit_chances(counts: dict[tuple[int, int | None], int], rounds: int = 100)
 
 def train_scorer(buckets: np.ndarray, doc: np.ndarray, unfit: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
     """Logistic regression that leaves most weights zero: buckets with a weight, the weights, the bias."""
-    often = np.bincount(buckets, minlength=1 << BUCKET_BITS)
-    common = often[buckets] >= LEAST_DOCUMENTS
-    buckets, doc, used = buckets[common], doc[common], np.flatnonzero(often >= LEAST_DOCUMENTS)
-    column, often = np.searchsorted(used, buckets), often[used]
+    used, often = np.unique(buckets, return_counts=True)
+    used, often = used[often >= LEAST_DOCUMENTS], often[often >= LEAST_DOCUMENTS]
+    common = np.isin(buckets, used)
+    column, doc = np.searchsorted(used, buckets[common]), doc[common]
     weights, ahead, bias, momentum = np.zeros(len(used)), np.zeros(len(used)), 0.0, 1.0
     step = 4 / (1 + often / max(1, len(unfit)) * 60)  # features of most texts move less
     for _ in range(STEPS):
@@ -167,7 +169,7 @@ def with_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             signals = _signals(batch.column("text"))
-            buckets, doc = _features(signals, batch.num_rows)
+            buckets, doc = _distinct(*_features(signals, batch.num_rows))
             places = pa.array(np.searchsorted(doc, np.arange(batch.num_rows + 1)).astype(np.int32))
             columns = [batch.column("known"), pa.array(_votes(signals)), pa.ListArray.from_arrays(places, pa.array(buckets.astype(np.int32)))]
             yield pa.RecordBatch.from_arrays(columns, ["known", "votes", "buckets"])
@@ -184,11 +186,11 @@ def with_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         used, weights, bias = model.value
-        dense = np.zeros(1 << BUCKET_BITS, np.float32)
-        dense[used] = weights
         for batch in slices(batches):
             buckets, doc = _features(_signals(batch.column("text")), batch.num_rows)
-            raw = np.bincount(doc, dense[buckets], minlength=batch.num_rows) + bias
+            weighted = np.isin(buckets, used)
+            buckets, doc = _distinct(buckets[weighted], doc[weighted])
+            raw = np.bincount(doc, weights[np.searchsorted(used, buckets)], minlength=batch.num_rows) + bias
             chance = 1 / (1 + np.exp(-np.clip(raw, -50, 50)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(chance), pa.array(chance < REJECTED)], [*batch.schema.names, "unfit", "kept"])
 
