@@ -179,14 +179,16 @@ def ips_by_minute(log: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_ips_per_minute(log: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Per calendar minute: exact ``requests`` and an HyperLogLog++ estimate of distinct IPs."""
+def approx_distinct_ips_per_minute(log: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """Per calendar minute: exact ``requests`` and an estimate of distinct IPs from a HyperLogLog sketch.
+
+    A sketch of 14 bits has a relative error of about 0.7 % and stays small while a minute has few IPs."""
     return (
         timed_rows(log)
         .groupBy(floor_to("event_time", "minute").alias("minute_start"))
         .agg(
             F.count(F.lit(1)).alias("requests"),
-            F.approx_count_distinct("ip", relative_error).cast("long").alias("approx_distinct_ips"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("ip", F.lit(sketch_bits))).cast("long").alias("approx_distinct_ips"),
         )
     )
 

@@ -7,8 +7,8 @@ Two feeds answer the same searches in different shapes:
 - ``items`` responses: ``{"items": [{title, author, publisher, isbn, discount, pubdate, ...}]}``
   become Books with ``source = 'feed_b'`` and the discount text read as the price.
 
-Bodies are parsed with a declared schema by ``from_json`` (JVM-side). A body that is not valid JSON
-is set aside instead of failing the job: ``feed_outcomes`` yields book rows and rejected bodies
+Bodies are parsed once, as variants (JVM-side); a field of an unexpected type is null and its book
+stays. A body that is not valid JSON is set aside instead of failing the job: ``feed_outcomes`` yields book rows and rejected bodies
 from one parse, ``rejected_responses`` the rejected bodies alone. A repeated body is processed
 again, since de-duplication is the consumer's decision.
 """
@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from brook.functions.book_message import encode_book
 from brook.functions.text import digits_to_int, last_token, strip_ws
@@ -25,88 +24,69 @@ from brook.functions.text import digits_to_int, last_token, strip_ws
 BOOK_COLUMNS = ["title", "author", "publisher", "isbn", "price", "publication_date", "source"]
 BOOK_ROW_COLUMNS = ["response_id", "item_index", *BOOK_COLUMNS]
 
-_CORRUPT = "_corrupt_body"
-
-DOCUMENT_ITEM = T.StructType(
-    [
-        T.StructField("title", T.StringType()),
-        T.StructField("authors", T.ArrayType(T.StringType())),
-        T.StructField("publisher", T.StringType()),
-        T.StructField("isbn", T.StringType()),
-        T.StructField("price", T.IntegerType()),
-        T.StructField("datetime", T.StringType()),
-    ]
-)
-
-ITEMS_ITEM = T.StructType(
-    [
-        T.StructField("title", T.StringType()),
-        T.StructField("author", T.StringType()),
-        T.StructField("publisher", T.StringType()),
-        T.StructField("isbn", T.StringType()),
-        T.StructField("discount", T.StringType()),
-        T.StructField("pubdate", T.StringType()),
-    ]
-)
-
 FEEDS = {
-    "documents": ("documents", DOCUMENT_ITEM, "feed_a"),
-    "items": ("items", ITEMS_ITEM, "feed_b"),
+    "documents": ("documents", "feed_a"),
+    "items": ("items", "feed_b"),
 }
 
 
-def _parsed_body(feed: str) -> F.Column:
-    """``body`` parsed with the feed's schema; ``_corrupt_body`` is set when it is not valid JSON."""
-    array_name, item_type, _ = FEEDS[feed]
-    schema = T.StructType(
-        [T.StructField(array_name, T.ArrayType(item_type)), T.StructField(_CORRUPT, T.StringType())]
+def _parsed(responses: DataFrame, feed: str) -> DataFrame:
+    """Responses of ``feed`` with ``_doc``, the body as a variant, null when it is not one valid JSON value.
+
+    The body is parsed as the only element of a list, so text after a complete value is not overlooked.
+    The row goes through ``inline`` so that later filters and columns read the parsed value, not the body.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
+    parsed = responses.where(F.col("feed") == feed).select(
+        F.inline(F.array(F.struct("response_id", "body", listed.alias("_list"))))
+    )
+    second = F.try_variant_get("_list", "$[1]", "variant")
+    return parsed.select(
+        "response_id", "body", F.when(second.isNull(), F.try_variant_get("_list", "$[0]", "variant")).alias("_doc")
     )
-    return F.from_json("body", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
 
 
-def _is_valid(parsed: F.Column) -> F.Column:
-    return parsed.isNotNull() & parsed[_CORRUPT].isNull()
+def _elements(feed: str) -> F.Column:
+    return F.try_variant_get("_doc", f"$.{FEEDS[feed][0]}", "array<variant>")
 
 
 def rejected_responses(responses: DataFrame, feed: str) -> DataFrame:
     """Responses of ``feed`` whose body is not valid JSON: ``response_id, body``."""
-    return (
-        responses.where(F.col("feed") == feed)
-        .where(~_is_valid(_parsed_body(feed)))
-        .select("response_id", "body")
-    )
+    return _parsed(responses, feed).where("_doc is null").select("response_id", "body")
 
 
 def _items(responses: DataFrame, feed: str) -> DataFrame:
-    array_name, _, _ = FEEDS[feed]
-    return (
-        responses.where(F.col("feed") == feed)
-        .select("response_id", _parsed_body(feed).alias("_doc"))
-        .where(_is_valid(F.col("_doc")))
-        .select("response_id", F.posexplode(f"_doc.{array_name}").alias("item_index", "item"))
-    )
+    return _parsed(responses, feed).select("response_id", F.posexplode(_elements(feed)).alias("item_index", "item"))
+
+
+def _whole_number(value: F.Column) -> F.Column:
+    """An integer given as a number or as text; null when it has a fraction or doesn't fit."""
+    return F.when(value == F.floor(value), value.try_cast("int"))
 
 
 def _book_fields(feed: str) -> list[tuple[str, F.Column]]:
     """Book columns (name, expression) of one flattened element (``item``, ``item_index``) of ``feed``."""
-    item = F.col("item")
+
+    def get(name: str, kind: str = "string") -> F.Column:
+        return F.try_variant_get("item", f"$.{name}", kind)
+
     if feed == "documents":
-        author = F.array_join(item["authors"], ",")
-        price = item["price"]
-        published = item["datetime"]
+        author = F.array_join(get("authors", "array<string>"), ",")
+        price = _whole_number(get("price", "double"))
+        published = get("datetime")
     else:
-        author = item["author"]
-        price = digits_to_int(item["discount"])
-        published = item["pubdate"]
+        author = get("author")
+        price = digits_to_int(get("discount"))
+        published = get("pubdate")
     return [
         ("item_index", F.col("item_index").cast("int")),
-        ("title", item["title"]),
+        ("title", get("title")),
         ("author", author),
-        ("publisher", item["publisher"]),
-        ("isbn", item["isbn"]),
+        ("publisher", get("publisher")),
+        ("isbn", get("isbn")),
         ("price", price),
         ("publication_date", published),
-        ("source", F.lit(FEEDS[feed][2])),
+        ("source", F.lit(FEEDS[feed][1])),
     ]
 
 
@@ -136,14 +116,12 @@ def feed_outcomes(responses: DataFrame, feed: str) -> DataFrame:
     """Each response of ``feed`` parsed once: one ``outcome = 'book'`` row per listed book (the
     Book columns) and one ``outcome = 'rejected'`` row per body that is not valid JSON (with the
     ``body``). Written once, it yields both the books and the set-aside bodies."""
-    array_name, _, _ = FEEDS[feed]
-    parsed = responses.where(F.col("feed") == feed).select("response_id", "body", _parsed_body(feed).alias("_doc"))
-    ok = _is_valid(F.col("_doc"))
-    flattened = parsed.select(
+    ok = F.col("_doc").isNotNull()
+    flattened = _parsed(responses, feed).select(
         "response_id",
         ok.alias("_ok"),
         F.when(~ok, F.col("body")).alias("body"),
-        F.posexplode_outer(F.when(ok, F.col(f"_doc.{array_name}"))).alias("item_index", "item"),
+        F.posexplode_outer(_elements(feed)).alias("item_index", "item"),
     ).where(~F.col("_ok") | F.col("item_index").isNotNull())
     book = F.col("_ok")
     return flattened.select(
@@ -170,8 +148,8 @@ def isbn_price_comparison(books: DataFrame) -> DataFrame:
         (F.col("isbn13") != "") & (F.col("price") > 0)
     )
     per_isbn = usable.groupBy("isbn13").agg(
-        F.min(F.when(F.col("source") == FEEDS["documents"][2], F.col("price"))).alias("documents_min_price"),
-        F.min(F.when(F.col("source") == FEEDS["items"][2], F.col("price"))).alias("items_min_price"),
+        F.min(F.when(F.col("source") == FEEDS["documents"][1], F.col("price"))).alias("documents_min_price"),
+        F.min(F.when(F.col("source") == FEEDS["items"][1], F.col("price"))).alias("items_min_price"),
     )
     return per_isbn.withColumn("price_gap", F.col("items_min_price") - F.col("documents_min_price"))
 

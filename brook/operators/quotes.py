@@ -51,7 +51,7 @@ def classify_quote_lines(lines: DataFrame, column: str = "value") -> DataFrame:
         .when(values_ok, "valid")
         .otherwise("bad_value")
     )
-    return staged.select(
+    row = F.struct(
         "line",
         kind.alias("kind"),
         ticker.alias("ticker"),
@@ -59,6 +59,7 @@ def classify_quote_lines(lines: DataFrame, column: str = "value") -> DataFrame:
         *[p.alias(name) for p, name in zip(price_values, PRICE_COLUMNS)],
         volume.alias("volume"),
     )
+    return staged.select(F.inline(F.array(row)))  # filters on these columns stay above the parsing
 
 
 def parse_quotes(lines: DataFrame, column: str = "value") -> DataFrame:

@@ -220,15 +220,21 @@ def ingest(spark: SparkSession, log: DataFrame, out_dir: str) -> DataFrame:
     return valid_table(spark, out_dir)
 
 
+def _outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """What ``ingest`` wrote, also when it had no rows."""
+    schema = ops.ingest_outcomes(ops.ingest_reason(spark.createDataFrame([], ACCESS_LOG_SCHEMA))).schema
+    return spark.read.schema(schema).parquet(out_dir)
+
+
 def valid_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The typed rows written by ``ingest``."""
-    return spark.read.parquet(out_dir).where(F.col("outcome") == "valid").select(*ops.VALID_COLUMNS)
+    return _outcomes(spark, out_dir).where(F.col("outcome") == "valid").select(*ops.VALID_COLUMNS)
 
 
 def quarantine_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The rows ``ingest`` set aside: the original six columns and ``reason``."""
     return (
-        spark.read.parquet(out_dir)
+        _outcomes(spark, out_dir)
         .where(F.col("outcome") == "quarantine")
         .select(*ops.ACCESS_LOG_COLUMNS, "reason")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from brook.operators import feeds, joins, topics
 from brook.session import new_run_dir
 from brook.sources.tables import read_table
-from brook.sources.topics import read_topic, write_topic
+from brook.sources.topics import first_offset, read_topic, write_topic
 
 BOOK_TOPIC = "book"
 TOPIC_PARTITIONS = 3
@@ -29,13 +29,15 @@ def flatten_feed(spark: SparkSession, feed_responses: DataFrame, feed: str, out_
     Each body is parsed once; book rows and rejected bodies are written together to ``out_dir``
     split by ``outcome`` (``book`` / ``rejected``). Returns the book rows as read back.
     """
-    feeds.feed_outcomes(feed_responses, feed).write.mode("errorifexists").partitionBy("outcome").parquet(out_dir)
-    return spark.read.parquet(out_dir).where(F.col("outcome") == "book").select(*feeds.BOOK_ROW_COLUMNS)
+    outcomes = feeds.feed_outcomes(feed_responses, feed)
+    outcomes.write.mode("errorifexists").partitionBy("outcome").parquet(out_dir)
+    return spark.read.schema(outcomes.schema).parquet(out_dir).where(F.col("outcome") == "book").select(*feeds.BOOK_ROW_COLUMNS)
 
 
 def rejected_bodies(spark: SparkSession, out_dir: str) -> DataFrame:
     """The responses ``flatten_feed`` set aside: ``response_id, body``."""
-    return spark.read.parquet(out_dir).where(F.col("outcome") == "rejected").select("response_id", "body")
+    schema = "response_id long, body string, outcome string"
+    return spark.read.schema(schema).parquet(out_dir).where(F.col("outcome") == "rejected").select("response_id", "body")
 
 
 def documents_feed_books(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +64,9 @@ def publish_feeds(spark: SparkSession, feed_responses: DataFrame, target: str, w
     )
     encoded = feeds.encode_messages(books)
     records = encoded.select(*BOOK_ORDER, F.lit(None).cast("binary").alias("key"), F.col("payload").alias("value"))
-    write_topic(records, target, BOOK_TOPIC, TOPIC_PARTITIONS, BOOK_ORDER, keyless=True)
-    return read_topic(spark, target, BOOK_TOPIC).select("topic", "key", "value")
+    firsts = write_topic(records, target, BOOK_TOPIC, TOPIC_PARTITIONS, BOOK_ORDER, keyless=True)
+    published = F.col("msg_offset") >= first_offset(firsts)
+    return read_topic(spark, target, BOOK_TOPIC).where(published).select("topic", "key", "value")
 
 
 def book_feed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +99,7 @@ def decode_with_quarantine(spark: SparkSession, records: DataFrame, out_dir: str
         .drop("key", "topic", "valid")
     )
     decoded.write.mode("errorifexists").partitionBy("outcome").parquet(out_dir)
-    return spark.read.parquet(out_dir).where(F.col("outcome") == "decoded").drop("outcome", "value")
+    return spark.read.schema(decoded.schema).parquet(out_dir).where(F.col("outcome") == "decoded").drop("outcome", "value")
 
 
 def book_message_decode(spark: SparkSession, data_dir: str) -> DataFrame:

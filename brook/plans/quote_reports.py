@@ -37,12 +37,13 @@ def parse_with_quarantine(spark: SparkSession, lines: DataFrame, out_dir: str) -
         F.when(valid, F.lit("valid")).otherwise(F.lit("quarantine")).alias("outcome"),
     )
     outcomes.write.mode("errorifexists").partitionBy("outcome").parquet(out_dir)
-    return spark.read.parquet(out_dir).where(F.col("outcome") == "valid").select(*ops.QUOTE_COLUMNS)
+    return spark.read.schema(outcomes.schema).parquet(out_dir).where(F.col("outcome") == "valid").select(*ops.QUOTE_COLUMNS)
 
 
 def quarantined_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     """The lines ``parse_with_quarantine`` set aside: ``line, reason``."""
-    return spark.read.parquet(out_dir).where(F.col("outcome") == "quarantine").select("line", "reason")
+    schema = "line string, reason string, outcome string"
+    return spark.read.schema(schema).parquet(out_dir).where(F.col("outcome") == "quarantine").select("line", "reason")
 
 
 def quote_parse(spark: SparkSession, data_dir: str) -> DataFrame:

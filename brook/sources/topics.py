@@ -8,7 +8,8 @@ be replayed from an archive exactly as it ran against the cluster.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brook.operators.layout import with_sequence
@@ -74,16 +75,36 @@ def assign_offsets(records: DataFrame, order: list[str]) -> DataFrame:
     )
 
 
+def next_offsets(spark: SparkSession, archive: str, topic: str) -> dict[int, int]:
+    """The offset after the last one of each partition that ``topic`` has in the archive."""
+    try:
+        records = spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(archive)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+    last = records.where(F.col("topic") == topic).groupBy("part_id").agg(F.max("msg_offset").alias("last"))
+    return {r.part_id: r.last + 1 for r in last.collect()}
+
+
+def first_offset(firsts: dict[int, int]) -> Column:
+    """The entry of a row's ``part_id`` in ``firsts``, 0 without one."""
+    if not firsts:
+        return F.lit(0)
+    return F.coalesce(F.create_map(*[F.lit(x) for pair in firsts.items() for x in pair])[F.col("part_id")], F.lit(0))
+
+
 def write_topic(
     records: DataFrame, target: str, topic: str, partitions: int, order: list[str], keyless: bool = False
-) -> None:
+) -> dict[int, int]:
     """Publish ``key, value`` records to ``topic``.
 
     To Kafka, the producer picks partitions (key hash, or spreading keyless records). To an
     archive, keyed records go to ``pmod(xxhash64(key), partitions)`` and keyless ones round-robin
     in the order ``order``; offsets are dense per partition and ``ts`` is the publish time. With
     ``keyless=True`` (every key null) a record's round-robin position gives both its partition and
-    its offset, so the records are numbered once.
+    its offset, so the records are numbered once. Offsets go on after those that the archive has;
+    returned is the first new one of each partition that had any.
     """
     if target.startswith(KAFKA_PREFIX):
         (
@@ -93,7 +114,8 @@ def write_topic(
             .option("topic", topic)
             .save()
         )
-        return
+        return {}
+    firsts = next_offsets(records.sparkSession, target, topic)
     with_seq = with_sequence(records, order, "_seq")
     if keyless:
         archived = with_seq.select(
@@ -111,8 +133,9 @@ def write_topic(
     archived.select(
         F.lit(topic).alias("topic"),
         "part_id",
-        "msg_offset",
+        (F.col("msg_offset") + first_offset(firsts)).alias("msg_offset"),
         "key",
         "value",
         F.current_timestamp().alias("ts"),
     ).write.mode("append").parquet(target)
+    return firsts

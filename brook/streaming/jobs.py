@@ -19,7 +19,7 @@ from brook.sources.topics import read_topic
 from brook.streaming import runner
 
 
-def stream_csv(spark: SparkSession, path: str, schema, files_per_batch: int | None = 1) -> DataFrame:
+def stream_csv(spark: SparkSession, path: str, schema, files_per_batch: int | None = None) -> DataFrame:
     """Headerless CSV files as they arrive in ``path``, with a declared schema."""
     reader = spark.readStream.schema(schema).options(header="false", mode="PERMISSIVE", **CSV_EXACT_OPTIONS)
     if files_per_batch:
@@ -27,7 +27,7 @@ def stream_csv(spark: SparkSession, path: str, schema, files_per_batch: int | No
     return reader.csv(path)
 
 
-def stream_json(spark: SparkSession, path: str, schema, files_per_batch: int | None = 1) -> DataFrame:
+def stream_json(spark: SparkSession, path: str, schema, files_per_batch: int | None = None) -> DataFrame:
     """JSON-lines files as they arrive in ``path``, with a declared schema."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
@@ -35,7 +35,7 @@ def stream_json(spark: SparkSession, path: str, schema, files_per_batch: int | N
     return reader.json(path)
 
 
-def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = 1) -> DataFrame:
+def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Lines of text files as they arrive in ``path`` (a ``value`` column, like a socket source)."""
     reader = spark.readStream.format("text")
     if files_per_batch:
@@ -46,23 +46,23 @@ def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = 1
 # --- access log ----------------------------------------------------------------------------------
 
 
-def bad_request_users_stream(spark: SparkSession, landing: str, checkpoint: str, sink: str) -> DataFrame:
+def bad_request_users_stream(spark: SparkSession, landing: str, checkpoint: str, sink: str, files_per_batch: int | None = None) -> DataFrame:
     """Appends each CSV log row with status 400 on /users exactly once to ``sink``."""
-    rows = access_log.filter_status_endpoint(stream_csv(spark, landing, ACCESS_LOG_SCHEMA), "400", "/users")
+    rows = access_log.filter_status_endpoint(stream_csv(spark, landing, ACCESS_LOG_SCHEMA, files_per_batch), "400", "/users")
     runner.append_to_parquet(rows, sink, checkpoint)
     return spark.read.schema(ACCESS_LOG_SCHEMA).parquet(sink)
 
 
-def latency_stats_stream(spark: SparkSession, landing: str, checkpoint: str, sink: str) -> DataFrame:
+def latency_stats_stream(spark: SparkSession, landing: str, checkpoint: str, sink: str, files_per_batch: int | None = None) -> DataFrame:
     """Latency statistics per method and endpoint, the whole table re-emitted on each trigger."""
-    stats = access_log.latency_stats(stream_csv(spark, landing, ACCESS_LOG_SCHEMA))
+    stats = access_log.latency_stats(stream_csv(spark, landing, ACCESS_LOG_SCHEMA, files_per_batch))
     runner.write_complete(stats, sink, checkpoint)
     return runner.latest_snapshot(spark, sink)
 
 
-def raw_method_counts_stream(spark: SparkSession, landing: str, checkpoint: str, sink: str) -> DataFrame:
+def raw_method_counts_stream(spark: SparkSession, landing: str, checkpoint: str, sink: str, files_per_batch: int | None = None) -> DataFrame:
     """Requests per method over raw log lines as they arrive, emitted complete."""
-    counts = access_log.requests_by_method(access_log.parse_raw_lines(stream_lines(spark, landing)))
+    counts = access_log.requests_by_method(access_log.parse_raw_lines(stream_lines(spark, landing, files_per_batch)))
     runner.write_complete(counts, sink, checkpoint)
     return runner.latest_snapshot(spark, sink)
 
@@ -70,21 +70,21 @@ def raw_method_counts_stream(spark: SparkSession, landing: str, checkpoint: str,
 # --- traffic -------------------------------------------------------------------------------------
 
 
-def domain_hourly_totals_stream(spark: SparkSession, landing: str, checkpoint: str, sink: str) -> DataFrame:
+def domain_hourly_totals_stream(spark: SparkSession, landing: str, checkpoint: str, sink: str, files_per_batch: int | None = None) -> DataFrame:
     """Running totals per domain and hour, emitted complete and sorted by total."""
-    events = stream_json(spark, landing, TRAFFIC_SCHEMA)
+    events = stream_json(spark, landing, TRAFFIC_SCHEMA, files_per_batch)
     totals = windows.keyed_window_totals(events, "domain", "time", "count", "1 hour").orderBy("total_count")
     runner.write_complete(totals, sink, checkpoint)
     return runner.latest_snapshot(spark, sink).orderBy("total_count")
 
 
-def top_domain_per_hour_stream(spark: SparkSession, landing: str, checkpoint: str, sink: str) -> DataFrame:
+def top_domain_per_hour_stream(spark: SparkSession, landing: str, checkpoint: str, sink: str, files_per_batch: int | None = None) -> DataFrame:
     """Busiest domain(s) per hour over arriving JSON traffic files, ties kept.
 
     Ranking is not allowed on a streaming aggregate, so the running totals are kept in complete
     mode and each trigger ranks the emitted table (one row per domain and hour) before writing it.
     """
-    events = stream_json(spark, landing, TRAFFIC_SCHEMA).where(F.col("domain").isNotNull())
+    events = stream_json(spark, landing, TRAFFIC_SCHEMA, files_per_batch).where(F.col("domain").isNotNull())
     totals = windows.keyed_window_totals(events, "domain", "time", "count", "1 hour")
     writer = totals.writeStream.outputMode("complete").foreachBatch(
         runner.snapshot_writer(sink, lambda t: windows.top_per_window(t, "domain"))
@@ -100,6 +100,7 @@ def watermarked_totals_stream(
     sink: str,
     size: str = "5 minutes",
     delay: str = "10 minutes",
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Traffic totals per ``size`` window in update mode with a ``delay`` watermark.
 
@@ -107,7 +108,7 @@ def watermarked_totals_stream(
     trails the latest event time seen by ``delay``); state of closed windows is evicted. Returns
     the last emitted total of every window.
     """
-    events = stream_json(spark, landing, TRAFFIC_SCHEMA).where(F.col("time").isNotNull())
+    events = stream_json(spark, landing, TRAFFIC_SCHEMA, files_per_batch).where(F.col("time").isNotNull())
     totals = (
         events.withWatermark("time", delay)
         .groupBy(F.window("time", size).alias("w"))
@@ -121,23 +122,41 @@ def watermarked_totals_stream(
 # --- catalogue -----------------------------------------------------------------------------------
 
 
-def author_enrich_stream(spark: SparkSession, authors_landing: str, books: DataFrame, checkpoint: str, sink: str) -> DataFrame:
+def closed_hour_totals_stream(
+    spark: SparkSession, landing: str, checkpoint: str, sink: str, delay: str = "10 minutes", files_per_batch: int | None = None
+) -> DataFrame:
+    """Appends each domain's total of an hour once, when the hour has closed.
+
+    An hour has closed when its end is at or before the latest event time less ``delay``; its state is
+    then dropped, so state holds a few hours however long the stream runs."""
+    events = stream_json(spark, landing, TRAFFIC_SCHEMA, files_per_batch).where(F.col("time").isNotNull())
+    totals = (
+        events.withWatermark("time", delay)
+        .groupBy(F.window("time", "1 hour").alias("w"), "domain")
+        .agg(F.sum("count").cast("long").alias("total_count"))
+        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "domain", "total_count")
+    )
+    runner.append_to_parquet(totals, sink, checkpoint)
+    return spark.read.schema(totals.schema).parquet(sink)
+
+
+def author_enrich_stream(spark: SparkSession, authors_landing: str, books: DataFrame, checkpoint: str, sink: str, files_per_batch: int | None = None) -> DataFrame:
     """Each arriving author row once, with its book's name and year from the static catalogue
     (null when the author matches no book). The static side is on the right of a left join,
     the only outer join Spark allows between a stream on the left and a table."""
-    authors = stream_json(spark, authors_landing, AUTHOR_SCHEMA)
+    authors = stream_json(spark, authors_landing, AUTHOR_SCHEMA, files_per_batch)
     enriched = authors_books(authors, books, "left")
     runner.append_to_parquet(enriched, sink, checkpoint)
     return spark.read.parquet(sink)
 
 
 def author_book_join_stream(
-    spark: SparkSession, authors_landing: str, books_landing: str, checkpoint: str, sink: str
+    spark: SparkSession, authors_landing: str, books_landing: str, checkpoint: str, sink: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Inner join of two arriving JSON streams; each match is appended once, whichever side
     arrives first. Both sides stay in state (no event time bounds the match)."""
-    authors = stream_json(spark, authors_landing, AUTHOR_SCHEMA)
-    books = stream_json(spark, books_landing, BOOK_SCHEMA)
+    authors = stream_json(spark, authors_landing, AUTHOR_SCHEMA, files_per_batch)
+    books = stream_json(spark, books_landing, BOOK_SCHEMA, files_per_batch)
     runner.append_to_parquet(authors_books(authors, books, "inner"), sink, checkpoint)
     return spark.read.parquet(sink)
 
@@ -155,24 +174,34 @@ def quote_batch_writer(out_dir: str):
     )
 
 
-def quote_batches_stream(spark: SparkSession, landing: str, checkpoint: str, out_dir: str) -> DataFrame:
+def quote_batches_stream(spark: SparkSession, landing: str, checkpoint: str, out_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Summarises each micro-batch of quote lines on its own (nothing carried over) and returns
     ``batch_id, ticker, quote_count`` over all written batches."""
-    lines = stream_lines(spark, landing)
+    lines = stream_lines(spark, landing, files_per_batch)
     runner.run_available(lines.writeStream.foreachBatch(quote_batch_writer(out_dir)), checkpoint)
     return spark.read.schema("ticker string, quote_count bigint, batch_id bigint").json(
         f"{out_dir}/quotes_per_ticker"
     ).select("batch_id", "ticker", "quote_count")
 
 
+def quote_volume_batches_stream(
+    spark: SparkSession, landing: str, checkpoint: str, out_dir: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The same summaries; returns the traded volume: ``batch_id, date, total_volume``."""
+    quote_batches_stream(spark, landing, checkpoint, out_dir, files_per_batch)
+    return spark.read.schema("date date, total_volume bigint, batch_id bigint").json(
+        f"{out_dir}/volume_per_date"
+    ).select("batch_id", "date", "total_volume")
+
+
 # --- topics --------------------------------------------------------------------------------------
 
 
-def archive_topic_stream(spark: SparkSession, source: str, topic: str, checkpoint: str, archive: str) -> DataFrame:
+def archive_topic_stream(spark: SparkSession, source: str, topic: str, checkpoint: str, archive: str, files_per_batch: int | None = None) -> DataFrame:
     """Copies ``topic`` from its earliest records into a Parquet archive, every record once.
 
     Restarting with the same checkpoint resumes after the last committed position."""
-    records = read_topic(spark, source, topic, "earliest", stream=True, files_per_batch=1)
+    records = read_topic(spark, source, topic, "earliest", stream=True, files_per_batch=files_per_batch)
     runner.append_to_parquet(records, archive, checkpoint)
     return spark.read.parquet(archive)
 
@@ -211,30 +240,43 @@ def marker_cut_writer(out_dir: str, marker: str):
 
 
 def records_until_marker_stream(
-    spark: SparkSession, source: str, topic: str, checkpoint: str, out_dir: str, marker: str = "SHUTDOWN"
+    spark: SparkSession, source: str, topic: str, checkpoint: str, out_dir: str, marker: str = "SHUTDOWN", files_per_batch: int | None = None
 ) -> DataFrame:
     """Consumes each partition of ``topic`` up to and including its first ``marker``; resumable."""
-    records = read_topic(spark, source, topic, "earliest", stream=True, files_per_batch=1)
+    records = read_topic(spark, source, topic, "earliest", stream=True, files_per_batch=files_per_batch)
     runner.run_available(records.writeStream.foreachBatch(marker_cut_writer(out_dir, marker)), checkpoint)
     return spark.read.parquet(f"{out_dir}/records").drop("batch_id")
 
 
 def book_price_stats_stream(
-    spark: SparkSession, source: str, checkpoint: str, sink: str, size: str = "1 minute"
+    spark: SparkSession, source: str, checkpoint: str, sink: str, size: str = "1 minute", files_per_batch: int | None = None
 ) -> DataFrame:
     """Decodes the book topic and keeps max, min and mean price per source and processing-time
     window of ``size``, emitted complete. Undecodable payloads are skipped."""
-    records = read_topic(spark, source, "book", "earliest", stream=True, files_per_batch=1)
+    records = read_topic(spark, source, "book", "earliest", stream=True, files_per_batch=files_per_batch)
     books = decode_book_records(records).where("valid").withColumn("processed_at", F.current_timestamp())
     runner.write_complete(price_stats(books, F.col("processed_at"), size), sink, checkpoint)
     return runner.latest_snapshot(spark, sink)
 
 
+def closed_minute_prices_stream(
+    spark: SparkSession, source: str, checkpoint: str, sink: str, delay: str = "10 minutes", files_per_batch: int | None = None
+) -> DataFrame:
+    """Appends max, min and mean price per source and minute of record time once the minute has closed.
+
+    A minute has closed when its end is at or before the latest time of a decoded record less ``delay``;
+    its state is then dropped. Undecodable payloads are skipped."""
+    records = read_topic(spark, source, "book", "earliest", stream=True, files_per_batch=files_per_batch)
+    stats = price_stats(decode_book_records(records).where("valid").withWatermark("ts", delay), F.col("ts"))
+    runner.append_to_parquet(stats, sink, checkpoint)
+    return spark.read.schema(stats.schema).parquet(sink)
+
+
 def chars_per_processing_window_stream(
-    spark: SparkSession, source: str, topic: str, checkpoint: str, sink: str, size: str = "5 seconds"
+    spark: SparkSession, source: str, topic: str, checkpoint: str, sink: str, size: str = "5 seconds", files_per_batch: int | None = None
 ) -> DataFrame:
     """Total characters of text records per processing-time window of ``size``, emitted complete."""
-    records = read_topic(spark, source, topic, "earliest", stream=True, files_per_batch=1)
+    records = read_topic(spark, source, topic, "earliest", stream=True, files_per_batch=files_per_batch)
     lines = records.select(F.col("value").cast("string").alias("value"), F.current_timestamp().alias("processed_at"))
     totals = (
         lines.groupBy(F.window("processed_at", size).alias("w"))

@@ -507,3 +507,37 @@ def test_join_helpers(spark):
     assert joins.join_on_columns(big, renamed, "k", "book_id").count() == 2000
     with pytest.raises(ValueError):
         joins.join_keyed(big, small, "k", "cross")
+
+
+def test_bodies_are_valid_json_or_set_aside_and_odd_fields_keep_their_book(spark, tmp_path):
+    from brook.plans.book_reports import flatten_feed, rejected_bodies
+
+    bodies = [  # made up for the test
+        '{"documents":[{"title":"a","price":"10"},{"title":"b","price":10.0},{"title":"c","price":10.5},{"title":"d","price":99999999999}]}',
+        '{"documents":[{"title":"e","authors":"one","price":3}]}',
+        "{'documents':[]}", '{"documents":[]} garbage', '{"documents":[', "", "{},{}",
+    ]
+    responses = spark.createDataFrame([(i, "documents", b) for i, b in enumerate(bodies)], "response_id bigint, feed string, body string")
+    books = flatten_feed(spark, responses, "documents", str(tmp_path / "some"))
+    assert sorted((r.title, r.price) for r in books.collect()) == [("a", 10), ("b", 10), ("c", None), ("d", None), ("e", 3)]
+    assert {r.response_id for r in rejected_bodies(spark, str(tmp_path / "some")).collect()} == {2, 3, 4, 5, 6}
+    assert flatten_feed(spark, responses.limit(0), "documents", str(tmp_path / "none")).count() == 0
+
+
+def test_offsets_go_on_when_a_topic_is_published_again(spark, tmp_path):
+    from brook.plans.book_reports import publish_feeds
+
+    responses = spark.createDataFrame(RESPONSES, "response_id bigint, feed string, body string")
+    target = str(tmp_path / "topic")
+    first, second = (publish_feeds(spark, responses, target, str(tmp_path / f"work{i}")).count() for i in range(2))
+    archived = spark.read.parquet(target)
+    assert first == second == archived.count() / 2
+    assert archived.select("part_id", "msg_offset").distinct().count() == 2 * first
+
+
+def test_empty_inputs_give_empty_outcomes(spark, tmp_path):
+    from brook.plans import access_log_reports, quote_reports
+    from brook.sources.tables import ACCESS_LOG_SCHEMA
+
+    assert quote_reports.parse_with_quarantine(spark, lines(spark, ["", " "]), str(tmp_path / "q")).count() == 0
+    assert access_log_reports.ingest(spark, spark.createDataFrame([], ACCESS_LOG_SCHEMA), str(tmp_path / "l")).count() == 0

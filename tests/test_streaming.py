@@ -55,7 +55,7 @@ def test_watermark_trace(spark, tmp_path):
     for i, hm in enumerate(TRACE):
         landing.json([{"id": str(i), "domain": "d", "count": 1, "time": f"2026-02-01T{hm}:00Z"}])
     sink = str(tmp_path / "sink")
-    final = jobs.watermarked_totals_stream(spark, landing.path, str(tmp_path / "ck"), sink)
+    final = jobs.watermarked_totals_stream(spark, landing.path, str(tmp_path / "ck"), sink, files_per_batch=1)
     updates = spark.read.parquet(sink)
     emitted = sorted(
         (r.batch_id, r.window_start.strftime("%H:%M"), r.total_count) for r in updates.collect()
@@ -164,7 +164,7 @@ def test_quote_batches_sum_to_whole_table(spark, tmp_path):
     for lines in QUOTE_FILES:
         landing.text(lines)
     out = str(tmp_path / "out")
-    per_batch = jobs.quote_batches_stream(spark, landing.path, str(tmp_path / "ck"), out)
+    per_batch = jobs.quote_batches_stream(spark, landing.path, str(tmp_path / "ck"), out, files_per_batch=1)
     rows = sorted((r.batch_id, r.ticker, r.quote_count) for r in per_batch.collect())
     assert rows == [(0, "XAAAB", 1), (0, "XAAAC", 1), (2, "XAAAB", 1)]  # the empty batch wrote nothing
     whole = quotes.quotes_per_ticker(quotes.parse_quotes(
@@ -232,3 +232,20 @@ def test_stream_join_rules_and_redelivery(spark, tmp_path):
     runner.append_to_parquet(bounded, sink3, str(tmp_path / "ck3"))
     pairs = sorted((r.cid, r.vid) for r in spark.read.parquet(sink3).collect())
     assert pairs == sorted([("1", "1")] * 4 + [("2", "2")] * 4 + [("3", "3")])
+
+
+def test_all_waiting_files_are_one_batch_by_default(spark, tmp_path):
+    landing = Landing(tmp_path / "quotes")
+    for _ in range(20):
+        landing.text(QUOTE_FILES[0])
+    found = jobs.quote_volume_batches_stream(spark, landing.path, str(tmp_path / "ck"), str(tmp_path / "out")).collect()
+    assert [(r.batch_id, r.total_volume) for r in found] == [(0, 20 * 300)]
+
+
+def test_each_closed_hour_is_appended_once(spark, tmp_path):
+    landing = Landing(tmp_path / "events")
+    run = (spark, landing.path, str(tmp_path / "ck"), str(tmp_path / "sink"))
+    for times, expected in ((["08:05", "08:50", "09:05"], []), (["09:20", "10:09"], [("08", 2)]), (["10:10"], [("08", 2), ("09", 2)])):
+        landing.json([{"id": t, "domain": "d", "count": 1, "time": f"2026-02-01T{t}:00Z"} for t in times])
+        found = jobs.closed_hour_totals_stream(*run)
+        assert sorted((r.window_start.strftime("%H"), r.total_count) for r in found.collect()) == expected
