@@ -21,7 +21,7 @@ def keep_fit(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, and of repeated rows with the same id one."""
+    """Keep the document with the least id of each group of near duplicates; all rows with that id stay."""
     extra = near_duplicates.near_duplicate_groups(docs, percent=80).where("not kept").select("doc_id").distinct()
     return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
 
