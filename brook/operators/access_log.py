@@ -19,6 +19,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from brook.functions.numbers import power_exact
 from brook.functions.text import field, first_token, full_match, remove_chars, split_exact, strip_ws
 from brook.functions.times import COMMON_LOG, ISO_SECONDS, floor_to, parse_time
 
@@ -129,6 +130,20 @@ def timed_rows(log: DataFrame) -> DataFrame:
     return with_event_time(log).where(F.col("event_time").isNotNull())
 
 
+def timed_between(log: DataFrame, since: dt.datetime | None = None, until: dt.datetime | None = None) -> DataFrame:
+    """``timed_rows`` that may lie in ``[since, until]``, chosen by their text.
+
+    Timestamps have a fixed width, so their texts sort like the times, and a filter on the text reaches
+    the scan, which skips files and row groups. Exact limits on ``event_time`` are left to the caller.
+    """
+    text = F.col("timestamp")
+    if since is not None:
+        log = log.where(text >= since.astimezone(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S"))
+    if until is not None:
+        log = log.where(text <= until.astimezone(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S"))
+    return timed_rows(log)
+
+
 def row_count(df: DataFrame) -> DataFrame:
     """One row: ``row_count`` of all rows, repeats and nulls included."""
     return df.agg(F.count(F.lit(1)).alias("row_count"))
@@ -153,6 +168,21 @@ def latency_stats(log: DataFrame) -> DataFrame:
     )
 
 
+def daily_power_sums(log: DataFrame) -> DataFrame:
+    """Per UTC day, method and endpoint: ``requests`` and exact sums of latency, its squares and cubes.
+
+    Sums of any days add up, and mean, spread and skew follow from them. Rows without a parsed time or
+    with a missing or negative latency are skipped.
+    """
+    sums = {"latency_sum": 1, "square_sum": 2, "cube_sum": 3}
+    return (
+        timed_rows(log)
+        .where(F.col("latency") >= 0)
+        .groupBy(F.to_date("event_time").alias("log_date"), "method", "endpoint")
+        .agg(F.count(F.lit(1)).alias("requests"), *[F.sum(power_exact("latency", n)).alias(name) for name, n in sums.items()])
+    )
+
+
 def ip_minute_hits(log: DataFrame) -> DataFrame:
     """Long form ``hour, minute, ip, hits`` for rows with a parsed time and an IP."""
     timed = timed_rows(log).where(F.col("ip").isNotNull())
@@ -196,7 +226,7 @@ def approx_distinct_ips_per_minute(log: DataFrame, sketch_bits: int = 14) -> Dat
 def requests_as_of(log: DataFrame, at: dt.datetime) -> DataFrame:
     """Cumulative ``request_count`` per endpoint over rows with a parsed time at or before ``at``."""
     return (
-        timed_rows(log)
+        timed_between(log, until=at)
         .where(F.col("event_time") <= F.lit(at))
         .groupBy("endpoint")
         .agg(F.count(F.lit(1)).alias("request_count"))
@@ -205,7 +235,7 @@ def requests_as_of(log: DataFrame, at: dt.datetime) -> DataFrame:
 
 def endpoint_counts(log: DataFrame, since: dt.datetime | None = None, until: dt.datetime | None = None) -> DataFrame:
     """``endpoint, request_count`` over rows with a parsed time in ``[since, until)``."""
-    timed = timed_rows(log)
+    timed = timed_between(log, since, until)
     if since is not None:
         timed = timed.where(F.col("event_time") >= F.lit(since))
     if until is not None:
@@ -377,3 +407,42 @@ def ingest_outcomes(checked: DataFrame) -> DataFrame:
         "reason",
         F.when(bad, F.lit("quarantine")).otherwise(F.lit("valid")).alias("outcome"),
     )
+
+
+def unified_log(log: DataFrame, lines: DataFrame) -> DataFrame:
+    """CSV rows and raw text lines as one log: ``ip, event_time, status_code, latency, line, reason,
+    outcome, log_date``.
+
+    ``outcome`` is ``quarantine`` for a line of fewer than four fields, a time that doesn't parse or a
+    status that isn't three digits; ``reason`` tells which, and ``line`` keeps the text (of a CSV row, its
+    time and status). Text lines have no latency.
+    """
+    f = split_exact(strip_ws("value"), RAW_FIELD_SEPARATOR)
+    typed = with_event_time(log).select(
+        "ip", "event_time", "status_code", "latency", F.concat_ws(",", "timestamp", "status_code").alias("line"), F.lit(True).alias("_whole")
+    )
+    text = lines.select("value", f.alias("_f")).select(
+        field("_f", 0).alias("ip"),
+        parse_time(remove_chars(field("_f", 1), "[]"), COMMON_LOG).alias("event_time"),
+        field("_f", -1).alias("status_code"),
+        F.lit(None).cast("int").alias("latency"),
+        F.col("value").alias("line"),
+        (F.size("_f") >= 4).alias("_whole"),
+    )
+    reason = (
+        F.when(~F.col("_whole"), F.lit("few_fields"))
+        .when(F.col("event_time").isNull(), F.lit("bad_time"))
+        .when(~full_match("status_code", "[0-9]{3}"), F.lit("bad_status_code"))
+    )
+    checked = typed.unionByName(text).withColumn("reason", reason)
+    bad = F.col("reason").isNotNull()
+    return checked.select(
+        "ip",
+        "event_time",
+        "status_code",
+        "latency",
+        F.when(bad, F.col("line")).alias("line"),
+        "reason",
+        F.when(bad, F.lit("quarantine")).otherwise(F.lit("valid")).alias("outcome"),
+        F.when(~bad, F.to_date("event_time")).alias("log_date"),
+    )

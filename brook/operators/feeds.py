@@ -157,3 +157,35 @@ def isbn_price_comparison(books: DataFrame) -> DataFrame:
 def encode_messages(books: DataFrame, keys: tuple[str, ...] = ("response_id", "item_index", "source")) -> DataFrame:
     """Each Book row with its Book message encoding in ``payload`` (see ``brook.functions.book_message``)."""
     return books.select(*keys, encode_book().alias("payload"))
+
+
+def master_catalogue(books: DataFrame) -> DataFrame:
+    """One entry per ISBN-13 from the listings of both feeds (Book rows with ``fetched_at``).
+
+    Title, author and publisher are those of the newest listing, prices those of each feed's newest
+    listing with a price above 0. Title markup is removed and authors are separated by commas. The newest
+    is the last by ``fetched_at``, ``response_id`` and ``item_index``, so reading order doesn't matter.
+    """
+    order = ["fetched_at", "response_id", "item_index"]
+    newest = F.max(F.struct(*order, "title", "author", "publisher")).alias("newest")
+
+    def price(feed: str) -> F.Column:
+        own = (F.col("source") == FEEDS[feed][1]) & (F.col("price") > 0)
+        return F.max(F.when(own, F.struct(*order, "price")))["price"].alias(f"{feed}_price")
+
+    return (
+        books.withColumn("isbn13", last_token(strip_ws("isbn"), " "))
+        .where(F.col("isbn13") != "")
+        .groupBy("isbn13")
+        .agg(newest, price("documents"), price("items"), F.count(F.lit(1)).alias("listings"), F.max("fetched_at").alias("last_seen"))
+        .select(
+            "isbn13",
+            F.regexp_replace("newest.title", "</?b>", "").alias("title"),
+            F.translate("newest.author", "^", ",").alias("author"),
+            F.col("newest.publisher").alias("publisher"),
+            "documents_price",
+            "items_price",
+            "listings",
+            "last_seen",
+        )
+    )

@@ -98,3 +98,32 @@ def join_copartitioned(left: DataFrame, right: DataFrame, on: str, partitions: i
     The join reuses that partitioning: each output part pairs the matching parts of both inputs.
     """
     return left.repartition(partitions, on).join(right.repartition(partitions, on), on, how)
+
+
+def member_problems(names: DataFrame, visits: DataFrame) -> DataFrame:
+    """``user_id, problem`` for each way in which the rows (``user_id, value``) of two files disagree.
+
+    An id can be in one file only, have no value in any of its rows, or have different values. An empty
+    value is missing, and missing values differ from nothing. Each id is reduced to six values before the
+    shuffle, however often it is repeated.
+    """
+    sides = {"names": ("name_missing", "no_names_row"), "visits": ("visits_missing", "no_visits_row")}
+    rows = names.withColumn("side", F.lit("names")).unionByName(visits.withColumn("side", F.lit("visits")))
+    value = F.when(F.col("value") != "", F.col("value"))
+    found = []
+    for side in sides:
+        own = F.col("side") == side
+        found += [
+            F.count(F.when(own, 1)).alias(f"{side}_rows"),
+            F.min(F.when(own, value)).alias(f"{side}_low"),
+            F.max(F.when(own, value)).alias(f"{side}_high"),
+        ]
+    problems = []
+    for side, (missing, absent) in sides.items():
+        low, high = F.col(f"{side}_low"), F.col(f"{side}_high")
+        problems += [
+            F.when(F.col(f"{side}_rows") == 0, F.lit(absent)).when(low.isNull(), F.lit(missing)),
+            F.when(low != high, F.lit(f"{side}_differ")),
+        ]
+    listed = rows.groupBy("user_id").agg(*found).select("user_id", F.explode(F.array(*problems)).alias("problem"))
+    return listed.where(F.col("problem").isNotNull())

@@ -8,7 +8,7 @@ valid rows, the quarantine and the skipped lines always add up to the input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brook.functions.text import field, full_match, split_exact, strip_ws
@@ -91,3 +91,24 @@ def quotes_per_ticker(quotes: DataFrame) -> DataFrame:
 
 def volume_per_date(quotes: DataFrame) -> DataFrame:
     return quotes.groupBy("date").agg(F.sum("volume").cast("long").alias("total_volume"))
+
+
+def price_history(quotes: DataFrame, days: int = 20) -> DataFrame:
+    """``ticker, date, adj_close, daily_return, moving_average`` (over ``days`` quotes, fewer at the start).
+
+    Repeated quotes count once. A ticker's date with different quotes is left out, since nothing tells
+    which is right. The return is null for the first quote and after a price of 0. Quotes are merged to
+    one row per ticker and date before they are ordered, so a ticker's window grows with its days only.
+    """
+    quote = F.struct(*QUOTE_COLUMNS)
+    per_day = quotes.groupBy("ticker", "date").agg(F.min(quote).alias("_low"), F.max(quote).alias("_high"))
+    prices = per_day.where(F.col("_low") == F.col("_high")).select("ticker", "date", F.col("_low.adj_close").alias("adj_close"))
+    by_date = Window.partitionBy("ticker").orderBy("date")
+    before = F.lag("adj_close").over(by_date)
+    return prices.select(
+        "ticker",
+        "date",
+        "adj_close",
+        F.when(before != 0, F.col("adj_close") / before - 1).alias("daily_return"),
+        F.avg("adj_close").over(by_date.rowsBetween(1 - days, 0)).alias("moving_average"),
+    )

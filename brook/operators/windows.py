@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from brook.functions.text import strip_ws
+
 
 def _timed(df: DataFrame, time: str) -> DataFrame:
     return df.where(F.col(time).isNotNull())
@@ -90,9 +92,8 @@ def session_totals(
        a busy key over many tasks and yields session fragments.
     2. Within a slice, fragments are already separate sessions; only a slice's first fragment can
        continue the session of the previous non-empty slice's last fragment. So each key is
-       chained over one summary row per slice (first event, last event, first event of the last
-       fragment, fragment count): at most time span / slice rows per key, however many events or
-       sessions it has.
+       chained over one row per slice that carries the slice's few fragments: at most time span /
+       slice rows per key, however many events it has. The input is read once.
     3. Each fragment gets its session's start from the chain, and fragments are summed per
        (key, session start) with map-side partial aggregation.
     """
@@ -109,38 +110,42 @@ def session_totals(
         )
         .drop("_s")
     )
-    slices = fragments.groupBy(key, "_slice").agg(
-        F.min("first_event").alias("slice_first"),
-        F.max("last_event").alias("slice_last"),
-        F.max("first_event").alias("last_fragment_start"),
-        F.count(F.lit(1)).alias("fragments"),
+    # A slice has at most split_seconds / gap fragments and one, so they fit in an array.
+    fragment = F.struct("first_event", "last_event", "events", "total")
+    slices = (
+        fragments.groupBy(key, "_slice")
+        .agg(F.sort_array(F.collect_list(fragment)).alias("_fragments"))
+        .withColumns(
+            {
+                "slice_first": F.element_at("_fragments", 1)["first_event"],
+                "slice_last": F.element_at("_fragments", -1)["last_event"],
+                "last_fragment_start": F.element_at("_fragments", -1)["first_event"],
+            }
+        )
     )
     by_slice = Window.partitionBy(key).orderBy("_slice")
     previous_last = F.lag("slice_last").over(by_slice)
     joins = previous_last.isNotNull() & (F.col("slice_first") <= previous_last + gap_interval)
     # The session start of each slice's last fragment: its own start unless the slice is a single
     # fragment continuing the previous slice, in which case it inherits the previous origin.
-    resets = (F.col("fragments") > 1) | ~F.col("_joins")
-    reset_value = F.when(
-        resets, F.when(F.col("fragments") > 1, F.col("last_fragment_start")).otherwise(F.col("slice_first"))
-    )
-    chained = (
+    own_start = F.when((F.size("_fragments") > 1) | ~F.col("_joins"), F.col("last_fragment_start"))
+    starts = (
         slices.withColumn("_joins", joins)
         .withColumn(
             "_origin",
-            F.last(reset_value, ignorenulls=True).over(by_slice.rowsBetween(Window.unboundedPreceding, 0)),
+            F.last(own_start, ignorenulls=True).over(by_slice.rowsBetween(Window.unboundedPreceding, 0)),
         )
         .withColumn(
             "first_session_start",
             F.when(F.col("_joins"), F.lag("_origin").over(by_slice)).otherwise(F.col("slice_first")),
         )
-        .select(key, "_slice", "slice_first", "first_session_start")
-    )
-    starts = fragments.join(chained, [key, "_slice"]).withColumn(
-        "session_start",
-        F.when(F.col("first_event") == F.col("slice_first"), F.col("first_session_start")).otherwise(
-            F.col("first_event")
-        ),
+        .select(key, "slice_first", "first_session_start", F.inline("_fragments"))
+        .withColumn(
+            "session_start",
+            F.when(F.col("first_event") == F.col("slice_first"), F.col("first_session_start")).otherwise(
+                F.col("first_event")
+            ),
+        )
     )
     return starts.groupBy(key, "session_start").agg(
         (F.max("last_event") + gap_interval).alias("session_end"),
@@ -152,3 +157,25 @@ def session_totals(
 def drop_redelivered_by_id(df: DataFrame, id_column: str) -> DataFrame:
     """One row per id; rows sharing an id are copies of one event, so any one is kept."""
     return df.dropDuplicates([id_column])
+
+
+def daily_ranks(events: DataFrame) -> DataFrame:
+    """Domains ranked per UTC day: ``traffic_date, domain, events, total_count, day_rank, previous_total``.
+
+    Copies of an event (same ``id``) count once; domains are compared without case and surrounding white
+    space; events without time or domain are skipped. Equal totals share a rank. ``previous_total`` is the
+    domain's total of the calendar day before. Only one row per day and domain is ranked.
+    """
+    totals = (
+        drop_redelivered_by_id(events, "id")
+        .withColumn("domain", F.lower(strip_ws("domain")))
+        .where(F.col("time").isNotNull() & (F.col("domain") != ""))
+        .groupBy(F.to_date("time").alias("traffic_date"), "domain")
+        .agg(F.count(F.lit(1)).alias("events"), F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("total_count"))
+    )
+    by_domain = Window.partitionBy("domain").orderBy("traffic_date")
+    day_before = F.lag("traffic_date").over(by_domain) == F.date_sub("traffic_date", 1)
+    rank = F.rank().over(Window.partitionBy("traffic_date").orderBy(F.desc("total_count")))
+    return totals.withColumn("previous_total", F.when(day_before, F.lag("total_count").over(by_domain))).select(
+        "traffic_date", "domain", "events", "total_count", rank.alias("day_rank"), "previous_total"
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brook.operators import access_log as ops
-from brook.operators.layout import persisted
+from brook.operators.layout import cached_table, persisted
 from brook.operators.windows import session_totals
 from brook.session import new_run_dir
 from brook.sources.files import scan_csv, sql_query
@@ -107,6 +107,21 @@ WHERE event_time IS NOT NULL GROUP BY 1, 2
 """
 
 
+def daily_latency_power_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact latency sums per day, from which mean, spread and skew of any period follow."""
+    return ops.daily_power_sums(access_log(spark, data_dir))
+
+
+DAILY_LATENCY_POWER_SUMS_SQL = f"""
+SELECT CAST(event_time AS DATE) AS log_date, method, endpoint, count(*) AS requests,
+       CAST(sum(CAST(latency AS HUGEINT)) AS DECIMAL(38, 0)) AS latency_sum,
+       CAST(sum(CAST(latency AS HUGEINT) * latency) AS DECIMAL(38, 0)) AS square_sum,
+       CAST(sum(CAST(latency AS HUGEINT) * latency * latency) AS DECIMAL(38, 0)) AS cube_sum
+FROM {_PARSED_LOG}
+WHERE event_time IS NOT NULL AND latency >= 0 GROUP BY ALL
+"""
+
+
 def ip_minute_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.ip_minute_hits(access_log(spark, data_dir))
 
@@ -307,3 +322,44 @@ def bad_request_filter(log: DataFrame) -> DataFrame:
     """Rows with status 400 on endpoint /users, batch or stream."""
     return ops.filter_status_endpoint(log, "400", "/users")
 
+
+# Over the stored log as view ``daily_log``.
+DAILY_REPORT_SPARK_SQL = """
+SELECT log_date, count(*) AS requests, count(DISTINCT ip) AS distinct_ips,
+       count_if(status_code LIKE '4%') AS client_errors, count_if(status_code LIKE '5%') AS server_errors,
+       avg(CAST(latency AS DOUBLE)) FILTER (WHERE latency >= 0) AS mean_latency
+FROM daily_log GROUP BY log_date
+"""
+
+
+def store_daily_log(spark: SparkSession, log: DataFrame, lines: DataFrame, out_dir: str) -> DataFrame:
+    """One typed log from CSV rows and raw text lines, written once to ``out_dir``.
+
+    Valid rows are in ``outcome=valid``, split by ``log_date``; bad ones are in ``outcome=quarantine`` with
+    their ``reason`` and text. Rows are dealt by day, busy days over several files. Returns the valid rows.
+    """
+    both = ops.unified_log(log, lines)
+    both.hint("rebalance", "log_date").write.mode("errorifexists").partitionBy("outcome", "log_date").parquet(out_dir)
+    return spark.read.schema(both.schema).parquet(out_dir).where(F.col("outcome") == "valid").drop("outcome", "reason", "line")
+
+
+def access_log_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, visitors, errors and latency per day over the CSV log and the text log together."""
+    run = new_run_dir(spark, "access_log_daily_report")
+    stored = store_daily_log(spark, access_log(spark, data_dir), read_table(spark, data_dir, "raw_log_lines"), f"{run}/log")
+    with cached_table(spark, stored, "daily_log"):
+        report = spark.sql(DAILY_REPORT_SPARK_SQL)
+        report.write.parquet(f"{run}/report")
+    return spark.read.schema(report.schema).parquet(f"{run}/report")
+
+
+ACCESS_LOG_DAILY_REPORT_SQL = f"""
+WITH lines AS (SELECT string_split(regexp_replace(value, '^\\s+|\\s+$', '', 'g'), ' | ') AS f FROM raw_log_lines),
+u AS (SELECT ip, event_time, status_code, latency FROM {_PARSED_LOG}
+      UNION ALL SELECT f[1], try_strptime(translate(f[2], '[]', ''), '%d/%b/%Y:%H:%M:%S'), f[-1], NULL FROM lines WHERE len(f) >= 4)
+SELECT CAST(event_time AS DATE) AS log_date, count(*) AS requests, count(DISTINCT ip) AS distinct_ips,
+       count(*) FILTER (WHERE status_code[1] = '4') AS client_errors,
+       count(*) FILTER (WHERE status_code[1] = '5') AS server_errors,
+       avg(latency) FILTER (WHERE latency >= 0) AS mean_latency
+FROM u WHERE event_time IS NOT NULL AND regexp_full_match(status_code, '[0-9]{{3}}') GROUP BY 1
+"""

@@ -74,6 +74,49 @@ def book_feed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_feeds(spark, responses(spark, data_dir), f"{run}/topic", f"{run}/feeds")
 
 
+def book_master_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One catalogue entry per ISBN-13 from both feeds; bodies that are not valid JSON are set aside."""
+    run, found = new_run_dir(spark, "book_master_catalogue"), responses(spark, data_dir)
+    books = flatten_feed(spark, found, "documents", f"{run}/documents").unionByName(flatten_feed(spark, found, "items", f"{run}/items"))
+    return feeds.master_catalogue(books.join(found.select("response_id", "fetched_at"), "response_id"))
+
+
+def catch_up_price_stats(spark: SparkSession, records: DataFrame, positions: DataFrame, group: str, run_dir: str) -> DataFrame:
+    """Price statistics per source of the book records that ``group`` hasn't read yet.
+
+    Reading starts at the group's latest commit in each partition. Payloads that don't decode are set
+    aside. The report is stored first and then the new positions, in ``run_dir``/positions, so a run that
+    fails in between is repeated and nothing is skipped.
+    """
+    latest = F.max(F.struct("committed_at", "committed_offset"))["committed_offset"]
+    mine = positions.where((F.col("group_id") == group) & (F.col("topic") == BOOK_TOPIC))
+    starts = mine.groupBy("part_id").agg(latest.alias("_start"))
+    unread = records.join(starts, "part_id", "left").where(F.col("_start").isNull() | (F.col("msg_offset") >= F.col("_start")))
+    price = F.col("price")
+    stats = (
+        decode_with_quarantine(spark, unread.select(records.columns), f"{run_dir}/records")
+        .groupBy("source")
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.max(price).alias("max_price"),
+            F.min(price).alias("min_price"),
+            F.avg(price.cast("double")).alias("mean_price"),
+        )
+    )
+    stats.write.parquet(f"{run_dir}/stats")
+    read = spark.read.schema("part_id int, msg_offset long").parquet(f"{run_dir}/records")
+    read.groupBy("part_id").agg((F.max("msg_offset") + 1).alias("committed_offset")).select(
+        F.lit(group).alias("group_id"), F.lit(BOOK_TOPIC).alias("topic"), "part_id", "committed_offset", F.current_timestamp().alias("committed_at")
+    ).write.parquet(f"{run_dir}/positions")
+    return spark.read.schema(stats.schema).parquet(f"{run_dir}/stats")
+
+
+def price_stats_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the price statistics group hasn't read of the book topic, summed up per source."""
+    positions = read_table(spark, data_dir, "consumer_positions")
+    return catch_up_price_stats(spark, book_records(spark, data_dir), positions, "price-stats", new_run_dir(spark, "price_stats_catch_up"))
+
+
 def book_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "topic_messages").where(F.col("topic") == BOOK_TOPIC)
 
@@ -207,3 +250,16 @@ SELECT response_id, item_index,
        CAST((row_number() OVER (ORDER BY response_id, item_index) - 1) % 3 AS INTEGER) AS part_no
 FROM b
 """
+
+BOOK_MASTER_CATALOGUE_SQL = f"""
+WITH b AS (SELECT * FROM ({DOCUMENTS_FEED_BOOKS_SQL}) UNION ALL SELECT * FROM ({ITEMS_FEED_BOOKS_SQL})),
+u AS (SELECT b.*, split_part(trim(isbn), ' ', -1) AS isbn13, fetched_at, (fetched_at, response_id, item_index) AS o
+      FROM b JOIN feed_responses USING (response_id)),
+n AS (SELECT isbn13, title, author, publisher FROM u QUALIFY row_number() OVER (PARTITION BY isbn13 ORDER BY o DESC) = 1),
+g AS (SELECT isbn13, arg_max(price, o) FILTER (WHERE source = 'feed_a' AND price > 0) AS documents_price,
+             arg_max(price, o) FILTER (WHERE source = 'feed_b' AND price > 0) AS items_price,
+             count(*) AS listings, max(fetched_at) AS last_seen FROM u WHERE isbn13 <> '' GROUP BY isbn13)
+SELECT isbn13, replace(replace(title, '<b>', ''), '</b>', '') AS title, replace(author, '^', ',') AS author, publisher,
+       documents_price, items_price, listings, last_seen
+FROM g JOIN n USING (isbn13)
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from brook.operators import joins
 from brook.operators.topics import to_keyed_records
 from brook.session import new_run_dir
-from brook.sources.files import write_bucketed
+from brook.sources.files import scan_text, write_bucketed
 from brook.sources.tables import read_table
 
 MEMBER_COLUMNS = ["user_id", "name", "visits"]
@@ -153,3 +153,29 @@ ORDER BY n.user_id ASC NULLS FIRST, n.name ASC NULLS FIRST, v.visits ASC NULLS F
 MEMBER_JOIN_COPARTITIONED_SQL = """
 SELECT n.name, v.visits, n.user_id FROM member_names n JOIN member_visits v ON n.user_id = v.user_id
 """
+
+
+def _id_values(spark: SparkSession, path: str) -> DataFrame:
+    """``user_id, value`` of text lines ``id,value``; a value may hold commas."""
+    cut = F.instr("value", ",")
+    return scan_text(spark, path).select(
+        F.substring_index("value", ",", 1).try_cast("long").alias("user_id"),
+        F.when(cut > 0, F.substr("value", cut + 1)).alias("value"),
+    ).where(F.col("user_id").isNotNull())
+
+
+def reconcile_member_files(spark: SparkSession, names_path: str, visits_path: str) -> DataFrame:
+    """User ids whose rows in the two member files don't fit together, with each problem."""
+    return joins.member_problems(_id_values(spark, names_path), _id_values(spark, visits_path))
+
+
+MEMBER_FILES_RECONCILE_SQL = """
+WITH n AS (SELECT user_id, count(DISTINCT nullif(name, '')) AS d FROM member_names GROUP BY 1),
+v AS (SELECT user_id, count(DISTINCT visits) AS d FROM member_visits GROUP BY 1)
+SELECT user_id, 'no_names_row' AS problem FROM v WHERE user_id NOT IN (SELECT user_id FROM n)
+UNION ALL SELECT user_id, 'no_visits_row' FROM n WHERE user_id NOT IN (SELECT user_id FROM v)
+UNION ALL SELECT user_id, 'name_missing' FROM n WHERE d = 0
+UNION ALL SELECT user_id, 'visits_missing' FROM v WHERE d = 0
+UNION ALL SELECT user_id, 'names_differ' FROM n WHERE d > 1
+UNION ALL SELECT user_id, 'visits_differ' FROM v WHERE d > 1
+"""

@@ -70,6 +70,11 @@ def quotes_high_volume(spark: SparkSession, data_dir: str, above: int = HIGH_VOL
     return ops.filter_volume(valid_quotes(spark, data_dir), above)
 
 
+def quote_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean daily prices per ticker with daily return and 20-day moving average."""
+    return ops.price_history(valid_quotes(spark, data_dir))
+
+
 # The line classification in DuckDB SQL.
 _CLASSIFIED = r"""
 (SELECT line, f,
@@ -101,3 +106,11 @@ QUOTES_PER_TICKER_SQL = f"SELECT ticker, count(*) AS quote_count FROM {_VALID} G
 VOLUME_PER_DATE_SQL = f"SELECT date, CAST(sum(volume) AS BIGINT) AS total_volume FROM {_VALID} GROUP BY date"
 QUOTES_FOR_TICKER_SQL = f"SELECT * FROM {_VALID} WHERE ticker = 'XAAAB'"
 QUOTES_HIGH_VOLUME_SQL = f"SELECT * FROM {_VALID} WHERE volume > 100000000"
+QUOTE_PRICE_HISTORY_SQL = f"""
+WITH p AS (SELECT ticker, date, min(adj_close) AS adj_close FROM (SELECT DISTINCT * FROM {_VALID})
+           GROUP BY ticker, date HAVING count(*) = 1)
+SELECT ticker, date, adj_close,
+       CASE WHEN lag(adj_close) OVER w <> 0 THEN adj_close / lag(adj_close) OVER w - 1 END AS daily_return,
+       avg(adj_close) OVER (PARTITION BY ticker ORDER BY date ROWS 19 PRECEDING) AS moving_average
+FROM p WINDOW w AS (PARTITION BY ticker ORDER BY date)
+"""

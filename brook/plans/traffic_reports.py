@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from brook.operators import windows
-from brook.sources.tables import read_table
+from brook.sources.files import scan_json
+from brook.sources.tables import TRAFFIC_SCHEMA, read_table
 
 
 def traffic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,3 +91,17 @@ SELECT {_HOUR} AS window_start, {_HOUR} + INTERVAL 1 HOUR AS window_end, domain,
        CAST(sum(count) AS BIGINT) AS total_count
 FROM traffic_events WHERE time IS NOT NULL GROUP BY 1, 2, 3
 """
+
+
+def daily_ranks_from_json(spark: SparkSession, path: str) -> DataFrame:
+    """Domains of each day by traffic, with their totals of the day before, from JSON-lines files."""
+    return windows.daily_ranks(scan_json(spark, path, TRAFFIC_SCHEMA))
+
+
+TRAFFIC_DOMAIN_DAILY_REPORT_SQL = r"""
+WITH e AS (SELECT DISTINCT ON (id) lower(regexp_replace(domain, '^\s+|\s+$', '', 'g')) AS domain, "count" AS n, time FROM traffic_events),
+t AS (SELECT CAST(time AS DATE) AS traffic_date, domain, count(*) AS events, CAST(coalesce(sum(n), 0) AS BIGINT) AS total_count
+      FROM e WHERE time IS NOT NULL AND domain <> '' GROUP BY 1, 2)
+SELECT t.*, CAST(rank() OVER (PARTITION BY t.traffic_date ORDER BY t.total_count DESC) AS INTEGER) AS day_rank, p.total_count AS previous_total
+FROM t LEFT JOIN t p ON p.domain = t.domain AND p.traffic_date = t.traffic_date - 1
+"""
