@@ -363,3 +363,15 @@ SELECT CAST(event_time AS DATE) AS log_date, count(*) AS requests, count(DISTINC
        avg(latency) FILTER (WHERE latency >= 0) AS mean_latency
 FROM u WHERE event_time IS NOT NULL AND regexp_full_match(status_code, '[0-9]{{3}}') GROUP BY 1
 """
+
+# Latency of the windows that close while the log is read as comma-separated lines, null as empty text.
+LATENCY_WINDOWS_SQL = """
+WITH f AS (SELECT string_split(concat_ws(',', coalesce(ip, ''), coalesce(timestamp, ''), coalesce(method, ''), coalesce(endpoint, ''),
+                  coalesce(status_code, ''), coalesce(CAST(latency AS VARCHAR), '')), ',') AS f FROM request_log),
+v AS (SELECT try_strptime(f[2], '%Y-%m-%d %H:%M:%S') AS t, f[3] AS method, f[4] AS endpoint, try_cast(f[6] AS INTEGER) AS latency
+      FROM f WHERE len(f) = 6 AND t IS NOT NULL AND regexp_full_match(f[6], '([+-]?[0-9]+)?'))
+SELECT w AS window_start, w + INTERVAL 5 MINUTE AS window_end, method, endpoint,
+       max(latency) AS max_latency, min(latency) AS min_latency, avg(latency) AS mean_latency
+FROM (SELECT *, time_bucket(INTERVAL 5 MINUTE, t) AS w FROM v)
+WHERE w + INTERVAL 5 MINUTE <= (SELECT max(t) FROM v) - INTERVAL 10 MINUTE GROUP BY w, method, endpoint
+"""

@@ -57,14 +57,14 @@ def publish_feeds(spark: SparkSession, feed_responses: DataFrame, target: str, w
 
     Each body is parsed once: book rows and bodies that are not valid JSON are written per feed
     under ``work_dir`` (see ``flatten_feed``), and the book rows are encoded from there. Returns
-    the published records (``topic, key, value``); for an archive target they are read back.
+    the published records (``topic, key, value``), whose time is that of their response; for an archive target they are read back.
     """
     books = flatten_feed(spark, feed_responses, "documents", f"{work_dir}/documents").unionByName(
         flatten_feed(spark, feed_responses, "items", f"{work_dir}/items")
     )
-    encoded = feeds.encode_messages(books)
-    records = encoded.select(*BOOK_ORDER, F.lit(None).cast("binary").alias("key"), F.col("payload").alias("value"))
-    firsts = write_topic(records, target, BOOK_TOPIC, TOPIC_PARTITIONS, BOOK_ORDER, keyless=True)
+    encoded = feeds.encode_messages(books).join(feed_responses.select("response_id", "fetched_at"), "response_id")
+    records = encoded.select(*BOOK_ORDER, "fetched_at", F.lit(None).cast("binary").alias("key"), F.col("payload").alias("value"))
+    firsts = write_topic(records, target, BOOK_TOPIC, TOPIC_PARTITIONS, BOOK_ORDER, keyless=True, time="fetched_at")
     published = F.col("msg_offset") >= first_offset(firsts)
     return read_topic(spark, target, BOOK_TOPIC).where(published).select("topic", "key", "value")
 
@@ -263,3 +263,11 @@ SELECT isbn13, replace(replace(title, '<b>', ''), '</b>', '') AS title, replace(
        documents_price, items_price, listings, last_seen
 FROM g JOIN n USING (isbn13)
 """
+
+# Prices of published books: a message has no null price, it reads as 0.
+BOOK_PRICE_MONITOR_SQL = f"""
+WITH b AS (SELECT * FROM ({DOCUMENTS_FEED_BOOKS_SQL}) UNION ALL SELECT * FROM ({ITEMS_FEED_BOOKS_SQL})),
+u AS (SELECT source, coalesce(price, 0) AS price, date_trunc('minute', fetched_at) AS m FROM b JOIN feed_responses USING (response_id))
+SELECT source, m AS window_start, m + INTERVAL 1 MINUTE AS window_end, max(price) AS max_price, min(price) AS min_price, avg(price) AS mean_price
+FROM u GROUP BY source, m
+"""

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from brook.operators import layout, passengers as ops
 from brook.session import new_run_dir
@@ -34,18 +35,20 @@ def passenger_cohort_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.male_fare_means(passengers(spark, data_dir))
 
 
-def coalesced_write(spark: SparkSession, df: DataFrame, path: str, max_files: int = MAX_FILES) -> DataFrame:
+def coalesced_write(spark: SparkSession, df: DataFrame, path: str, max_files: int = MAX_FILES) -> tuple[DataFrame, int]:
     """Writes ``df`` as a Parquet folder of at most ``max_files`` files (no shuffle) and returns
-    the written rows as read back."""
-    layout.write_parquet(layout.coalesce_partitions(df, max_files), path)
-    written = spark.read.parquet(path)
-    log.info("wrote %d rows to %s", written.count(), path)
-    return written
+    the written rows as read back and their number, which is counted while they are written."""
+    written = Observation()
+    counted = layout.coalesce_partitions(df, max_files).observe(written, F.count(F.lit(1)).alias("rows"))
+    layout.write_parquet(counted, path)
+    return spark.read.schema(df.schema).parquet(path), written.get["rows"]
 
 
 def passengers_coalesced_write(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_run_dir(spark, "first_class_adults")
-    return coalesced_write(spark, first_class_adults(spark, data_dir), path)
+    rows, count = coalesced_write(spark, first_class_adults(spark, data_dir), path)
+    log.info("wrote %d rows to %s", count, path)
+    return rows
 
 
 FIRST_CLASS_ADULTS_SQL = "SELECT passenger_id, survived FROM passengers WHERE pclass = 1 AND age >= 20"

@@ -95,13 +95,13 @@ def first_offset(firsts: dict[int, int]) -> Column:
 
 
 def write_topic(
-    records: DataFrame, target: str, topic: str, partitions: int, order: list[str], keyless: bool = False
+    records: DataFrame, target: str, topic: str, partitions: int, order: list[str], keyless: bool = False, time: str | None = None
 ) -> dict[int, int]:
     """Publish ``key, value`` records to ``topic``.
 
     To Kafka, the producer picks partitions (key hash, or spreading keyless records). To an
     archive, keyed records go to ``pmod(xxhash64(key), partitions)`` and keyless ones round-robin
-    in the order ``order``; offsets are dense per partition and ``ts`` is the publish time. With
+    in the order ``order``; offsets are dense per partition and ``ts`` is the column ``time``, or the publish time without one. With
     ``keyless=True`` (every key null) a record's round-robin position gives both its partition and
     its offset, so the records are numbered once. Offsets go on after those that the archive has;
     returned is the first new one of each partition that had any.
@@ -116,13 +116,14 @@ def write_topic(
         )
         return {}
     firsts = next_offsets(records.sparkSession, target, topic)
-    with_seq = with_sequence(records, order, "_seq")
+    with_seq = with_sequence(records.withColumn("ts", F.col(time) if time else F.current_timestamp()), order, "_seq")
     if keyless:
         archived = with_seq.select(
             F.pmod(F.col("_seq"), F.lit(partitions)).cast("int").alias("part_id"),
             F.expr(f"_seq div {int(partitions)}").alias("msg_offset"),
             "key",
             "value",
+            "ts",
         )
     else:
         part = F.when(
@@ -136,6 +137,6 @@ def write_topic(
         (F.col("msg_offset") + first_offset(firsts)).alias("msg_offset"),
         "key",
         "value",
-        F.current_timestamp().alias("ts"),
+        "ts",
     ).write.mode("append").parquet(target)
     return firsts

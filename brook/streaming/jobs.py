@@ -9,10 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from brook.operators import access_log, quotes, windows
+from brook.functions.text import field, full_match, split_exact
+from brook.functions.times import parse_time
 from brook.operators.topics import decode_book_records
-from brook.plans.book_reports import authors_books, price_stats
+from brook.plans.book_reports import authors_books, price_stats, publish_feeds, responses
+from brook.session import new_run_dir
 from brook.sources.files import CSV_EXACT_OPTIONS
 from brook.sources.tables import ACCESS_LOG_SCHEMA, AUTHOR_SCHEMA, BOOK_SCHEMA, TRAFFIC_SCHEMA
 from brook.sources.topics import read_topic
@@ -67,6 +71,44 @@ def raw_method_counts_stream(spark: SparkSession, landing: str, checkpoint: str,
     return runner.latest_snapshot(spark, sink)
 
 
+def latency_windows(lines: DataFrame, size: str = "5 minutes", delay: str = "10 minutes") -> DataFrame:
+    """Latency per method and endpoint of each ``size`` window over comma-separated log lines.
+
+    Lines with other than six fields, a time that doesn't parse or a latency that is neither empty nor a
+    whole number are skipped. A window closes ``delay`` after its end, by the time of the valid lines.
+    """
+    f = split_exact("value", ",")
+    parsed = lines.select(F.inline(F.array(F.struct(f.alias("_f"))))).select(
+        parse_time(field("_f", 1)).alias("event_time"),
+        field("_f", 2).alias("method"),
+        field("_f", 3).alias("endpoint"),
+        field("_f", 5).alias("_latency"),
+        F.size("_f").alias("_fields"),
+    )
+    latency = F.when(full_match("_latency", "[+-]?[0-9]+"), F.col("_latency").try_cast("int")).alias("latency")
+    valid = (F.col("_fields") == 6) & F.col("event_time").isNotNull() & ((F.col("_latency") == "") | latency.isNotNull())
+    stats = (
+        parsed.where(valid)
+        .select("event_time", "method", "endpoint", latency)
+        .withWatermark("event_time", delay)
+        .groupBy(F.window("event_time", size).alias("w"), "method", "endpoint")
+        .agg(F.max("latency").alias("max_latency"), F.min("latency").alias("min_latency"), F.avg(F.col("latency").cast("double")).alias("mean_latency"))
+    )
+    return stats.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *stats.columns[1:])
+
+
+def closed_latency_windows_stream(spark: SparkSession, landing: str, checkpoint: str, sink: str, files_per_batch: int | None = None) -> DataFrame:
+    """Appends the latency of each closed five-minute window once, from log lines that have arrived."""
+    stats = latency_windows(stream_lines(spark, landing, files_per_batch))
+    runner.append_to_parquet(stats, sink, checkpoint)
+    return spark.read.schema(stats.schema).parquet(sink)
+
+
+def watch_latency_windows(spark: SparkSession, landing: str, checkpoint: str, sink: str, every: str = "2 seconds") -> StreamingQuery:
+    """The same, left running with a micro-batch ``every`` two seconds until the query is stopped."""
+    return runner.start_sink(latency_windows(stream_lines(spark, landing)), "parquet", "append", checkpoint, every, path=sink)
+
+
 # --- traffic -------------------------------------------------------------------------------------
 
 
@@ -285,3 +327,17 @@ def chars_per_processing_window_stream(
     )
     runner.write_complete(totals, sink, checkpoint)
     return runner.latest_snapshot(spark, sink)
+
+
+def record_minute_prices_stream(spark: SparkSession, source: str, checkpoint: str, sink: str, files_per_batch: int | None = None) -> DataFrame:
+    """Max, min and mean price per source and minute of record time, emitted complete: no record is too late."""
+    records = read_topic(spark, source, "book", "earliest", stream=True, files_per_batch=files_per_batch)
+    runner.write_complete(price_stats(decode_book_records(records).where("valid"), F.col("ts")), sink, checkpoint)
+    return runner.latest_snapshot(spark, sink)
+
+
+def book_price_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From stored search responses to book messages on a topic, and from there to prices per source and minute."""
+    run = new_run_dir(spark, "book_price_monitor")
+    publish_feeds(spark, responses(spark, data_dir), f"{run}/topic", f"{run}/feeds")
+    return record_minute_prices_stream(spark, f"{run}/topic", f"{run}/checkpoint", f"{run}/sink")

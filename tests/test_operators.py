@@ -527,7 +527,7 @@ def test_bodies_are_valid_json_or_set_aside_and_odd_fields_keep_their_book(spark
 def test_offsets_go_on_when_a_topic_is_published_again(spark, tmp_path):
     from brook.plans.book_reports import publish_feeds
 
-    responses = spark.createDataFrame(RESPONSES, "response_id bigint, feed string, body string")
+    responses = spark.createDataFrame(RESPONSES, "response_id bigint, feed string, body string").withColumn("fetched_at", F.current_timestamp())
     target = str(tmp_path / "topic")
     first, second = (publish_feeds(spark, responses, target, str(tmp_path / f"work{i}")).count() for i in range(2))
     archived = spark.read.parquet(target)
@@ -541,3 +541,49 @@ def test_empty_inputs_give_empty_outcomes(spark, tmp_path):
 
     assert quote_reports.parse_with_quarantine(spark, lines(spark, ["", " "]), str(tmp_path / "q")).count() == 0
     assert access_log_reports.ingest(spark, spark.createDataFrame([], ACCESS_LOG_SCHEMA), str(tmp_path / "l")).count() == 0
+
+
+def test_member_files_are_reconciled(spark, tmp_path):
+    from brook.plans.member_reports import reconcile_member_files
+
+    (tmp_path / "names").write_text("1,ann\n1,ann\n2,\n3,a, b\n3,a\n4,dee\nnot an id\n")
+    (tmp_path / "visits").write_text("1,5\n2,7\n3,1\n3,\n5,\n5,\n6,1\n6,2\n")
+    found = reconcile_member_files(spark, str(tmp_path / "names"), str(tmp_path / "visits"))
+    assert {tuple(r) for r in found.collect()} == {
+        (2, "name_missing"), (3, "names_differ"), (4, "no_visits_row"), (5, "no_names_row"),
+        (5, "visits_missing"), (6, "no_names_row"), (6, "visits_differ"),
+    }
+
+
+def test_domains_are_ranked_per_day(spark):
+    rows = [("a", " X.com", 5, "2026-02-01 10:00:00"), ("a", " X.com", 5, "2026-02-01 10:00:00"), ("b", "y.com", 5, "2026-02-01 11:00:00"),
+            ("c", "x.COM", None, "2026-02-02 00:00:00"), ("d", "y.com", 9, "2026-02-03 00:00:00"), ("e", " ", 1, "2026-02-03 00:00:00")]
+    events = spark.createDataFrame(rows, "id string, domain string, count int, time string").withColumn("time", F.to_timestamp("time"))
+    found = {(r.traffic_date.day, r.domain, r.events, r.total_count, r.day_rank, r.previous_total) for r in windows.daily_ranks(events).collect()}
+    assert found == {(1, "x.com", 1, 5, 1, None), (1, "y.com", 1, 5, 1, None), (2, "x.com", 1, 0, 1, 5), (3, "y.com", 1, 9, 1, None)}
+
+
+def test_catching_up_twice_reads_nothing_again(spark, small_dir, tmp_path):
+    from brook.plans import book_reports
+
+    records = book_reports.book_records(spark, small_dir)
+    none = spark.createDataFrame([], "group_id string, topic string, part_id int, committed_offset long, committed_at timestamp")
+    stats = book_reports.catch_up_price_stats(spark, records, none, "g", str(tmp_path / "first"))
+    decoded = book_reports.decoded_books(records)
+    assert {(r.source, r.records) for r in stats.collect()} == {(r.source, r["count"]) for r in decoded.groupBy("source").count().collect()}
+    positions = spark.read.parquet(str(tmp_path / "first" / "positions"))
+    assert book_reports.catch_up_price_stats(spark, records, positions, "g", str(tmp_path / "second")).count() == 0
+
+
+def test_sessions_read_their_input_once(spark, small_dir, capsys):
+    from brook.plans.traffic_reports import traffic_domain_sessions
+
+    traffic_domain_sessions(spark, small_dir).explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+
+
+def test_time_limits_reach_the_scan(spark, small_dir, capsys):
+    from brook.plans.access_log_reports import requests_as_of
+
+    requests_as_of(spark, small_dir).explain("formatted")
+    assert "LessThanOrEqual(timestamp,2026-02-15 00:00:00)" in capsys.readouterr().out

@@ -15,6 +15,7 @@ from brook.plans import (
     topic_reports as tp,
     traffic_reports as tr,
 )
+from brook.streaming import jobs
 from tests.conftest import duckdb_rows, spark_rows
 
 CASES = {
@@ -74,6 +75,11 @@ CASES = {
     "drop_redelivered_records": (tp.drop_redelivered_records, tp.DROP_REDELIVERED_RECORDS_SQL),
     "consumer_lag": (tp.consumer_lag, tp.CONSUMER_LAG_SQL),
     "topic_partition_profile": (tp.topic_partition_profile, tp.TOPIC_PARTITION_PROFILE_SQL),
+    "quote_price_history": (qt.quote_price_history, qt.QUOTE_PRICE_HISTORY_SQL),
+    "daily_latency_power_sums": (al.daily_latency_power_sums, al.DAILY_LATENCY_POWER_SUMS_SQL),
+    "access_log_daily_report": (al.access_log_daily_report, al.ACCESS_LOG_DAILY_REPORT_SQL),
+    "book_master_catalogue": (bk.book_master_catalogue, bk.BOOK_MASTER_CATALOGUE_SQL),
+    "book_price_monitor": (jobs.book_price_monitor, bk.BOOK_PRICE_MONITOR_SQL),
     "memo_words": (tp.memo_words, tp.MEMO_WORDS_SQL),
 }
 
@@ -84,7 +90,7 @@ def test_report_matches_sql(spark, sf_dir, name):
     assert spark_rows(report(spark, sf_dir)) == duckdb_rows(sf_dir, sql)
 
 
-@pytest.mark.parametrize("name", ["csv_log_minute_ips", "traffic_domain_sessions", "request_log_ip_sessions", "quote_parse", "member_join_full"])
+@pytest.mark.parametrize("name", ["csv_log_minute_ips", "traffic_domain_sessions", "request_log_ip_sessions", "quote_parse", "member_join_full", "quote_price_history", "access_log_daily_report", "book_master_catalogue"])
 def test_report_matches_sql_on_odd_rows(spark, name):
     """The same comparison on a small copy of the tables with nulls, repeats and repeated keys."""
     import os

@@ -249,3 +249,17 @@ def test_each_closed_hour_is_appended_once(spark, tmp_path):
         landing.json([{"id": t, "domain": "d", "count": 1, "time": f"2026-02-01T{t}:00Z"} for t in times])
         found = jobs.closed_hour_totals_stream(*run)
         assert sorted((r.window_start.strftime("%H"), r.total_count) for r in found.collect()) == expected
+
+
+def test_latency_windows_close_while_left_running(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    lines = ["1,2026-02-01 00:01:00,GET,/a,200,-1", "1,2026-02-01 00:04:59,GET,/a,200,", "1,2026-02-01 00:02:00,GET,/a,200,x", "short,line"]
+    (landing / "a.txt").write_text("\n".join([*lines, "1,2026-02-01 00:15:00,,/b,200,7"]))
+    query = jobs.watch_latency_windows(spark, str(landing), str(tmp_path / "checkpoint"), str(tmp_path / "sink"), every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    found = spark.read.parquet(str(tmp_path / "sink")).select("method", "endpoint", "max_latency", "min_latency", "mean_latency").collect()
+    assert [tuple(r) for r in found] == [("GET", "/a", -1, -1, -1.0)]
