@@ -32,7 +32,7 @@ def reply_examples(conversations: DataFrame) -> DataFrame:
     The text has all turns up to the reply; only the reply's own text, from code point loss_start to
     before loss_end, is trained on. Turns after the last reply make one more example without anything
     to train on, so that the output holds whole conversations. Turns are ordered by ``turn`` (null
-    last), then role and text; repeated rows are repeated turns; null texts and roles are empty; a null
+    first), then role and text; repeated rows are repeated turns; null texts and roles are empty; a null
     conv_id is one conversation; other columns are ignored. As contexts repeat earlier turns, output
     grows with the square of a conversation's length, which is this format's nature.
     """
