@@ -154,8 +154,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     members = stored(members.join(heads.select(F.col("head").alias("node"), "n_shingles"), "node"), "families")
     tiles = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / TILE_SHINGLES).cast("int").alias("tiles"))
     own, other = F.pmod(F.xxhash64("doc_id"), "tiles"), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other")
+    # Written, so that Spark knows how few they are before it decides whether all texts must move to them.
+    placed = stored(members.join(tiles, "component").select(F.col("node").alias("doc_id"), "component", "tiles"), "members")
     texts = (
-        docs.join(members.join(tiles, "component").select(F.col("node").alias("doc_id"), "component", "tiles"), "doc_id")
+        docs.join(placed, "doc_id")
         .select("doc_id", "text", "component", own.cast("int").alias("own"), other)
         .select("doc_id", "text", "component", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
     )
