@@ -7,6 +7,7 @@ job again with the same checkpoint resumes where it stopped: only new files are
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -281,11 +282,27 @@ def marker_cut_writer(out_dir: str, marker: str):
     return write
 
 
+def saved_markers(spark: SparkSession, out_dir: str) -> dict[int, int]:
+    """The offset of the first marker of each partition that earlier runs have found finished."""
+    try:
+        found = spark.read.parquet(f"{out_dir}/markers")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+    return {r.part_id: r.first for r in found.groupBy("part_id").agg(F.min("marker_offset").alias("first")).collect()}
+
+
 def records_until_marker_stream(
     spark: SparkSession, source: str, topic: str, checkpoint: str, out_dir: str, marker: str = "SHUTDOWN", files_per_batch: int | None = None
 ) -> DataFrame:
-    """Consumes each partition of ``topic`` up to and including its first ``marker``; resumable."""
+    """Consumes each partition of ``topic`` up to and including its first ``marker``; resumable.
+
+    After a restart, what lies behind a marker found before is left out by the scan of an archive.
+    """
     records = read_topic(spark, source, topic, "earliest", stream=True, files_per_batch=files_per_batch)
+    for part_id, offset in saved_markers(spark, out_dir).items():
+        records = records.where((F.col("part_id") != part_id) | (F.col("msg_offset") <= offset))
     runner.run_available(records.writeStream.foreachBatch(marker_cut_writer(out_dir, marker)), checkpoint)
     return spark.read.parquet(f"{out_dir}/records").drop("batch_id")
 
