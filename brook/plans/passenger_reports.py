@@ -36,10 +36,11 @@ def passenger_cohort_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coalesced_write(spark: SparkSession, df: DataFrame, path: str, max_files: int = MAX_FILES) -> tuple[DataFrame, int]:
-    """Writes ``df`` as a Parquet folder of at most ``max_files`` files (no shuffle) and returns
-    the written rows as read back and their number, which is counted while they are written."""
+    """Writes ``df`` as a Parquet folder of at most ``max_files`` files and returns the written
+    rows as read back and their number, which is counted while they are written. Only these rows are
+    shuffled, so that the scan and its filters keep all their tasks."""
     written = Observation()
-    counted = layout.coalesce_partitions(df, max_files).observe(written, F.count(F.lit(1)).alias("rows"))
+    counted = layout.repartition_even(df, max_files).observe(written, F.count(F.lit(1)).alias("rows"))
     layout.write_parquet(counted, path)
     return spark.read.schema(df.schema).parquet(path), written.get["rows"]
 
