@@ -133,7 +133,7 @@ SPANS = "row long, start long, end long, hash long"
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spans of repeated passages; of keys dealt to several tasks also each other passage with its hash."""
+    """Spans of repeated passages; of keys dealt to several tasks also each different passage with its hash."""
     for table in _blocks(batches):
         data, offsets = utf8(table.column("passages").combine_chunks())
         n = np.diff(offsets) - PASSAGE_BYTES + 1
@@ -144,9 +144,11 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = np.searchsorted(offsets[:-1] + np.arange(len(n)) * PASSAGE_BYTES, low, side="right") - 1
         shift = first[own] - offsets[own] - own * PASSAGE_BYTES
         yield pa.RecordBatch.from_arrays([pa.array(row[own]), pa.array(low + shift), pa.array(high + shift), pa.nulls(len(own), pa.int64())], ["row", "start", "end", "hash"])
-        rest = np.flatnonzero(~again & (table.column("tasks").to_numpy()[run] > 1))
+        rest = np.flatnonzero(table.column("tasks").to_numpy()[run] > 1)
         if len(rest):
-            hashes = Hasher.of_bytes(data).spans(starts[rest], starts[rest] + PASSAGE_BYTES).view(np.int64)
+            # One of each passage: copies in other tasks, even single ones, have to find it.
+            hashes, one = np.unique(Hasher.of_bytes(data).spans(starts[rest], starts[rest] + PASSAGE_BYTES).view(np.int64), return_index=True)
+            rest = rest[one]
             start = starts[rest] - offsets[run[rest]] + first[run[rest]]
             yield pa.RecordBatch.from_arrays([pa.array(row[run[rest]]), pa.array(start), pa.array(start + PASSAGE_BYTES), pa.array(hashes)], ["row", "start", "end", "hash"])
 
