@@ -18,9 +18,15 @@ CANDIDATE = r"[A-Za-z0-9+/_-]{20,}={0,2}"
 #: A quick look at a text that has no secret of the first three kinds.
 ANY_KNOWN = r"(?i)password|passwd|secret|token|api_?key|AKIA[A-Z0-9]{16}|[0-9a-f]{24}"
 
-#: Least Shannon entropy, in bits a character, of some window of a candidate, by its character class.
+#: Random strings change often between letters, cases and digits; names are made of longer pieces.
+PIECE = r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+"
+#: Part of a candidate in one case without separators, which names with digits seldom have.
+UNBROKEN = r"[a-z0-9]{20,}|[A-Z0-9]{20,}|[0-9A-Fa-f]{20,}"
+#: Least Shannon entropy, in bits a character, and number of pieces that some window of a secret has.
+#: Over 93 % of random strings of 20 characters with a digit reach them, and more of longer ones:
+#: hexadecimal digits, other unbroken parts, and candidates with both cases or separators.
 WINDOW = 20
-ENTROPY = {"hex": 3.4, "mixed": 3.9}
+LIMITS = {"hex": (2.8, 3), "unbroken": (3.2, 3), "other": (3.5, 8)}
 #: Strings that look random but are no secrets: UUIDs, runs of the alphabet or of digits, examples, paths of words.
 ALLOWED = r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|abcdefgh|12345678|example|^([a-z]+[/_-]?)+$|^[0-9/_-]+$"
 
@@ -70,14 +76,23 @@ def highest_entropy(text: Column, window: int = WINDOW) -> Column:
     return F.when(F.length(text) > 0, F.aggregate(F.sequence(F.lit(1), F.length(text)), start, step)["best"]).otherwise(F.lit(0.0))
 
 
+def _mixed(value: Column, alphabet: str) -> Column:
+    """Whether the value reaches the limits of its alphabet."""
+    bits, pieces = LIMITS[alphabet]
+    starts = F.sequence(F.lit(1), F.greatest(F.length(value) - WINDOW + 1, F.lit(1)))
+    changes = F.exists(starts, lambda i: F.regexp_count(F.substr(value, i, F.lit(WINDOW)), F.lit(PIECE)) >= pieces)
+    return changes & (highest_entropy(value) >= bits)
+
+
 def _random_looking(text: Column, known: Column) -> Column:
-    """Candidates with a window of high entropy for their class that are neither allowed nor in a known span."""
+    """Candidates that are mixed enough for their alphabet and neither allowed nor in a known span."""
 
     def secret(span: Column) -> Column:
         value = F.substr(text, span["start"] + 1, span["end"] - span["start"])
-        least = F.when(value.rlike("^(?i)[0-9a-f]+$"), F.lit(ENTROPY["hex"])).otherwise(F.lit(ENTROPY["mixed"]))
+        parts = F.regexp_extract_all(value, F.lit(UNBROKEN), F.lit(0))
+        unbroken = F.exists(parts, lambda x: F.when(x.rlike("^[0-9A-Fa-f]+$"), _mixed(x, "hex")).otherwise(_mixed(x, "unbroken")))
         apart = ~F.exists(known, lambda k: (k["start"] < span["end"]) & (span["start"] < k["end"]))
-        return apart & value.rlike("[0-9]") & value.rlike("[A-Za-z]") & ~value.rlike(ALLOWED) & (highest_entropy(value) >= least)
+        return apart & value.rlike("[0-9]") & value.rlike("[A-Za-z]") & ~value.rlike(ALLOWED) & (unbroken | _mixed(value, "other"))
 
     return F.filter(_matches(text, CANDIDATE, 3), secret)
 
@@ -87,7 +102,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
     0: a value of 6 or more characters assigned to a name such as password or api_key; 1: an access key
     id of 20 or more characters; 2: 24 or more hexadecimal digits; 3: other strings of 20 or more
-    characters with letters and digits in which a window has high entropy. Spans of one kind don't
+    characters with letters and digits that look random for their alphabet. Spans of one kind don't
     overlap. A null or empty text has none; all rows and columns stay as they are.
     """
     text, nothing = F.coalesce("text", F.lit("")), F.array().cast(SPANS)
