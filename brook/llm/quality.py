@@ -125,17 +125,21 @@ def unfit_chances(counts: dict[tuple[int, int | None], int], rounds: int = 100)
     return dict(zip(votes.tolist(), unfit.tolist(), strict=True))
 
 
-def train_scorer(buckets: np.ndarray, doc: np.ndarray, unfit: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-    """Logistic regression that leaves most weights zero: buckets with a weight, the weights, the bias."""
-    used, often = np.unique(buckets, return_counts=True)
+def train_scorer(buckets: np.ndarray, doc: np.ndarray, unfit: np.ndarray, copies: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """Logistic regression that leaves most weights zero: buckets with a weight, the weights, the bias.
+
+    Each document counts as often as ``copies`` says.
+    """
+    used, place = np.unique(buckets, return_inverse=True)
+    often, n = np.bincount(place, copies[doc], minlength=len(used)), max(1, copies.sum())
     used, often = used[often >= LEAST_DOCUMENTS], often[often >= LEAST_DOCUMENTS]
     common = np.isin(buckets, used)
     column, doc = np.searchsorted(used, buckets[common]), doc[common]
     weights, ahead, bias, momentum = np.zeros(len(used)), np.zeros(len(used)), 0.0, 1.0
-    step = 4 / (1 + often / max(1, len(unfit)) * 60)  # features of most texts move less
+    step = 4 / (1 + often / n * 60)  # features of most texts move less
     for _ in range(STEPS):
         raw = np.bincount(doc, ahead[column], minlength=len(unfit)) + bias
-        error = (1 / (1 + np.exp(-np.clip(raw, -50, 50))) - unfit) / max(1, len(unfit))
+        error = (1 / (1 + np.exp(-np.clip(raw, -50, 50))) - unfit) * copies / n
         new = ahead - step * np.bincount(column, error[doc], minlength=len(used))
         new = np.sign(new) * np.maximum(np.abs(new) - step * PENALTY, 0)
         momentum, old = (1 + np.sqrt(1 + 4 * momentum**2)) / 2, momentum
@@ -171,18 +175,21 @@ def with_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
             signals = _signals(batch.column("text"))
             buckets, doc = _distinct(*_features(signals, batch.num_rows))
             places = pa.array(np.searchsorted(doc, np.arange(batch.num_rows + 1)).astype(np.int32))
-            columns = [batch.column("known"), pa.array(_votes(signals)), pa.ListArray.from_arrays(places, pa.array(buckets.astype(np.int32)))]
-            yield pa.RecordBatch.from_arrays(columns, ["known", "votes", "buckets"])
+            columns = [batch.column("known"), batch.column("copies"), pa.array(_votes(signals)), pa.ListArray.from_arrays(places, pa.array(buckets.astype(np.int32)))]
+            yield pa.RecordBatch.from_arrays(columns, ["known", "copies", "votes", "buckets"])
 
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003
+    # Rows equal in id and text are drawn together, so they are one that counts as often as single draws would give.
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_003)) / 1_000_003
+    rate = F.when(F.col("known").isNull(), min(1.0, rates[1])).otherwise(min(1.0, rates[0]))
     maybe = ids.where(place < max(rates)).join(known, "doc_id", "left")
-    drawn = maybe.where(place < F.when(F.col("known").isNull(), rates[1]).otherwise(rates[0]))
-    sample = drawn.select("known", "text").mapInArrow(describe, "known int, votes long, buckets array<int>").toArrow()
+    drawn = maybe.where(place < rate).groupBy("doc_id", "known", "text").count()
+    drawn = drawn.select("known", F.greatest(F.lit(1.0), F.col("count") * rate).alias("copies"), "text")
+    sample = drawn.mapInArrow(describe, "known int, copies double, votes long, buckets array<int>").toArrow()
     buckets = sample.column("buckets").combine_chunks()
     doc = np.repeat(np.arange(len(buckets)), buckets.value_lengths().to_numpy(zero_copy_only=False))
     labels = zip(*(sample.column(c).to_pylist() for c in ("known", "votes")), strict=True)
     unfit = np.array([chances[v] if known is None else known for known, v in labels], float)
-    model = spark.sparkContext.broadcast(train_scorer(buckets.flatten().to_numpy(zero_copy_only=False), doc, unfit))
+    model = spark.sparkContext.broadcast(train_scorer(buckets.flatten().to_numpy(zero_copy_only=False), doc, unfit, sample.column("copies").to_numpy()))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         used, weights, bias = model.value
