@@ -2,7 +2,8 @@
 
 Expectation-maximisation over the votes of all documents estimates how often each labeller fires on
 fit and on unfit documents, and from that how likely each combination of votes is to mean an unfit
-one. These posterior labels train a linear scorer over hashed features, which then judges every text.
+one. These posterior labels, and the known label where a document has one, train a linear scorer over
+hashed features, which then judges every text.
 """
 
 from __future__ import annotations
