@@ -112,13 +112,13 @@ class Words:
 
 
 def language_models(docs: DataFrame, vocabulary: str) -> dict[str, np.ndarray]:
-    """Piece probabilities by language, from about TRAINING_DOCUMENTS of each ``lang``.
+    """Piece probabilities by language, from about TRAINING_DOCUMENTS different texts of each ``lang``.
 
-    Which documents is decided by a hash of their text. Rows without lang or text don't count. The
+    Which texts is decided by their hash; copies count once. Rows without lang or text don't count. The
     rates are broadcast: they have a row for each language, far less than the models returned.
     """
     docs = docs.where("lang is not null and text is not null").select("lang", "text")
-    rate = docs.groupBy("lang").agg((F.lit(float(TRAINING_DOCUMENTS)) / F.count("*")).alias("rate"))
+    rate = docs.groupBy("lang").agg((F.lit(float(TRAINING_DOCUMENTS)) / F.count_distinct(F.xxhash64("text"))).alias("rate"))
     drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < F.col("rate") * 1_000_003
 
     def learn(table: pa.Table) -> pa.Table:
@@ -130,7 +130,7 @@ def language_models(docs: DataFrame, vocabulary: str) -> dict[str, np.ndarray]:
             pieces = counts / counts.sum()
         return pa.table({"lang": table.column("lang")[:1], "pieces": pa.array([pieces.tolist()], pa.list_(pa.float64()))})
 
-    rows = docs.join(F.broadcast(rate), "lang").where(drawn).select("lang", "text").groupBy("lang").applyInArrow(learn, "lang string, pieces array<double>").collect()
+    rows = docs.join(F.broadcast(rate), "lang").where(drawn).select("lang", "text").distinct().groupBy("lang").applyInArrow(learn, "lang string, pieces array<double>").collect()
     return {r.lang: np.array(r.pieces) for r in sorted(rows)}  # some 30,000 numbers for each language
 
 
