@@ -31,7 +31,7 @@ def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = utf8(column)
     data = LOWER[data]
     starts, ends, first = word_spans(data, offsets, LETTERS_AND_DIGITS)
-    words = Hasher.of_bytes(data).spans(starts, ends) | np.uint64(1)
+    words = Hasher(data).spans(starts, ends) | np.uint64(1)
     return np.insert(words, np.repeat(first[1:], WINDOW), 0), first + WINDOW * np.arange(len(first))
 
 

@@ -42,7 +42,7 @@ def _pieces(path: str) -> tuple[np.ndarray, np.ndarray]:
     found = {model.id_to_piece(i).replace("▁", "").encode() for i in range(model.get_piece_size()) if not model.is_byte(i)}
     found = sorted({x for x in found if 1 < len(x) <= PIECE_BYTES} | {bytes([i]) for i in range(256)})
     ends = np.cumsum([*map(len, found)])
-    hashes = np.unique(Hasher.of_bytes(np.frombuffer(b"".join(found), np.uint8)).spans(np.r_[0, ends[:-1]], ends))
+    hashes = np.unique(Hasher(np.frombuffer(b"".join(found), np.uint8)).spans(np.r_[0, ends[:-1]], ends))
     maybe = np.zeros(1 << 20, bool)
     maybe[hashes & np.uint64((1 << 20) - 1)] = True
     return hashes, maybe
@@ -60,7 +60,7 @@ class Words:
         starts = starts[at] + (np.arange(len(at)) - np.repeat(np.cumsum(parts) - parts, parts)) * WORD_BYTES
         ends = np.minimum(starts + WORD_BYTES, ends[at])
         first = np.r_[0, np.cumsum(parts)][first]
-        known = pa.array(Hasher.of_bytes(data).spans(starts, ends)).dictionary_encode()
+        known = pa.array(Hasher(data).spans(starts, ends)).dictionary_encode()
         self.code = known.indices.to_numpy(zero_copy_only=False).astype(np.int64)
         self.doc = np.repeat(np.arange(len(first) - 1), np.diff(first))
         self.n_docs = len(first) - 1
@@ -71,7 +71,7 @@ class Words:
         word, begin = np.repeat(np.arange(len(example)), self.length), np.cumsum(self.length) - self.length
         place = np.arange(len(data)) - begin[word]
         hashes, maybe = _pieces(vocabulary)
-        hasher, found = Hasher.of_bytes(data), []
+        hasher, found = Hasher(data), []
         for size in range(1, PIECE_BYTES + 1):
             if len(data) < size:
                 break

@@ -35,7 +35,7 @@ def shingle_sets(column: pa.Array, words: int = SHINGLE_WORDS) -> tuple[np.ndarr
     data, offsets = utf8(column)
     data = LOWER[data]
     starts, ends, first = word_spans(data, offsets, NOT_WHITE_SPACE)
-    runs = Hasher(Hasher.of_bytes(data).spans(starts, ends))
+    runs = Hasher(Hasher(data).spans(starts, ends))
     n = np.diff(first)
     n_shingles = np.where(n > 0, np.maximum(n - words + 1, 1), 0)
     at = ragged(first[:-1], n_shingles)

@@ -63,7 +63,7 @@ def _signals(column: pa.Array) -> Signals:
         shares[name] = (before[offsets[1:]] - before[offsets[:-1]]) / size
     data = LOWER[data]
     starts, ends, first = word_spans(data, offsets, LETTERS_AND_DIGITS)
-    words = Hasher.of_bytes(data).spans(starts, ends)
+    words = Hasher(data).spans(starts, ends)
     n = np.diff(first)
     doc = np.repeat(np.arange(len(n)), n)
     again = np.zeros(len(words), bool)
@@ -74,7 +74,7 @@ def _signals(column: pa.Array) -> Signals:
     shares["between words"] = 1 - letters / size
     text = "\n".join(INSULTS).encode()
     insults, insult_offsets = utf8(pa.array([text]))
-    insults = Hasher.of_bytes(insults).spans(*word_spans(insults, insult_offsets, LETTERS_AND_DIGITS)[:2])
+    insults = Hasher(insults).spans(*word_spans(insults, insult_offsets, LETTERS_AND_DIGITS)[:2])
     shares["insults"] = np.bincount(doc[np.isin(words, insults)], minlength=len(n)).astype(float)
     return Signals(words, doc, shares)
 

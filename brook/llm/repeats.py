@@ -37,7 +37,7 @@ def _runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     Last comes how many strings in the run have the key as their hash; only with two can it hold a
     passage twice.
     """
-    strings = least = Hasher.of_bytes(data).all_of_length(KEY_BYTES)
+    strings = least = Hasher(data).all_of_length(KEY_BYTES)
     width, done = PASSAGE_BYTES - KEY_BYTES + 1, 1
     while 2 * done <= width:
         least, done = np.minimum(least[:-done], least[done:]), 2 * done
@@ -90,7 +90,7 @@ def repeated_suffixes(data: np.ndarray, starts: np.ndarray, depth: int = PASSAGE
         left, group = split(left, group, word[starts[left] + at])
     del word, padded
 
-    compare = Hasher.of_bytes(data).alike
+    compare = Hasher(data).alike
     while len(left):
         # The first suffix of a group is a path of its trie; the others branch off where they first differ.
         heads = np.r_[True, group[1:] != group[:-1]]
@@ -147,7 +147,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = np.flatnonzero(table.column("tasks").to_numpy()[run] > 1)
         if len(rest):
             # One of each passage: copies in other tasks, even single ones, have to find it.
-            hashes, one = np.unique(Hasher.of_bytes(data).spans(starts[rest], starts[rest] + PASSAGE_BYTES).view(np.int64), return_index=True)
+            hashes, one = np.unique(Hasher(data).spans(starts[rest], starts[rest] + PASSAGE_BYTES).view(np.int64), return_index=True)
             rest = rest[one]
             start = starts[rest] - offsets[run[rest]] + first[run[rest]]
             yield pa.RecordBatch.from_arrays([pa.array(row[run[rest]]), pa.array(start), pa.array(start + PASSAGE_BYTES), pa.array(hashes)], ["row", "start", "end", "hash"])

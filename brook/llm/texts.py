@@ -15,9 +15,9 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 4 << 20
 
-_BASE = 0x9E3779B97F4A7C15
-_BASE_INVERSE = pow(_BASE, -1, 1 << 64)
-_BYTE_VALUES = np.random.default_rng(20011).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: Hashes are polynomials modulo a Mersenne prime, in two bases.
+_PRIME = np.uint64((1 << 31) - 1)
+_BASES = 1_129_307_419, 1_871_263_157
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -62,57 +62,86 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) ->
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+def mix(x: np.ndarray) -> np.ndarray:
+    """Spread 64-bit values evenly (in place when possible)."""
+    x = x ^ (x >> np.uint64(30))
+    x *= np.uint64(0xBF58476D1CE4E5B9)
+    x ^= x >> np.uint64(27)
+    x *= np.uint64(0x94D049BB133111EB)
+    x ^= x >> np.uint64(31)
+    return x
+
+
 def _powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[:1] = 1
-    return np.cumprod(out, dtype=np.uint64)
+    """The first ``n`` powers of ``base`` modulo the prime."""
+    out = np.ones(n, np.uint64)
+    done = 1
+    while done < n:
+        out[done : 2 * done] = out[: n - done][:done] * np.uint64(pow(base, done, int(_PRIME))) % _PRIME
+        done *= 2
+    return out
 
 
 @lru_cache(2)
 def _usual_powers(base: int) -> np.ndarray:
-    return _powers(base, SLICE_BYTES + 1)
+    return _powers(base, SLICE_BYTES + 1).astype(np.uint32)
 
 
-def powers(base: int, n: int) -> np.ndarray:
-    return _usual_powers(base)[:n] if n <= SLICE_BYTES + 1 else _powers(base, n)
+class _Polynomial:
+    """Prefix sums of ``value * base**place``, from which the hash of any span follows.
 
+    A span's sum is multiplied by ``base**(SLICE_BYTES - start)``, so equal spans have equal hashes
+    wherever they lie.
+    """
 
-def mix(x: np.ndarray) -> np.ndarray:
-    """Spread 64-bit values evenly (in place when possible)."""
-    x = x ^ (x >> np.uint64(30))
-    x *= np.uint64(0xBF58476D1CE4E5B9)
-    x ^= x >> np.uint64(27)
-    x *= np.uint64(0x94D049BB133111EB)
-    x ^= x >> np.uint64(31)
-    return x
+    def __init__(self, values: np.ndarray, base: int):
+        self.n, self.base = len(values), base
+        usual = self.n <= SLICE_BYTES
+        powers = _usual_powers(base) if usual else _powers(base, self.n + 1)
+        self.sums = np.zeros(self.n + 1, np.uint64)
+        terms = np.multiply(values, powers[: self.n], dtype=np.uint64)
+        if values.dtype != np.uint16 or not usual:  # sums of small values fit as they are
+            terms %= _PRIME
+        np.cumsum(terms, out=self.sums[1:])
+        if usual:
+            self.scale = powers[::-1]
+        else:
+            self.scale = _powers(pow(base, -1, int(_PRIME)), self.n + 1) * powers[SLICE_BYTES] % _PRIME
+
+    def spans(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
+        return (self.sums[ends] - self.sums[starts]) % _PRIME * self.scale[: self.n + 1][starts] % _PRIME
 
 
 class Hasher:
-    """64-bit hashes of any spans of an array, each in constant time after one pass over it."""
+    """64-bit hashes of any spans of an array, each in constant time after one pass over it.
+
+    Two polynomials modulo a prime tell spans apart that fool hashes modulo a power of two.
+    """
 
     def __init__(self, values: np.ndarray):
+        """``values`` are evenly spread 64-bit hashes, or bytes."""
         self.n = len(values)
-        self.sums = np.zeros(self.n + 1, np.uint64)
-        np.cumsum(values * powers(_BASE, self.n), out=self.sums[1:], dtype=np.uint64)
+        if values.dtype == np.uint8:
+            parts = [values.astype(np.uint16) + np.uint16(1)] * 2
+        else:
+            parts = [(values >> np.uint64(shift)) & _PRIME for shift in (1, 32)]
+        self.halves = [_Polynomial(part, base) for part, base in zip(parts, _BASES, strict=True)]
 
-    @classmethod
-    def of_bytes(cls, data: np.ndarray) -> Hasher:
-        return cls(_BYTE_VALUES[data])
+    def _raw(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
+        high, low = (half.spans(starts, ends) for half in self.halves)
+        return (high << np.uint64(31)) | low
 
     def spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        raw = (self.sums[ends] - self.sums[starts]) * powers(_BASE_INVERSE, self.n + 1)[starts]
-        return mix(raw + (ends - starts).astype(np.uint64))
+        return mix(self._raw(starts, ends) ^ ((ends - starts).astype(np.uint64) << np.uint64(40)))
 
     def alike(self, a: np.ndarray, b: np.ndarray, length: np.ndarray | int) -> np.ndarray:
         """Whether the spans of ``length`` from places ``a`` and ``b`` are equal."""
-        scale = powers(_BASE_INVERSE, self.n + 1)
-        return (self.sums[a + length] - self.sums[a]) * scale[a] == (self.sums[b + length] - self.sums[b]) * scale[b]
+        return self._raw(a, a + length) == self._raw(b, b + length)
 
     def all_of_length(self, length: int) -> np.ndarray:
         """Hash of the span of ``length`` that starts at each place where one fits."""
         n = max(0, self.n - length + 1)
-        raw = (self.sums[length : length + n] - self.sums[:n]) * powers(_BASE_INVERSE, self.n + 1)[:n]
-        return mix(raw + np.uint64(length))
+        return mix(self._raw(slice(0, n), slice(length, length + n)) ^ (np.uint64(length) << np.uint64(40)))
 
 
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -84,7 +84,7 @@ def encode(column: pa.Array, path: str, end_id: int) -> tuple[np.ndarray, np.nda
     """
     data, offsets = utf8(column)
     starts, ends, first = word_spans(data, offsets, NOT_WHITE_SPACE)
-    parts = pa.array(Hasher.of_bytes(data).spans(starts, ends)).dictionary_encode()
+    parts = pa.array(Hasher(data).spans(starts, ends)).dictionary_encode()
     code = parts.indices.to_numpy(zero_copy_only=False).astype(np.int64)
     hashes = parts.dictionary.to_numpy(zero_copy_only=False)
     example = np.zeros(len(hashes), np.int64)
