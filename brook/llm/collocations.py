@@ -19,12 +19,13 @@ from brook.llm.storage import stored
 from brook.llm.texts import LOWER, Hasher, mix, ragged, slices, utf8, word_spans
 from brook.sources.tables import read_table
 
-#: What parts a text into pieces, and its words, as a regular expression for all that is neither blank nor such a mark.
-MARKS, WORDS = b".,;:!?\n\x0b\x0c\r", r"[^\x20\x09.,;:!?\x0A-\x0D]+"
-#: Bytes of text whose phrases are counted together before the shuffle, and after it per group of fingerprints.
-CHUNK_BYTES, BUCKET_BYTES = 12 << 20, 8 << 20
+#: What parts a text into pieces.
+MARKS = b".,;:!?\n\x0b\x0c\r"
+#: Bytes of text for each group of fingerprints.
+BUCKET_BYTES = 8 << 20
 
 _ENTRY = np.dtype([("print", np.uint64), ("count", np.uint32), ("doc", np.uint32), ("start", np.uint32), ("length", np.uint32)])
+_TEXT = np.dtype([("key", np.int64), ("lang_key", np.int64), ("words", np.int64)])
 _IS_MARK = np.isin(np.arange(256), [*MARKS])
 _IN_WORD = ~_IS_MARK & ~np.isin(np.arange(256), [*b" \t"])
 
@@ -51,94 +52,75 @@ def _word_codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes:
     return code
 
 
-class _Chunk:
-    """Texts whose phrases are counted together."""
-
-    def __init__(self):
-        self.bytes, self.words, self.docs, self.parts = 0, 0, 0, []
-
-    def add(self, batch: pa.RecordBatch) -> None:
-        data, offsets = utf8(batch.column("text"))
-        data = LOWER[data]
-        starts, ends, first = word_spans(data, offsets, _IN_WORD)
-        hashes = Hasher(data).spans(starts, ends)
-        piece = np.searchsorted(np.flatnonzero(_IS_MARK[data]), starts)
-        doc = np.repeat(np.arange(len(first) - 1), np.diff(first))
-        self.parts.append((data, offsets, starts, ends, hashes, piece, doc, batch.column("key").to_numpy(), batch.column("lang_key").to_numpy()))
-        self.bytes += len(data)
-
-    def entries(self, max_words: int) -> tuple[np.ndarray, np.ndarray]:
-        """Count and one place of every phrase, in order of fingerprints, and the keys of the texts."""
-        found, codes = [], []
-        shift = np.cumsum([0, *(len(p[0]) for p in self.parts)])
-        code = _word_codes(
-            np.concatenate([p[0] for p in self.parts]), np.concatenate([p[2] + at for p, at in zip(self.parts, shift)]),
-            np.concatenate([p[3] + at for p, at in zip(self.parts, shift)]), np.concatenate([p[4] for p in self.parts]),
-        )
-        docs = words = 0
-        for data, offsets, starts, ends, hashes, piece, doc, keys, langs in self.parts:
-            own, hasher = code[words : words + len(starts)], Hasher(hashes)
-            langs = mix(langs.view(np.uint64))
-            for n in range(1, max_words + 1):
-                at = np.arange(len(starts) - n + 1)
-                at = at[(piece[at] == piece[at + n - 1]) & (doc[at] == doc[at + n - 1])]
-                entries = np.zeros(len(at), _ENTRY)
-                entries["print"] = mix(hasher.spans(at, at + n) + langs[doc[at]])
-                entries["count"], entries["doc"] = 1, docs + doc[at]
-                entries["start"], entries["length"] = starts[at] - offsets[doc[at]], ends[at + n - 1] - starts[at]
-                found.append(entries)
-                codes.append(np.stack([own[at + i] if i < n else np.full(len(at), -1) for i in range(max_words)]).astype(np.int32))
-            docs, words = docs + len(keys), words + len(starts)
-        found, codes = np.concatenate(found), np.concatenate(codes, axis=1)
-        order = np.argsort(found["print"])
-        found, codes = found[order], codes[:, order]
-        new = np.ones(len(found), bool)
-        new[1:] = (found["print"][1:] != found["print"][:-1]) | (codes[:, 1:] != codes[:, :-1]).any(axis=0)
+def _entries(batch: pa.RecordBatch, max_words: int) -> Iterator[np.ndarray]:
+    """First the keys and sizes of the texts. Then count and one place of every phrase, in order of
+    fingerprints; phrases of one length at a time."""
+    data, offsets = utf8(batch.column("text"))
+    data = LOWER[data]
+    starts, ends, first = word_spans(data, offsets, _IN_WORD)
+    hashes = Hasher(data).spans(starts, ends)
+    code, hasher = _word_codes(data, starts, ends, hashes), Hasher(hashes)
+    doc = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    texts = np.empty(len(first) - 1, _TEXT)
+    texts["key"], texts["lang_key"], texts["words"] = batch.column("key"), batch.column("lang_key"), np.diff(first)
+    yield texts
+    lang = mix(batch.column("lang_key").to_numpy().view(np.uint64))[doc]
+    # Words that a mark or the end of a text parts from the next one.
+    last = np.diff(np.searchsorted(np.flatnonzero(_IS_MARK[data]), starts), append=0) != 0
+    last[first[1:][first[1:] > 0] - 1] = True
+    at = np.arange(len(starts))
+    for n in range(1, max_words + 1):
+        prints = mix(hasher.spans(at, at + n) + lang[at])
+        order = np.argsort(prints)
+        prints, places = prints[order], at[order]
+        new = np.ones(len(order), bool)
+        new[1:] = prints[1:] != prints[:-1]
+        again = np.flatnonzero(~new)
+        for i in range(n):
+            new[again] |= code[places[again] + i] != code[places[again - 1] + i]
         begin = np.flatnonzero(new)
-        out = found[begin]
-        out["count"] = np.diff(np.r_[begin, len(found)])
-        return out, np.concatenate([p[7] for p in self.parts])
+        out = np.empty(len(begin), _ENTRY)
+        out["print"], out["count"] = prints[begin], np.diff(begin, append=len(order))
+        begin = places[begin]
+        out["doc"], out["start"], out["length"] = doc[begin], starts[begin] - offsets[doc[begin]], ends[begin + n - 1] - starts[begin]
+        yield out
+        at = at[~last[at + n - 1]]
 
 
 def _fingerprints(max_words: int, buckets: int):
-    def emit(chunk: _Chunk) -> pa.RecordBatch:
-        entries, keys = chunk.entries(max_words)
-        chunk_id = int(Hasher(mix(keys.view(np.uint64))).spans(np.array([0]), np.array([len(keys)])).view(np.int64)[0])
-        bucket = ((entries["print"] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
-        cuts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]]) if len(bucket) else np.zeros(0, int)
-        packs = [_packed(part) for part in np.split(entries, cuts[1:])] if len(cuts) else []
-        # The keys of the chunk's texts travel with the fingerprints, in groups of their own.
-        return pa.RecordBatch.from_arrays(
-            [pa.array([*bucket[cuts].tolist(), -1 - chunk_id % buckets], pa.int32()), pa.array([chunk_id] * (len(packs) + 1), pa.int64()), pa.array([*packs, _packed(keys)], pa.binary())],
-            ["bucket", "chunk", "entries"],
-        )
+    """Entries of every few megabytes of text, in ``buckets`` by fingerprint."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk = _Chunk()
         for batch in slices(batches):
-            chunk.add(batch)
-            if chunk.bytes >= CHUNK_BYTES:
-                yield emit(chunk)
-                chunk = _Chunk()
-        if chunk.parts:
-            yield emit(chunk)
+            texts, *found = _entries(batch, max_words)
+            chunk = int(Hasher(mix(texts["key"].view(np.uint64))).spans(np.array([0]), np.array([len(texts)])).view(np.int64)[0])
+            # The keys of the chunk's texts travel with the fingerprints, in groups of their own.
+            bucket_of, packs = [-1 - chunk % buckets], [_packed(texts)]
+            for entries in found:
+                bucket = (entries["print"] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+                cuts = np.flatnonzero(np.diff(bucket)) + 1
+                for part in np.split(entries, cuts) if len(entries) else []:
+                    bucket_of.append(int(part["print"][0] >> np.uint64(32)) * buckets >> 32)
+                    packs.append(_packed(part))
+            yield pa.RecordBatch.from_arrays([pa.array(bucket_of, pa.int32()), pa.array([chunk] * len(packs), pa.int64()), pa.array(packs, pa.binary())], ["bucket", "chunk", "entries"])
 
     return run
 
 
-_FOUND = "chunk long, doc long, key long, start long, length long, count long"
+_FOUND = "chunk long, doc long, key long, lang_key long, start long, length long, count long"
 
 
 def _frequent(min_count: int):
-    """Places of the fingerprints that add up to ``min_count``, or the keys of a chunk's texts."""
+    """Places of the fingerprints that add up to ``min_count``, or the keys of a chunk's texts and their words."""
+    names = [column.split()[0] for column in _FOUND.split(", ")]
 
     def merge(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         chunks, packs = table.column("chunk").to_numpy(), table.column("entries").to_pylist()
         if key[0].as_py() < 0:
-            keys = [_unpacked(pack, np.dtype(np.int64)) for pack in packs]
-            sizes = [*map(len, keys)]
-            none = pa.nulls(sum(sizes), pa.int64())
-            return pa.table([np.repeat(chunks, sizes), np.concatenate([np.arange(n) for n in sizes]), np.concatenate(keys), none, none, none], ["chunk", "doc", "key", "start", "length", "count"])
+            parts = [_unpacked(pack, _TEXT) for pack in packs]
+            sizes, texts = [*map(len, parts)], np.concatenate(parts)
+            none = pa.nulls(len(texts), pa.int64())
+            return pa.table([np.repeat(chunks, sizes), np.concatenate([np.arange(n) for n in sizes]), texts["key"], texts["lang_key"], none, none, texts["words"]], names)
         parts = [_unpacked(pack, _ENTRY) for pack in packs]
         chunk, entries = np.repeat(chunks, [*map(len, parts)]), np.concatenate(parts)
         order = np.argsort(entries["print"])
@@ -148,29 +130,49 @@ def _frequent(min_count: int):
         kept = order[np.repeat(total >= min_count, np.diff(np.r_[begin, len(order)]))]
         entries = entries[kept]
         columns = [entries[name].astype(np.int64) for name in ("start", "length", "count")]
-        return pa.table([chunk[kept], entries["doc"].astype(np.int64), pa.nulls(len(kept), pa.int64()), *columns], ["chunk", "doc", "key", "start", "length", "count"])
+        none = pa.nulls(len(kept), pa.int64())
+        return pa.table([chunk[kept], entries["doc"].astype(np.int64), none, none, *columns], names)
 
     return merge
 
 
-def frequent_phrases(docs: DataFrame, max_words: int, min_count: int, n_bytes: int) -> DataFrame:
-    """``lang, phrase, a`` of each run of up to ``max_words`` words that occurs ``min_count`` times in its language.
-
-    ``docs`` has lang, text and key, which tells different rows apart; ``n_bytes`` is the size of all texts.
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The phrases at the given places of each text, in lower case and with one space between words."""
+    plain = LOWER.copy()
+    plain[9] = 32
+    for batch in slices(batches):
+        data, offsets = utf8(batch.column("text"))
+        places = batch.column("places")
+        row = np.repeat(np.arange(len(places)), places.value_lengths())
+        start, length, count = (column.to_numpy().astype(np.int64) for column in places.flatten().flatten())
+        phrases = plain[data[ragged(offsets[row] + start, length)]]
+        kept = np.ones(len(phrases), bool)
+        kept[1:] = (phrases[1:] != 32) | (phrases[:-1] != 32)
+        ends = np.r_[0, np.cumsum(kept)][np.r_[0, np.cumsum(length)]]
+        strings = pa.LargeStringArray.from_buffers(len(row), pa.py_buffer(ends), pa.py_buffer(phrases[kept]))
+        yield pa.RecordBatch.from_arrays([batch.column("lang").take(pa.array(row)), strings.cast(pa.string()), pa.array(count)], ["lang", "phrase", "count"])
+
+
+def frequent_phrases(docs: DataFrame, max_words: int, min_count: int) -> tuple[DataFrame, DataFrame]:
+    """``lang, phrase, a`` of each run of up to ``max_words`` words that occurs ``min_count`` times in its
+    language, and ``lang, n``, the words of each language.
+
+    ``docs`` has lang and text, without nulls.
     """
-    prints = docs.select("text", "key", F.xxhash64("lang").alias("lang_key")).mapInArrow(
-        _fingerprints(max_words, max(1, -(-n_bytes // BUCKET_BYTES))), "bucket int, chunk long, entries binary"
-    )
+    docs = docs.select("lang", "text", F.xxhash64("lang").alias("lang_key"), F.xxhash64("lang", "text", F.octet_length("text")).alias("key"))
+    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(1, -(-n_bytes // BUCKET_BYTES))
+    prints = docs.select("text", "key", "lang_key").mapInArrow(_fingerprints(max_words, buckets), "bucket int, chunk long, entries binary")
     found = stored(prints.groupBy("bucket").applyInArrow(_frequent(min_count), _FOUND), "fingerprints")
-    keys = found.where("key is not null").select("chunk", "doc", "key").distinct()
-    places = found.where("key is null").drop("key").join(keys, ["chunk", "doc"]).groupBy("key", "start", "length").agg(F.sum("count").alias("count"))
-    places = places.groupBy("key").agg(F.collect_list(F.struct("start", "length", "count")).alias("places"))
-    texts = docs.groupBy("key").agg(F.first("lang").alias("lang"), F.first("text").cast("binary").alias("text"))
-    read = F.transform("places", lambda p: F.struct(F.substring("text", p["start"] + 1, p["length"]).cast("string").alias("phrase"), p["count"].alias("count")))
-    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    phrase = F.regexp_replace(F.translate("phrase", upper, upper.lower()), r"[\x20\x09]+", " ")
-    phrases = texts.join(places, "key").select("lang", F.inline(read)).groupBy("lang", phrase.alias("phrase")).agg(F.sum("count").alias("a"))
-    return phrases.where(F.col("a") >= min_count)
+
+    keys = found.where("key is not null")
+    sizes = keys.groupBy("lang_key").agg(F.sum("count").alias("n")).join(docs.select("lang", "lang_key").distinct(), "lang_key").select("lang", "n")
+    place = F.struct(*[F.col(name).cast("int") for name in ("start", "length", "count")])
+    places = found.where("key is null").groupBy("chunk", "doc").agg(F.collect_list(place).alias("places"))
+    places = places.join(keys.select("chunk", "doc", "key").distinct(), ["chunk", "doc"]).select("key", "places")
+    texts = docs.groupBy("key").agg(F.first("lang").alias("lang"), F.first("text").alias("text"))
+    written = texts.join(places, "key").select("lang", "text", "places").mapInArrow(_read, "lang string, phrase string, count long")
+    return written.groupBy("lang", "phrase").agg(F.sum("count").alias("a")).where(F.col("a") >= min_count), sizes
 
 
 def _joined(words: Column, first: Column, n: Column) -> Column:
@@ -191,10 +193,8 @@ def collocations(docs: DataFrame, max_words: int = 3, min_count: int = 10, share
     columns are ignored. Counts are exact up to 14 digits.
     """
     docs = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text").where("text is not null")
-    docs = docs.withColumn("key", F.xxhash64("lang", "text", F.octet_length("text")))
-    sizes = stored(docs.groupBy("lang").agg(F.sum(F.regexp_count("text", F.lit(WORDS))).alias("n"), F.sum(F.octet_length("text")).alias("bytes")), "languages")
-    n_bytes = sizes.agg(F.sum("bytes")).first()[0] or 0
-    phrases = stored(frequent_phrases(docs, max_words, min_count, n_bytes), "phrases")
+    phrases, sizes = frequent_phrases(docs, max_words, min_count)
+    phrases = stored(phrases, "phrases")
 
     words = F.split("phrase", " ")
     whole = phrases.withColumn("words", words).where(F.size("words") > 1)
@@ -214,7 +214,7 @@ def collocations(docs: DataFrame, max_words: int = 3, min_count: int = 10, share
     kept = scored.join(covered, ["lang", "phrase"], "left").where(F.coalesce(100 * F.col("longer") < share * F.col("a"), F.lit(True)))
     order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
     ranked = kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
-    return ranked.join(F.broadcast(sizes), "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
+    return ranked.join(sizes, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
 
 
 def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
