@@ -1,9 +1,9 @@
 """Phrases whose words occur together far more often than their own frequencies suggest.
 
 Every run of one to three words gets a Rabin-Karp fingerprint from prefix polynomials. Only fingerprints
-are shuffled, each with its count in a chunk of texts and a pointer to one occurrence. Those that are
-frequent over all chunks are read from the texts at their pointers and counted anew as text, which tells
-apart phrases that share a fingerprint. No other phrase is ever made into a string.
+are shuffled, each with its count in a chunk of texts and a pointer to one occurrence. Phrases that share a
+fingerprint are told apart: within a chunk by their words, between chunks by a second hash of their bytes.
+The frequent ones are then read from the texts at their pointers; no other phrase is ever made a string.
 """
 
 from __future__ import annotations
@@ -16,15 +16,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brook.llm.storage import stored
-from brook.llm.texts import LOWER, Hasher, mix, ragged, slices, utf8, word_spans
+from brook.llm.texts import LOWER, Hasher, Polynomial, mix, ragged, slices, utf8, word_spans
 from brook.sources.tables import read_table
 
 #: What parts a text into pieces.
 MARKS = b".,;:!?\n\x0b\x0c\r"
 #: Bytes of text for each group of fingerprints.
-BUCKET_BYTES = 8 << 20
+BUCKET_BYTES = 12 << 20
 
-_ENTRY = np.dtype([("print", np.uint64), ("count", np.uint32), ("doc", np.uint32), ("start", np.uint32), ("length", np.uint32)])
+#: Base of the second hash.
+_CHECK_BASE = 1_500_450_271
+
+_ENTRY = np.dtype([("print", np.uint64), ("check", np.uint16), ("count", np.uint32), ("doc", np.uint32), ("word", np.uint32)])
 _TEXT = np.dtype([("key", np.int64), ("lang_key", np.int64), ("words", np.int64)])
 _IS_MARK = np.isin(np.arange(256), [*MARKS])
 _IN_WORD = ~_IS_MARK & ~np.isin(np.arange(256), [*b" \t"])
@@ -32,11 +35,13 @@ _IN_WORD = ~_IS_MARK & ~np.isin(np.arange(256), [*b" \t"])
 
 def _packed(entries: np.ndarray) -> bytes:
     """Entries byte by byte: all first bytes, then all second ones, and so on, which compresses well."""
-    return entries.view(np.uint8).reshape(len(entries), -1).T.tobytes()
+    planes = np.ascontiguousarray(entries.view(np.uint8).reshape(len(entries), -1).T)
+    return np.int64(planes.size).tobytes() + pa.compress(planes, codec="zstd", asbytes=True)
 
 
 def _unpacked(data: bytes, dtype: np.dtype) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(dtype.itemsize, -1).T.copy().view(dtype).ravel()
+    planes = pa.decompress(memoryview(data)[8:], int.from_bytes(data[:8], "little"), codec="zstd")
+    return np.frombuffer(planes, np.uint8).reshape(dtype.itemsize, -1).T.copy().view(dtype).ravel()
 
 
 def _word_codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -60,6 +65,7 @@ def _entries(batch: pa.RecordBatch, max_words: int) -> Iterator[np.ndarray]:
     starts, ends, first = word_spans(data, offsets, _IN_WORD)
     hashes = Hasher(data).spans(starts, ends)
     code, hasher = _word_codes(data, starts, ends, hashes), Hasher(hashes)
+    word_checks = mix(Polynomial(data.astype(np.uint16) + np.uint16(1), _CHECK_BASE).spans(starts, ends))
     doc = np.repeat(np.arange(len(first) - 1), np.diff(first))
     texts = np.empty(len(first) - 1, _TEXT)
     texts["key"], texts["lang_key"], texts["words"] = batch.column("key"), batch.column("lang_key"), np.diff(first)
@@ -68,9 +74,10 @@ def _entries(batch: pa.RecordBatch, max_words: int) -> Iterator[np.ndarray]:
     # Words that a mark or the end of a text parts from the next one.
     last = np.diff(np.searchsorted(np.flatnonzero(_IS_MARK[data]), starts), append=0) != 0
     last[first[1:][first[1:] > 0] - 1] = True
-    at = np.arange(len(starts))
+    at, checks = np.arange(len(starts)), np.zeros(len(starts), np.uint64)
     for n in range(1, max_words + 1):
         prints = mix(hasher.spans(at, at + n) + lang[at])
+        checks[at] = mix(checks[at] + word_checks[at + n - 1])
         order = np.argsort(prints)
         prints, places = prints[order], at[order]
         new = np.ones(len(order), bool)
@@ -82,13 +89,14 @@ def _entries(batch: pa.RecordBatch, max_words: int) -> Iterator[np.ndarray]:
         out = np.empty(len(begin), _ENTRY)
         out["print"], out["count"] = prints[begin], np.diff(begin, append=len(order))
         begin = places[begin]
-        out["doc"], out["start"], out["length"] = doc[begin], starts[begin] - offsets[doc[begin]], ends[begin + n - 1] - starts[begin]
+        out["check"] = checks[begin]
+        out["doc"], out["word"] = doc[begin], begin - first[doc[begin]]
         yield out
         at = at[~last[at + n - 1]]
 
 
 def _fingerprints(max_words: int, buckets: int):
-    """Entries of every few megabytes of text, in ``buckets`` by fingerprint."""
+    """Entries of every few megabytes of text, in ``buckets`` by fingerprint for each length of phrases."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -96,22 +104,22 @@ def _fingerprints(max_words: int, buckets: int):
             chunk = int(Hasher(mix(texts["key"].view(np.uint64))).spans(np.array([0]), np.array([len(texts)])).view(np.int64)[0])
             # The keys of the chunk's texts travel with the fingerprints, in groups of their own.
             bucket_of, packs = [-1 - chunk % buckets], [_packed(texts)]
-            for entries in found:
+            for n, entries in enumerate(found):
                 bucket = (entries["print"] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
                 cuts = np.flatnonzero(np.diff(bucket)) + 1
                 for part in np.split(entries, cuts) if len(entries) else []:
-                    bucket_of.append(int(part["print"][0] >> np.uint64(32)) * buckets >> 32)
+                    bucket_of.append(n * buckets + (int(part["print"][0] >> np.uint64(32)) * buckets >> 32))
                     packs.append(_packed(part))
             yield pa.RecordBatch.from_arrays([pa.array(bucket_of, pa.int32()), pa.array([chunk] * len(packs), pa.int64()), pa.array(packs, pa.binary())], ["bucket", "chunk", "entries"])
 
     return run
 
 
-_FOUND = "chunk long, doc long, key long, lang_key long, start long, length long, count long"
+_FOUND = "chunk long, doc long, key long, lang_key long, word long, words long, count long"
 
 
-def _frequent(min_count: int):
-    """Places of the fingerprints that add up to ``min_count``, or the keys of a chunk's texts and their words."""
+def _frequent(min_count: int, buckets: int):
+    """One place of each phrase whose counts add up to ``min_count``, or the keys of a chunk's texts and their words."""
     names = [column.split()[0] for column in _FOUND.split(", ")]
 
     def merge(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
@@ -121,17 +129,24 @@ def _frequent(min_count: int):
             sizes, texts = [*map(len, parts)], np.concatenate(parts)
             none = pa.nulls(len(texts), pa.int64())
             return pa.table([np.repeat(chunks, sizes), np.concatenate([np.arange(n) for n in sizes]), texts["key"], texts["lang_key"], none, none, texts["words"]], names)
-        parts = [_unpacked(pack, _ENTRY) for pack in packs]
-        chunk, entries = np.repeat(chunks, [*map(len, parts)]), np.concatenate(parts)
-        order = np.argsort(entries["print"])
-        prints = entries["print"][order]
-        begin = np.flatnonzero(np.r_[True, prints[1:] != prints[:-1]])
+        # In order of chunks, so that most pointers of frequent phrases lead to a few texts.
+        order = np.argsort(chunks, kind="stable")
+        parts = [_unpacked(packs[i], _ENTRY) for i in order]
+        chunk, entries = np.repeat(chunks[order], [*map(len, parts)]), np.concatenate(parts)
+        order = np.argsort(entries["print"], kind="stable")
+        prints, checks = entries["print"][order], entries["check"][order]
+        same = prints[1:] == prints[:-1]
+        if (same & (checks[1:] != checks[:-1])).any():
+            order = np.lexsort((entries["check"], entries["print"]))
+            prints, checks = entries["print"][order], entries["check"][order]
+            same = (prints[1:] == prints[:-1]) & (checks[1:] == checks[:-1])
+        begin = np.flatnonzero(np.r_[True, ~same])
         total = np.add.reduceat(entries["count"][order].astype(np.int64), begin)
-        kept = order[np.repeat(total >= min_count, np.diff(np.r_[begin, len(order)]))]
-        entries = entries[kept]
-        columns = [entries[name].astype(np.int64) for name in ("start", "length", "count")]
-        none = pa.nulls(len(kept), pa.int64())
-        return pa.table([chunk[kept], entries["doc"].astype(np.int64), none, none, *columns], names)
+        frequent = total >= min_count
+        kept = order[begin[frequent]]
+        entries, none = entries[kept], pa.nulls(len(kept), pa.int64())
+        words = np.full(len(kept), key[0].as_py() // buckets + 1)
+        return pa.table([chunk[kept], entries["doc"].astype(np.int64), none, none, entries["word"].astype(np.int64), words, total[frequent]], names)
 
     return merge
 
@@ -142,15 +157,18 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     plain[9] = 32
     for batch in slices(batches):
         data, offsets = utf8(batch.column("text"))
+        starts, ends, first = word_spans(plain[data], offsets, _IN_WORD)
         places = batch.column("places")
         row = np.repeat(np.arange(len(places)), places.value_lengths())
-        start, length, count = (column.to_numpy().astype(np.int64) for column in places.flatten().flatten())
-        phrases = plain[data[ragged(offsets[row] + start, length)]]
+        word, words, count = (column.to_numpy() for column in places.flatten().flatten())
+        word = word + first[row]
+        length = ends[word + words - 1] - starts[word]
+        phrases = plain[data[ragged(starts[word], length)]]
         kept = np.ones(len(phrases), bool)
         kept[1:] = (phrases[1:] != 32) | (phrases[:-1] != 32)
         ends = np.r_[0, np.cumsum(kept)][np.r_[0, np.cumsum(length)]]
         strings = pa.LargeStringArray.from_buffers(len(row), pa.py_buffer(ends), pa.py_buffer(phrases[kept]))
-        yield pa.RecordBatch.from_arrays([batch.column("lang").take(pa.array(row)), strings.cast(pa.string()), pa.array(count)], ["lang", "phrase", "count"])
+        yield pa.RecordBatch.from_arrays([batch.column("lang").take(pa.array(row)), strings.cast(pa.string()), pa.array(count)], ["lang", "phrase", "a"])
 
 
 def frequent_phrases(docs: DataFrame, max_words: int, min_count: int) -> tuple[DataFrame, DataFrame]:
@@ -163,16 +181,16 @@ def frequent_phrases(docs: DataFrame, max_words: int, min_count: int) -> tuple[D
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, -(-n_bytes // BUCKET_BYTES))
     prints = docs.select("text", "key", "lang_key").mapInArrow(_fingerprints(max_words, buckets), "bucket int, chunk long, entries binary")
-    found = stored(prints.groupBy("bucket").applyInArrow(_frequent(min_count), _FOUND), "fingerprints")
+    found = stored(prints.groupBy("bucket").applyInArrow(_frequent(min_count, buckets), _FOUND), "fingerprints")
 
     keys = found.where("key is not null")
     sizes = keys.groupBy("lang_key").agg(F.sum("count").alias("n")).join(docs.select("lang", "lang_key").distinct(), "lang_key").select("lang", "n")
-    place = F.struct(*[F.col(name).cast("int") for name in ("start", "length", "count")])
+    place = F.struct("word", "words", "count")
     places = found.where("key is null").groupBy("chunk", "doc").agg(F.collect_list(place).alias("places"))
     places = places.join(keys.select("chunk", "doc", "key").distinct(), ["chunk", "doc"]).select("key", "places")
     texts = docs.groupBy("key").agg(F.first("lang").alias("lang"), F.first("text").alias("text"))
-    written = texts.join(places, "key").select("lang", "text", "places").mapInArrow(_read, "lang string, phrase string, count long")
-    return written.groupBy("lang", "phrase").agg(F.sum("count").alias("a")).where(F.col("a") >= min_count), sizes
+    written = texts.join(places, "key").select("lang", "text", "places").mapInArrow(_read, "lang string, phrase string, a long")
+    return written, sizes
 
 
 def _joined(words: Column, first: Column, n: Column) -> Column:

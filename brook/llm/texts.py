@@ -87,7 +87,7 @@ def _usual_powers(base: int) -> np.ndarray:
     return _powers(base, SLICE_BYTES + 1).astype(np.uint32)
 
 
-class _Polynomial:
+class Polynomial:
     """Prefix sums of ``value * base**place``, from which the hash of any span follows.
 
     A span's sum is multiplied by ``base**(SLICE_BYTES - start)``, so equal spans have equal hashes
@@ -125,7 +125,7 @@ class Hasher:
             parts = [values.astype(np.uint16) + np.uint16(1)] * 2
         else:
             parts = [(values >> np.uint64(shift)) & _PRIME for shift in (1, 32)]
-        self.halves = [_Polynomial(part, base) for part, base in zip(parts, _BASES, strict=True)]
+        self.halves = [Polynomial(part, base) for part, base in zip(parts, _BASES, strict=True)]
 
     def _raw(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
         high, low = (half.spans(starts, ends) for half in self.halves)
