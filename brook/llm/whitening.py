@@ -26,8 +26,6 @@ BLOCK_ROWS, GROUP_BLOCKS = 4096, 8
 
 SCHEMA = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
 
-_POSITION = F.lit((1 << 33) - 1)
-
 
 def _numbered(rows: DataFrame) -> DataFrame:
     """Written rows with ``place``: 0, 1, 2, ... A count per partition shifts the positions within each."""
@@ -36,7 +34,7 @@ def _numbered(rows: DataFrame) -> DataFrame:
     counts = rows.groupBy(part).count()
     before = F.coalesce(F.sum("count").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     starts = F.broadcast(counts.select("part", before.alias("start")))
-    return rows.withColumn("part", part).join(starts, "part").select(*rows.columns[:-1], (F.col("start") + F.col("id").bitwiseAND(_POSITION)).alias("place"))
+    return rows.withColumn("part", part).join(starts, "part").select(*rows.columns[:-1], (F.col("start") + F.col("id").bitwiseAND(F.lit((1 << 33) - 1))).alias("place"))
 
 
 def _blocks(rows: DataFrame, n_rows: int, mean: np.ndarray) -> BlockMatrix:
