@@ -7,10 +7,10 @@ job again with the same checkpoint resumes where it stopped: only new files are
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructType, TimestampType
 
 from brook.operators import access_log, quotes, windows
 from brook.functions.text import field, full_match, split_exact
@@ -55,21 +55,21 @@ def bad_request_users_stream(spark: SparkSession, landing: str, checkpoint: str,
     """Appends each CSV log row with status 400 on /users exactly once to ``sink``."""
     rows = access_log.filter_status_endpoint(stream_csv(spark, landing, ACCESS_LOG_SCHEMA, files_per_batch), "400", "/users")
     runner.append_to_parquet(rows, sink, checkpoint)
-    return spark.read.schema(ACCESS_LOG_SCHEMA).parquet(sink)
+    return runner.read_written(spark, sink, ACCESS_LOG_SCHEMA)
 
 
 def latency_stats_stream(spark: SparkSession, landing: str, checkpoint: str, sink: str, files_per_batch: int | None = None) -> DataFrame:
     """Latency statistics per method and endpoint, the whole table re-emitted on each trigger."""
     stats = access_log.latency_stats(stream_csv(spark, landing, ACCESS_LOG_SCHEMA, files_per_batch))
     runner.write_complete(stats, sink, checkpoint)
-    return runner.latest_snapshot(spark, sink)
+    return runner.latest_snapshot(spark, sink, stats.schema)
 
 
 def raw_method_counts_stream(spark: SparkSession, landing: str, checkpoint: str, sink: str, files_per_batch: int | None = None) -> DataFrame:
     """Requests per method over raw log lines as they arrive, emitted complete."""
     counts = access_log.requests_by_method(access_log.parse_raw_lines(stream_lines(spark, landing, files_per_batch)))
     runner.write_complete(counts, sink, checkpoint)
-    return runner.latest_snapshot(spark, sink)
+    return runner.latest_snapshot(spark, sink, counts.schema)
 
 
 def latency_windows(lines: DataFrame, size: str = "5 minutes", delay: str = "10 minutes") -> DataFrame:
@@ -102,7 +102,7 @@ def closed_latency_windows_stream(spark: SparkSession, landing: str, checkpoint:
     """Appends the latency of each closed five-minute window once, from log lines that have arrived."""
     stats = latency_windows(stream_lines(spark, landing, files_per_batch))
     runner.append_to_parquet(stats, sink, checkpoint)
-    return spark.read.schema(stats.schema).parquet(sink)
+    return runner.read_written(spark, sink, stats.schema)
 
 
 def watch_latency_windows(spark: SparkSession, landing: str, checkpoint: str, sink: str, every: str = "2 seconds") -> StreamingQuery:
@@ -118,7 +118,7 @@ def domain_hourly_totals_stream(spark: SparkSession, landing: str, checkpoint: s
     events = stream_json(spark, landing, TRAFFIC_SCHEMA, files_per_batch)
     totals = windows.keyed_window_totals(events, "domain", "time", "count", "1 hour").orderBy("total_count")
     runner.write_complete(totals, sink, checkpoint)
-    return runner.latest_snapshot(spark, sink).orderBy("total_count")
+    return runner.latest_snapshot(spark, sink, totals.schema).orderBy("total_count")
 
 
 def top_domain_per_hour_stream(spark: SparkSession, landing: str, checkpoint: str, sink: str, files_per_batch: int | None = None) -> DataFrame:
@@ -133,7 +133,8 @@ def top_domain_per_hour_stream(spark: SparkSession, landing: str, checkpoint: st
         runner.snapshot_writer(sink, lambda t: windows.top_per_window(t, "domain"))
     )
     runner.run_available(writer, checkpoint)
-    return runner.latest_snapshot(spark, sink)
+    top = windows.top_per_window(spark.createDataFrame([], totals.schema), "domain")
+    return runner.latest_snapshot(spark, sink, top.schema)
 
 
 def watermarked_totals_stream(
@@ -159,7 +160,7 @@ def watermarked_totals_stream(
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "total_count")
     )
     runner.write_updates(totals, sink, checkpoint)
-    return runner.latest_updates(spark, sink, ["window_start"])
+    return runner.latest_updates(spark, sink, totals.schema, ["window_start"])
 
 
 # --- catalogue -----------------------------------------------------------------------------------
@@ -180,7 +181,7 @@ def closed_hour_totals_stream(
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "domain", "total_count")
     )
     runner.append_to_parquet(totals, sink, checkpoint)
-    return spark.read.schema(totals.schema).parquet(sink)
+    return runner.read_written(spark, sink, totals.schema)
 
 
 def author_enrich_stream(spark: SparkSession, authors_landing: str, books: DataFrame, checkpoint: str, sink: str, files_per_batch: int | None = None) -> DataFrame:
@@ -190,7 +191,7 @@ def author_enrich_stream(spark: SparkSession, authors_landing: str, books: DataF
     authors = stream_json(spark, authors_landing, AUTHOR_SCHEMA, files_per_batch)
     enriched = authors_books(authors, books, "left")
     runner.append_to_parquet(enriched, sink, checkpoint)
-    return spark.read.parquet(sink)
+    return runner.read_written(spark, sink, enriched.schema)
 
 
 def author_book_join_stream(
@@ -200,8 +201,9 @@ def author_book_join_stream(
     arrives first. Both sides stay in state (no event time bounds the match)."""
     authors = stream_json(spark, authors_landing, AUTHOR_SCHEMA, files_per_batch)
     books = stream_json(spark, books_landing, BOOK_SCHEMA, files_per_batch)
-    runner.append_to_parquet(authors_books(authors, books, "inner"), sink, checkpoint)
-    return spark.read.parquet(sink)
+    matches = authors_books(authors, books, "inner")
+    runner.append_to_parquet(matches, sink, checkpoint)
+    return runner.read_written(spark, sink, matches.schema)
 
 
 # --- quotes --------------------------------------------------------------------------------------
@@ -222,9 +224,8 @@ def quote_batches_stream(spark: SparkSession, landing: str, checkpoint: str, out
     ``batch_id, ticker, quote_count`` over all written batches."""
     lines = stream_lines(spark, landing, files_per_batch)
     runner.run_available(lines.writeStream.foreachBatch(quote_batch_writer(out_dir)), checkpoint)
-    return spark.read.schema("ticker string, quote_count bigint, batch_id bigint").json(
-        f"{out_dir}/quotes_per_ticker"
-    ).select("batch_id", "ticker", "quote_count")
+    schema = StructType().add("ticker", StringType()).add("quote_count", LongType()).add("batch_id", LongType())
+    return runner.read_written(spark, f"{out_dir}/quotes_per_ticker", schema, fmt="json").select("batch_id", "ticker", "quote_count")
 
 
 def quote_volume_batches_stream(
@@ -232,9 +233,8 @@ def quote_volume_batches_stream(
 ) -> DataFrame:
     """The same summaries; returns the traded volume: ``batch_id, date, total_volume``."""
     quote_batches_stream(spark, landing, checkpoint, out_dir, files_per_batch)
-    return spark.read.schema("date date, total_volume bigint, batch_id bigint").json(
-        f"{out_dir}/volume_per_date"
-    ).select("batch_id", "date", "total_volume")
+    schema = StructType().add("date", DateType()).add("total_volume", LongType()).add("batch_id", LongType())
+    return runner.read_written(spark, f"{out_dir}/volume_per_date", schema, fmt="json").select("batch_id", "date", "total_volume")
 
 
 # --- topics --------------------------------------------------------------------------------------
@@ -246,7 +246,11 @@ def archive_topic_stream(spark: SparkSession, source: str, topic: str, checkpoin
     Restarting with the same checkpoint resumes after the last committed position."""
     records = read_topic(spark, source, topic, "earliest", stream=True, files_per_batch=files_per_batch)
     runner.append_to_parquet(records, archive, checkpoint)
-    return spark.read.parquet(archive)
+    return runner.read_written(spark, archive, records.schema)
+
+
+_MARKERS = StructType().add("part_id", IntegerType()).add("marker_offset", LongType())
+_TEXT_RECORDS = StructType().add("part_id", IntegerType()).add("msg_offset", LongType()).add("key", StringType()).add("value", StringType()).add("ts", TimestampType())
 
 
 def marker_cut_writer(out_dir: str, marker: str):
@@ -284,12 +288,7 @@ def marker_cut_writer(out_dir: str, marker: str):
 
 def saved_markers(spark: SparkSession, out_dir: str) -> dict[int, int]:
     """The offset of the first marker of each partition that earlier runs have found finished."""
-    try:
-        found = spark.read.parquet(f"{out_dir}/markers")
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return {}
+    found = runner.read_written(spark, f"{out_dir}/markers", _MARKERS)
     return {r.part_id: r.first for r in found.groupBy("part_id").agg(F.min("marker_offset").alias("first")).collect()}
 
 
@@ -304,7 +303,7 @@ def records_until_marker_stream(
     for part_id, offset in saved_markers(spark, out_dir).items():
         records = records.where((F.col("part_id") != part_id) | (F.col("msg_offset") <= offset))
     runner.run_available(records.writeStream.foreachBatch(marker_cut_writer(out_dir, marker)), checkpoint)
-    return spark.read.parquet(f"{out_dir}/records").drop("batch_id")
+    return runner.read_written(spark, f"{out_dir}/records", _TEXT_RECORDS)
 
 
 def book_price_stats_stream(
@@ -314,8 +313,9 @@ def book_price_stats_stream(
     window of ``size``, emitted complete. Undecodable payloads are skipped."""
     records = read_topic(spark, source, "book", "earliest", stream=True, files_per_batch=files_per_batch)
     books = decode_book_records(records).where("valid").withColumn("processed_at", F.current_timestamp())
-    runner.write_complete(price_stats(books, F.col("processed_at"), size), sink, checkpoint)
-    return runner.latest_snapshot(spark, sink)
+    stats = price_stats(books, F.col("processed_at"), size)
+    runner.write_complete(stats, sink, checkpoint)
+    return runner.latest_snapshot(spark, sink, stats.schema)
 
 
 def closed_minute_prices_stream(
@@ -328,7 +328,7 @@ def closed_minute_prices_stream(
     records = read_topic(spark, source, "book", "earliest", stream=True, files_per_batch=files_per_batch)
     stats = price_stats(decode_book_records(records).where("valid").withWatermark("ts", delay), F.col("ts"))
     runner.append_to_parquet(stats, sink, checkpoint)
-    return spark.read.schema(stats.schema).parquet(sink)
+    return runner.read_written(spark, sink, stats.schema)
 
 
 def chars_per_processing_window_stream(
@@ -343,14 +343,15 @@ def chars_per_processing_window_stream(
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "total_chars")
     )
     runner.write_complete(totals, sink, checkpoint)
-    return runner.latest_snapshot(spark, sink)
+    return runner.latest_snapshot(spark, sink, totals.schema)
 
 
 def record_minute_prices_stream(spark: SparkSession, source: str, checkpoint: str, sink: str, files_per_batch: int | None = None) -> DataFrame:
     """Max, min and mean price per source and minute of record time, emitted complete: no record is too late."""
     records = read_topic(spark, source, "book", "earliest", stream=True, files_per_batch=files_per_batch)
-    runner.write_complete(price_stats(decode_book_records(records).where("valid"), F.col("ts")), sink, checkpoint)
-    return runner.latest_snapshot(spark, sink)
+    stats = price_stats(decode_book_records(records).where("valid"), F.col("ts"))
+    runner.write_complete(stats, sink, checkpoint)
+    return runner.latest_snapshot(spark, sink, stats.schema)
 
 
 def book_price_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,9 +18,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import IntegerType, StructType
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None = None) -> StreamingQuery:
@@ -55,6 +57,21 @@ def start_sink(
     return writer.start(path) if path else writer.start()
 
 
+def read_written(spark: SparkSession, path: str, schema: StructType, batches: bool = False, fmt: str = "parquet") -> DataFrame:
+    """What a job has written to the folder ``path``; no rows while nothing has arrived.
+
+    With ``batches`` the rows lie in a folder for each micro-batch and get its ``batch_id``.
+    """
+    if batches:
+        schema = StructType([*schema.fields]).add("batch_id", IntegerType())
+    try:
+        return spark.read.schema(schema).format(fmt).load(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def append_to_parquet(df: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
     """Append every new row once to the Parquet folder ``path``."""
     return run_available(df.writeStream.format("parquet").outputMode("append").option("path", path), checkpoint)
@@ -105,11 +122,11 @@ def write_complete(df: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
     return run_available(writer, checkpoint)
 
 
-def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
+def latest_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The table written by the newest micro-batch of a snapshot sink."""
-    snapshots = spark.read.parquet(path)
-    newest = snapshots.agg(F.max("batch_id")).scalar()
-    return snapshots.where(F.col("batch_id") == newest).drop("batch_id")
+    snapshots = read_written(spark, path, schema, batches=True)
+    newest = snapshots.agg(F.max("batch_id")).first()[0]
+    return snapshots.where(F.col("batch_id") == F.lit(newest)).drop("batch_id")
 
 
 def write_updates(df: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
@@ -118,9 +135,9 @@ def write_updates(df: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
     return run_available(writer, checkpoint)
 
 
-def latest_updates(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+def latest_updates(spark: SparkSession, path: str, schema: StructType, keys: list[str]) -> DataFrame:
     """The newest emitted row per key of an update log."""
-    updates = spark.read.parquet(path)
+    updates = read_written(spark, path, schema, batches=True)
     newest = F.max("batch_id").over(Window.partitionBy(*keys))
     return updates.withColumn("_newest", newest).where(F.col("batch_id") == F.col("_newest")).drop(
         "_newest", "batch_id"
