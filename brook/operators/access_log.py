@@ -446,3 +446,24 @@ def unified_log(log: DataFrame, lines: DataFrame) -> DataFrame:
         F.when(bad, F.lit("quarantine")).otherwise(F.lit("valid")).alias("outcome"),
         F.when(~bad, F.to_date("event_time")).alias("log_date"),
     )
+
+
+def page_transitions(log: DataFrame, gap: str = "30 minutes", slice_seconds: int = 3600) -> DataFrame:
+    """``from_path, to_path, transitions, share``: how often a page follows another for the same client.
+
+    The next page is null where a visit ends, that is, without a request within ``gap``. Repeated rows count
+    once; rows without ip, endpoint or time are left out; requests of one moment go by their path.
+
+    Requests are ordered within slices of time, which must be as long as ``gap`` at least, so a busy client
+    is spread over many tasks. Each slice also gets the first request of the client's next slice.
+    """
+    timed = log.distinct().withColumn("event_time", parse_time("timestamp")).where("ip is not null and endpoint is not null and event_time is not null")
+    at = F.floor(F.unix_seconds("event_time") / slice_seconds).alias("slice")
+    requests = timed.select("ip", at, F.struct("event_time", F.substring_index("endpoint", "?", 1).alias("path")).alias("request"), F.lit(True).alias("own"))
+    ahead = requests.groupBy("ip", "slice").agg(F.min("request").alias("request")).select("ip", (F.col("slice") - 1).alias("slice"), "request", F.lit(False).alias("own"))
+    following = F.lead("request").over(Window.partitionBy("ip", "slice").orderBy("request", F.desc("own")))
+    steps = requests.unionByName(ahead).withColumn("following", following).where("own")
+    soon = F.col("following.event_time") <= F.col("request.event_time") + F.expr(f"INTERVAL {gap}")
+    counts = steps.groupBy(F.col("request.path").alias("from_path"), F.when(soon, F.col("following.path")).alias("to_path")).agg(F.count(F.lit(1)).alias("transitions"))
+    totals = counts.groupBy("from_path").agg(F.sum("transitions").alias("total"))
+    return counts.join(totals, "from_path").select("from_path", "to_path", "transitions", (F.col("transitions") / F.col("total")).alias("share"))

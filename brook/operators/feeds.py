@@ -90,6 +90,10 @@ def _book_fields(feed: str) -> list[tuple[str, F.Column]]:
     ]
 
 
+def _description(feed: str) -> F.Column:
+    return F.try_variant_get("item", "$.contents" if feed == "documents" else "$.description", "string").alias("description")
+
+
 def _book_columns(feed: str) -> list[F.Column]:
     return [expr.alias(name) for name, expr in _book_fields(feed)]
 
@@ -127,6 +131,7 @@ def feed_outcomes(responses: DataFrame, feed: str) -> DataFrame:
     return flattened.select(
         "response_id",
         *[F.when(book, expr).alias(name) for name, expr in _book_fields(feed)],
+        F.when(book, _description(feed)).alias("description"),
         "body",
         F.when(book, F.lit("book")).otherwise(F.lit("rejected")).alias("outcome"),
     )
@@ -189,3 +194,27 @@ def master_catalogue(books: DataFrame) -> DataFrame:
             "last_seen",
         )
     )
+
+
+#: Letters, combining marks and decimal digits in a row.
+WORD_PATTERN = r"[\p{L}\p{M}\p{Nd}]+"
+
+
+def search_index(books: DataFrame) -> DataFrame:
+    """``word, isbn13, title_hits, description_hits, books_with_word`` over the newest listing of each ISBN-13.
+
+    ``books`` are listings with their description and ``fetched_at``. Words are compared in lower case and
+    bold tags are no text. Books are counted per word before they meet the entries of that word, so a word
+    that most books have isn't gathered anywhere.
+    """
+    newest = F.max(F.struct("fetched_at", "response_id", "item_index", "title", "description")).alias("newest")
+    listed = books.withColumn("isbn13", last_token(strip_ws("isbn"), " ")).where(F.col("isbn13") != "").groupBy("isbn13").agg(newest)
+
+    def words(name: str, is_title: bool) -> F.Column:
+        text = F.regexp_replace(F.coalesce(F.col(f"newest.{name}"), F.lit("")), "</?b>", "")
+        return F.transform(F.regexp_extract_all(text, F.lit(WORD_PATTERN), F.lit(0)), lambda w: F.struct(F.lower(w).alias("word"), F.lit(is_title).alias("in_title")))
+
+    hits = listed.select("isbn13", F.inline(F.concat(words("title", True), words("description", False))))
+    entries = hits.groupBy("word", "isbn13").agg(F.count_if("in_title").alias("title_hits"), F.count_if(~F.col("in_title")).alias("description_hits"))
+    shared = entries.groupBy("word").agg(F.count(F.lit(1)).alias("books_with_word"))
+    return entries.join(shared, "word")

@@ -127,3 +127,19 @@ def member_problems(names: DataFrame, visits: DataFrame) -> DataFrame:
         ]
     listed = rows.groupBy("user_id").agg(*found).select("user_id", F.explode(F.array(*problems)).alias("problem"))
     return listed.where(F.col("problem").isNotNull())
+
+
+def join_ranges(points: DataFrame, ranges: DataFrame, point: str, low: str, high: str, width: int, on: list[str] | None = None, how: str = "inner") -> DataFrame:
+    """Each row of ``points`` with the rows of ``ranges`` for which ``low <= point < high``.
+
+    Ranges are cut into bins of ``width``, so that both sides meet by hash on their bin (and the columns
+    ``on``) and no row is compared with all ranges, however many there are. Choose a width near that of a
+    usual range: a range has one row for each bin it touches. ``how`` is ``inner`` or ``left``.
+    """
+    on = on or []
+    cut = ranges.withColumn("_bin", F.explode(F.sequence(F.floor(F.col(low) / width), F.floor(F.col(high) / width))))
+    cut = cut.select(*[F.col(c).alias(f"_{c}") if c in on else F.col(c) for c in cut.columns])
+    same = [F.col(c) == F.col(f"_{c}") for c in on]
+    inside = (F.floor(F.col(point) / width) == F.col("_bin")) & (F.col(low) <= F.col(point)) & (F.col(point) < F.col(high))
+    found = points.join(cut, [*same, inside], how)
+    return found.drop("_bin", *[f"_{c}" for c in on])

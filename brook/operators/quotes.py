@@ -93,6 +93,38 @@ def volume_per_date(quotes: DataFrame) -> DataFrame:
     return quotes.groupBy("date").agg(F.sum("volume").cast("long").alias("total_volume"))
 
 
+def daily_quotes(quotes: DataFrame) -> DataFrame:
+    """The quote of each ticker and date. Repeats count once; dates with different quotes are left out."""
+    quote = F.struct(*QUOTE_COLUMNS)
+    per_day = quotes.groupBy("ticker", "date").agg(F.min(quote).alias("_low"), F.max(quote).alias("_high"))
+    return per_day.where(F.col("_low") == F.col("_high")).select("_low.*")
+
+
+def monthly_bars(quotes: DataFrame) -> DataFrame:
+    """``ticker, month, trading_days, open, high, low, close, volume, monthly_return`` from clean daily quotes.
+
+    Opening and closing prices are those of the month's first and last quote. The return compares its last
+    adjusted price with the ticker's last one before the month, however long ago; it is null without one or
+    if that was 0. Months are merged before they are ordered.
+    """
+    last = F.max(F.struct("date", "close", "adj_close"))
+    bars = (
+        daily_quotes(quotes)
+        .groupBy("ticker", F.trunc("date", "month").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("trading_days"),
+            F.min(F.struct("date", "open"))["open"].alias("open"),
+            F.max("high").alias("high"),
+            F.min("low").alias("low"),
+            last["close"].alias("close"),
+            F.sum("volume").alias("volume"),
+            last["adj_close"].alias("_last"),
+        )
+    )
+    before = F.lag("_last").over(Window.partitionBy("ticker").orderBy("month"))
+    return bars.withColumn("monthly_return", F.when(before != 0, F.col("_last") / before - 1)).drop("_last")
+
+
 def price_history(quotes: DataFrame, days: int = 20) -> DataFrame:
     """``ticker, date, adj_close, daily_return, moving_average`` (over ``days`` quotes, fewer at the start).
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brook.functions.book_message import decode_book
+from brook.operators.joins import join_ranges
 from brook.operators.layout import with_sequence
 
 DECODED_COLUMNS = ["part_id", "msg_offset", "key", "value", "ts"]
@@ -144,3 +145,33 @@ def memo_words(records: DataFrame) -> DataFrame:
     return records.select(
         "part_id", "msg_offset", F.posexplode(F.split(text, " ", -1)).alias("position", "word")
     ).withColumn("position", F.col("position").cast("int"))
+
+
+def reading_times(positions: DataFrame) -> DataFrame:
+    """``group_id, topic, part_id, low, high, read_at``: when a group had read the offsets from low to high.
+
+    That is the earliest of its commits beyond them; repeated and lower later commits change nothing.
+    """
+    part = ["group_id", "topic", "part_id"]
+    commits = positions.groupBy(*part, F.col("committed_offset").alias("high")).agg(F.min("committed_at").alias("at"))
+    by_offset = Window.partitionBy(*part).orderBy("high")
+    beyond = by_offset.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    return commits.select(*part, F.coalesce(F.lag("high").over(by_offset), F.lit(0)).alias("low"), "high", F.min("at").over(beyond).alias("read_at"))
+
+
+def consumer_delays(records: DataFrame, positions: DataFrame, width: int = 1000) -> DataFrame:
+    """Per consumer group and day of the records: how many there are, how many are unread, and how long the rest waited.
+
+    A wait below 0, from clocks that differ, counts as 0. Records meet the group's commits by ranges of
+    ``width`` offsets, so a large partition is spread over many tasks.
+    """
+    groups = positions.select("group_id", "topic").distinct()
+    asked = records.select("topic", "part_id", "msg_offset", "ts").join(groups, "topic")
+    read = join_ranges(asked, reading_times(positions), "msg_offset", "low", "high", width, on=["group_id", "topic", "part_id"], how="left")
+    wait = F.when(F.col("read_at").isNotNull(), F.greatest(F.unix_micros("read_at") - F.unix_micros("ts"), F.lit(0)))
+    return read.groupBy("group_id", "topic", F.to_date("ts").alias("record_date")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("read_at").isNull()).alias("unread"),
+        (F.sum(wait.cast("decimal(20,0)")).cast("double") / F.count(wait) / 1_000_000).alias("mean_wait_seconds"),
+        (F.max(wait) / 1_000_000).alias("max_wait_seconds"),
+    )

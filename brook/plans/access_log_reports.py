@@ -375,3 +375,17 @@ SELECT w AS window_start, w + INTERVAL 5 MINUTE AS window_end, method, endpoint,
 FROM (SELECT *, time_bucket(INTERVAL 5 MINUTE, t) AS w FROM v)
 WHERE w + INTERVAL 5 MINUTE <= (SELECT max(t) FROM v) - INTERVAL 10 MINUTE GROUP BY w, method, endpoint
 """
+
+
+def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each page of the site follows another, and where visits end."""
+    return ops.page_transitions(access_log(spark, data_dir))
+
+
+PAGE_TRANSITIONS_SQL = """
+WITH r AS (SELECT ip, split_part(endpoint, '?', 1) AS p, try_strptime(timestamp, '%Y-%m-%d %H:%M:%S') AS t FROM (SELECT DISTINCT * FROM request_log)),
+n AS (SELECT p, t, lead(p) OVER w AS np, lead(t) OVER w AS nt FROM r WHERE ip IS NOT NULL AND p IS NOT NULL AND t IS NOT NULL
+      WINDOW w AS (PARTITION BY ip ORDER BY t, encode(p))),
+c AS (SELECT p AS from_path, CASE WHEN nt <= t + INTERVAL 30 MINUTE THEN np END AS to_path, count(*) AS transitions FROM n GROUP BY ALL)
+SELECT *, transitions / sum(transitions) OVER (PARTITION BY from_path) AS share FROM c
+"""

@@ -23,15 +23,16 @@ def responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feed_responses")
 
 
-def flatten_feed(spark: SparkSession, feed_responses: DataFrame, feed: str, out_dir: str) -> DataFrame:
+def flatten_feed(spark: SparkSession, feed_responses: DataFrame, feed: str, out_dir: str, more: tuple[str, ...] = ()) -> DataFrame:
     """Book rows of one feed, with bodies that are not valid JSON set aside.
 
     Each body is parsed once; book rows and rejected bodies are written together to ``out_dir``
-    split by ``outcome`` (``book`` / ``rejected``). Returns the book rows as read back.
+    split by ``outcome`` (``book`` / ``rejected``). Returns the book rows as read back; ``more`` may name
+    their ``description``.
     """
     outcomes = feeds.feed_outcomes(feed_responses, feed)
     outcomes.write.mode("errorifexists").partitionBy("outcome").parquet(out_dir)
-    return spark.read.schema(outcomes.schema).parquet(out_dir).where(F.col("outcome") == "book").select(*feeds.BOOK_ROW_COLUMNS)
+    return spark.read.schema(outcomes.schema).parquet(out_dir).where(F.col("outcome") == "book").select(*feeds.BOOK_ROW_COLUMNS, *more)
 
 
 def rejected_bodies(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -81,6 +82,38 @@ def book_master_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.master_catalogue(books.join(found.select("response_id", "fetched_at"), "response_id"))
 
 
+#: Folders of the search index; a word lies in one of them.
+INDEX_SHARDS = 64
+
+
+def _shard(word: F.Column) -> F.Column:
+    return F.pmod(F.xxhash64(word), F.lit(INDEX_SHARDS)).cast("int")
+
+
+def store_search_index(index: DataFrame, path: str) -> None:
+    """Write the index so that a word is found by opening one folder, in files sorted by word."""
+    sharded = index.withColumn("shard", _shard(F.col("word")))
+    sharded.repartition("shard").sortWithinPartitions("shard", "word").write.partitionBy("shard").parquet(path)
+
+
+def read_search_index(spark: SparkSession, path: str, word: str | None = None) -> DataFrame:
+    """The stored index, or the entries of one ``word`` in any case."""
+    schema = "word string, isbn13 string, title_hits long, description_hits long, books_with_word long, shard int"
+    index = spark.read.schema(schema).parquet(path)
+    if word is not None:
+        shard = spark.range(1).select(_shard(F.lit(word.lower()))).first()[0]
+        index = index.where((F.col("shard") == shard) & (F.col("word") == word.lower()))
+    return index.drop("shard")
+
+
+def book_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which words the newest listing of each book holds; bodies that are not valid JSON are set aside."""
+    run, found = new_run_dir(spark, "book_search_index"), responses(spark, data_dir)
+    books = [flatten_feed(spark, found, feed, f"{run}/{feed}", more=("description",)) for feed in feeds.FEEDS]
+    store_search_index(feeds.search_index(books[0].unionByName(books[1]).join(found.select("response_id", "fetched_at"), "response_id")), f"{run}/index")
+    return read_search_index(spark, f"{run}/index")
+
+
 def catch_up_price_stats(spark: SparkSession, records: DataFrame, positions: DataFrame, group: str, run_dir: str) -> DataFrame:
     """Price statistics per source of the book records that ``group`` hasn't read yet.
 
@@ -271,3 +304,18 @@ u AS (SELECT source, coalesce(price, 0) AS price, date_trunc('minute', fetched_a
 SELECT source, m AS window_start, m + INTERVAL 1 MINUTE AS window_end, max(price) AS max_price, min(price) AS min_price, avg(price) AS mean_price
 FROM u GROUP BY source, m
 """
+
+BOOK_SEARCH_INDEX_SQL = f"""
+WITH d AS (SELECT response_id, CAST(i - 1 AS INTEGER) AS item_index, arr[i] ->> 'title' AS title, arr[i] ->> 'contents' AS description, arr[i] ->> 'isbn' AS isbn
+           FROM (SELECT response_id, CAST(arr AS JSON[]) AS arr FROM {_DOCS} WHERE json_type(arr) = 'ARRAY'), range(1, len(arr) + 1) t(i)),
+i AS (SELECT response_id, CAST(i - 1 AS INTEGER) AS item_index, arr[i] ->> 'title' AS title, arr[i] ->> 'description' AS description, arr[i] ->> 'isbn' AS isbn
+      FROM (SELECT response_id, CAST(json_extract(body, '$.items') AS JSON[]) AS arr FROM feed_responses
+            WHERE feed = 'items' AND json_valid(body) AND json_type(json_extract(body, '$.items')) = 'ARRAY'), range(1, len(arr) + 1) t(i)),
+u AS (SELECT b.*, split_part(trim(isbn), ' ', -1) AS isbn13, fetched_at FROM (FROM d UNION ALL FROM i) b JOIN feed_responses USING (response_id)),
+n AS (SELECT isbn13, replace(replace(coalesce(title, ''), '<b>', ''), '</b>', '') AS t, replace(replace(coalesce(description, ''), '<b>', ''), '</b>', '') AS c
+      FROM u WHERE isbn13 <> '' QUALIFY row_number() OVER (PARTITION BY isbn13 ORDER BY fetched_at DESC, response_id DESC, item_index DESC) = 1),
+w AS (SELECT isbn13, 1 AS a, 0 AS b, unnest(regexp_extract_all(t, '[\\p{{L}}\\p{{M}}\\p{{Nd}}]+')) AS x FROM n
+      UNION ALL SELECT isbn13, 0, 1, unnest(regexp_extract_all(c, '[\\p{{L}}\\p{{M}}\\p{{Nd}}]+')) FROM n),
+g AS (SELECT lower(x) AS word, isbn13, CAST(sum(a) AS BIGINT) AS title_hits, CAST(sum(b) AS BIGINT) AS description_hits FROM w GROUP BY ALL)
+SELECT *, count(*) OVER (PARTITION BY word) AS books_with_word FROM g
+"""

@@ -25,6 +25,11 @@ def first_class_adults(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.first_class_adults(passengers(spark, data_dir))
 
 
+def passenger_survival_chance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each passenger was to survive, judged by the other passengers."""
+    return ops.survival_chances(passengers(spark, data_dir))
+
+
 def cohort_means_from_csv(spark: SparkSession, csv_path: str) -> DataFrame:
     """Mean fare of male passengers per survival flag and class, from a CSV with a header line
     (column types inferred)."""

@@ -75,6 +75,11 @@ def quote_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.price_history(valid_quotes(spark, data_dir))
 
 
+def quote_monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One bar per ticker and month, with the return since the month before."""
+    return ops.monthly_bars(valid_quotes(spark, data_dir))
+
+
 # The line classification in DuckDB SQL.
 _CLASSIFIED = r"""
 (SELECT line, f,
@@ -114,3 +119,11 @@ SELECT ticker, date, adj_close,
        avg(adj_close) OVER (PARTITION BY ticker ORDER BY date ROWS 19 PRECEDING) AS moving_average
 FROM p WINDOW w AS (PARTITION BY ticker ORDER BY date)
 """
+QUOTE_MONTHLY_BARS_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM {_VALID}), q AS (SELECT *, count(*) OVER (PARTITION BY ticker, date) AS n FROM d),
+b AS (SELECT ticker, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS trading_days, arg_min(open, date) AS open, max(high) AS high,
+             min(low) AS low, arg_max(close, date) AS close, CAST(sum(volume) AS BIGINT) AS volume, arg_max(adj_close, date) AS a
+      FROM q WHERE n = 1 GROUP BY ALL)
+SELECT ticker, month, trading_days, open, high, low, close, volume, a / nullif(lag(a) OVER (PARTITION BY ticker ORDER BY month), 0) - 1 AS monthly_return
+FROM b
+"""

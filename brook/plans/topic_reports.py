@@ -29,6 +29,11 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.consumer_lag(records(spark, data_dir), read_table(spark, data_dir, "consumer_positions"))
 
 
+def consumer_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the records of each day waited for each consumer group, and how many still do."""
+    return topics.consumer_delays(records(spark, data_dir), read_table(spark, data_dir, "consumer_positions"))
+
+
 def topic_partition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.topic_partition_profile(records(spark, data_dir))
 
@@ -88,3 +93,16 @@ FROM (SELECT part_id, msg_offset, string_split(decode(value), ' ') AS w
 BOOK_RECORDS_SQL = """
 SELECT topic, part_id, msg_offset, key, value, timezone('UTC', ts) AS ts FROM topic_messages WHERE topic = 'book'
 """
+
+
+CONSUMER_DELAY_SQL = """
+WITH g AS (SELECT DISTINCT group_id, topic FROM consumer_positions),
+r AS (SELECT g.group_id, m.topic, m.part_id, m.msg_offset, any_value(m.ts) AS ts, min(p.committed_at) AS read_at
+      FROM g JOIN topic_messages m USING (topic)
+      LEFT JOIN consumer_positions p ON p.group_id = g.group_id AND p.topic = m.topic AND p.part_id = m.part_id AND p.committed_offset > m.msg_offset
+      GROUP BY ALL),
+w AS (SELECT *, greatest(epoch_us(read_at) - epoch_us(ts), 0) AS wait FROM r)
+SELECT group_id, topic, CAST(ts AS DATE) AS record_date, count(*) AS records, count(*) FILTER (WHERE read_at IS NULL) AS unread,
+       avg(wait) FILTER (WHERE read_at IS NOT NULL) / 1e6 AS mean_wait_seconds, max(wait) FILTER (WHERE read_at IS NOT NULL) / 1e6 AS max_wait_seconds
+FROM w GROUP BY ALL
+"""

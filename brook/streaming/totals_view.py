@@ -96,7 +96,7 @@ def rebuild_totals_view(spark: SparkSession, log: DataFrame, folder: str) -> End
 
 #: Each endpoint's requests up to noon of every day of February 2026.
 NOON_TOTALS_SQL = """
-WITH l AS (SELECT endpoint, try_strptime(timestamp, '%Y-%m-%d %H:%M:%S') AS at FROM request_log),
+WITH l AS (SELECT endpoint, try_strptime(timestamp, '%Y-%m-%d %H:%M:%S') AS t FROM request_log),
 i AS (SELECT unnest(generate_series(TIMESTAMP '2026-02-01 12:00:00', TIMESTAMP '2026-02-28 12:00:00', INTERVAL 1 DAY)) AS as_of)
-SELECT as_of, endpoint, count(*) AS request_count FROM i JOIN l ON at <= as_of GROUP BY as_of, endpoint
+SELECT as_of, endpoint, count(*) AS request_count FROM i JOIN l ON t <= as_of GROUP BY as_of, endpoint
 """

@@ -81,6 +81,10 @@ CASES = {
     "book_master_catalogue": (bk.book_master_catalogue, bk.BOOK_MASTER_CATALOGUE_SQL),
     "book_price_monitor": (jobs.book_price_monitor, bk.BOOK_PRICE_MONITOR_SQL),
     "memo_words": (tp.memo_words, tp.MEMO_WORDS_SQL),
+    "quote_monthly_bars": (qt.quote_monthly_bars, qt.QUOTE_MONTHLY_BARS_SQL),
+    "page_transitions": (al.page_transitions, al.PAGE_TRANSITIONS_SQL),
+    "consumer_delay_report": (tp.consumer_delay_report, tp.CONSUMER_DELAY_SQL),
+    "book_search_index": (bk.book_search_index, bk.BOOK_SEARCH_INDEX_SQL),
 }
 
 
@@ -90,7 +94,7 @@ def test_report_matches_sql(spark, sf_dir, name):
     assert spark_rows(report(spark, sf_dir)) == duckdb_rows(sf_dir, sql)
 
 
-@pytest.mark.parametrize("name", ["csv_log_minute_ips", "traffic_domain_sessions", "request_log_ip_sessions", "quote_parse", "member_join_full", "quote_price_history", "access_log_daily_report", "book_master_catalogue"])
+@pytest.mark.parametrize("name", sorted(CASES))
 def test_report_matches_sql_on_odd_rows(spark, name):
     """The same comparison on a small copy of the tables with nulls, repeats and repeated keys."""
     import os
