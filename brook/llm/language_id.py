@@ -24,8 +24,8 @@ from brook.sources.tables import read_table
 #: Documents that a language's model is learned from, about; all of them if it has fewer.
 TRAINING_DOCUMENTS = 3000
 ROUNDS = 4
-#: Longer words are scored in parts of this many bytes; longer pieces aren't used.
-WORD_BYTES, PIECE_BYTES = 32, 12
+#: After so many bytes of a word its chances are scaled up, before they get too small for a float.
+SCALED_BYTES = 32
 
 
 def vocabulary_path() -> str:
@@ -34,18 +34,51 @@ def vocabulary_path() -> str:
 
 
 @lru_cache(2)
-def _pieces(path: str) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the vocabulary's lower-case pieces and of all single bytes, sorted; which ones a hash may be."""
+def _pieces(path: str) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """Hashes of the vocabulary's lower-case pieces and of all single bytes, sorted; which ones a hash may be; their sizes."""
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=path)
     found = {model.id_to_piece(i).replace("▁", "").encode() for i in range(model.get_piece_size()) if not model.is_byte(i)}
-    found = sorted({x for x in found if 1 < len(x) <= PIECE_BYTES} | {bytes([i]) for i in range(256)})
+    found = sorted({x for x in found if len(x) > 1} | {bytes([i]) for i in range(256)})
     ends = np.cumsum([*map(len, found)])
     hashes = np.unique(Hasher(np.frombuffer(b"".join(found), np.uint8)).spans(np.r_[0, ends[:-1]], ends))
     maybe = np.zeros(1 << 20, bool)
     maybe[hashes & np.uint64((1 << 20) - 1)] = True
-    return hashes, maybe
+    return hashes, maybe, sorted({*map(len, found)})
+
+
+class _Lattice:
+    """Sums over all segmentations of words, one place after the other. Values lie in one array for all words."""
+
+    def __init__(self, length: np.ndarray, word: np.ndarray, start: np.ndarray, end: np.ndarray, reach: int):
+        self.begin = np.cumsum(length + 1) - length - 1
+        self.last, self.length, self.reach = self.begin + length, length, reach
+        self.order = np.lexsort((word, end))
+        end = end[self.order]
+        self.source, self.target = self.begin[word[self.order]] + start[self.order], self.begin[word[self.order]] + end
+        self.groups = np.flatnonzero(np.diff(self.target, prepend=-1))  # pieces that end at the same place
+        self.cuts = np.searchsorted(end[self.groups], np.arange(1, int(length.max(initial=0)) + 2))
+
+    def chances(self, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Chance of each word up to each place, and the logarithm of what it was scaled by."""
+        weight = weight[self.order]
+        out, logs = np.zeros(int((self.length + 1).sum())), np.zeros(int((self.length + 1).sum()))
+        out[self.begin] = 1.0
+        bounds = np.append(self.groups, len(self.source))
+        for place, (a, b) in enumerate(zip(self.cuts[:-1], self.cuts[1:], strict=True), 1):
+            edges = slice(bounds[a], bounds[b])
+            out[self.target[self.groups[a:b]]] = np.add.reduceat(out[self.source[edges]] * weight[edges], self.groups[a:b] - bounds[a])
+            if place > SCALED_BYTES:
+                on = self.begin[self.length >= place] + place
+                logs[on] = logs[on - 1]
+            if place % SCALED_BYTES == 0:
+                # Only the last few places are read again, so they get one scale.
+                near = self.begin[self.length > place, None] + np.arange(max(0, place - self.reach + 1), place + 1)
+                top = out[near].max(axis=1, keepdims=True, initial=1e-300)
+                out[near] /= top
+                logs[near] += np.log(top)
+        return out, logs
 
 
 class Words:
@@ -55,11 +88,6 @@ class Words:
         data, offsets = utf8(pc.utf8_lower(column.cast(pa.large_string())))
         data = LOWER[data]
         starts, ends, first = word_spans(data, offsets, LETTERS_AND_DIGITS)
-        parts = -(-(ends - starts) // WORD_BYTES)
-        at = np.repeat(np.arange(len(starts)), parts)
-        starts = starts[at] + (np.arange(len(at)) - np.repeat(np.cumsum(parts) - parts, parts)) * WORD_BYTES
-        ends = np.minimum(starts + WORD_BYTES, ends[at])
-        first = np.r_[0, np.cumsum(parts)][first]
         known = pa.array(Hasher(data).spans(starts, ends)).dictionary_encode()
         self.code = known.indices.to_numpy(zero_copy_only=False).astype(np.int64)
         self.doc = np.repeat(np.arange(len(first) - 1), np.diff(first))
@@ -70,9 +98,9 @@ class Words:
         data = data[ragged(starts[example], self.length)]
         word, begin = np.repeat(np.arange(len(example)), self.length), np.cumsum(self.length) - self.length
         place = np.arange(len(data)) - begin[word]
-        hashes, maybe = _pieces(vocabulary)
+        hashes, maybe, sizes = _pieces(vocabulary)
         hasher, found = Hasher(data), []
-        for size in range(1, PIECE_BYTES + 1):
+        for size in sizes:
             if len(data) < size:
                 break
             own = hasher.all_of_length(size)
@@ -81,34 +109,23 @@ class Words:
             real = hashes[k] == own[fits]
             found.append((word[fits[real]], place[fits[real]], np.full(int(real.sum()), size), k[real]))
         self.word, self.start, size, self.piece = map(np.concatenate, zip(*found, strict=True)) if found else [np.zeros(0, np.int64)] * 4
-        self.end = self.start + size
-
-    def _chances(self, weight: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """Sum over all segmentations up to each place of each word (forward, or backward with places mirrored)."""
-        out = np.zeros((len(self.length), WORD_BYTES + 1))
-        out[:, 0] = 1.0
-        order = np.argsort(end, kind="stable")
-        cuts = np.searchsorted(end[order], np.arange(WORD_BYTES + 2))
-        for place in range(1, WORD_BYTES + 1):
-            e = order[cuts[place] : cuts[place + 1]]
-            if len(e):
-                out[:, place] = np.bincount(self.word[e], out[self.word[e], start[e]] * weight[e], minlength=len(out))
-        return out
+        self.end, self.reach = self.start + size, sizes[-1]
+        self.forward = _Lattice(self.length, self.word, self.start, self.end, self.reach)
 
     def log_chances(self, pieces: np.ndarray) -> np.ndarray:
-        """Log probability of each word under one language's pieces."""
-        forward = self._chances(pieces[self.piece], self.start, self.end)
-        return np.log(np.maximum(forward[np.arange(len(self.length)), self.length], 1e-290))
+        """Log probability of each word under one language's pieces, over all its segmentations."""
+        chances, logs = self.forward.chances(pieces[self.piece])
+        return np.log(np.maximum(chances[self.forward.last], 1e-300)) + logs[self.forward.last]
 
     def expected_counts(self, pieces: np.ndarray) -> np.ndarray:
         """How often each piece is used, over all segmentations of all words."""
         weight, length = pieces[self.piece], self.length[self.word]
-        forward = self._chances(weight, self.start, self.end)
-        backward = self._chances(weight, length - self.end, length - self.start)
-        whole = np.maximum(forward[np.arange(len(self.length)), self.length], 1e-290)
-        often = np.bincount(self.code, minlength=len(self.length)) / whole
-        used = often[self.word] * forward[self.word, self.start] * weight * backward[self.word, length - self.end]
-        return np.bincount(self.piece, used, minlength=len(pieces))
+        backward = _Lattice(self.length, self.word, length - self.end, length - self.start, self.reach)
+        (before, before_log), (after, after_log) = self.forward.chances(weight), backward.chances(weight)
+        start, end, last = self.forward.begin[self.word] + self.start, backward.begin[self.word] + length - self.end, self.forward.last
+        often = np.bincount(self.code, minlength=len(self.length)) / np.maximum(before[last], 1e-300)
+        scale = np.exp(before_log[start] + after_log[end] - before_log[last][self.word])
+        return np.bincount(self.piece, often[self.word] * before[start] * weight * after[end] * scale, minlength=len(pieces))
 
 
 def language_models(docs: DataFrame, vocabulary: str) -> dict[str, np.ndarray]:
