@@ -1,8 +1,8 @@
 """Training examples from conversations: one for each assistant reply, with all turns before it as context.
 
 A turn is written as ``<turn role``, a line break, its text, ``</turn>`` and a line break. Backslashes
-in roles and texts are doubled, and ``</turn>`` in a text and a line break in a role get one, so every
-conversation can be read back exactly.
+in roles and texts are doubled, and ``</turn>`` and a line break in a role get one, so every conversation
+can be read back exactly.
 """
 
 from __future__ import annotations
@@ -14,16 +14,23 @@ from brook.llm.storage import stored
 
 OPEN, CLOSE = "<turn ", "</turn>\n"
 #: What is escaped in a text and in a role, after backslashes are doubled.
-TEXT_ESCAPE, ROLE_ESCAPE = ("</turn>", "<\\/turn>"), ("\n", "\\n")
+TEXT_ESCAPE = {"</turn>": "<\\/turn>"}
+ROLE_ESCAPE = TEXT_ESCAPE | {"\n": "\\n"}
 
 
-def escape(value: Column, pair: tuple[str, str]) -> Column:
-    return F.replace(F.replace(value, F.lit("\\"), F.lit("\\\\")), *map(F.lit, pair))
+def escape(value: Column, escapes: dict[str, str]) -> Column:
+    for plain, escaped in {"\\": "\\\\", **escapes}.items():
+        value = F.replace(value, F.lit(plain), F.lit(escaped))
+    return value
 
 
-def unescape(value: Column, pair: tuple[str, str]) -> Column:
-    parts = F.split(value, r"\\\\", -1)
-    return F.array_join(F.transform(parts, lambda x: F.replace(x, F.lit(pair[1]), F.lit(pair[0]))), "\\")
+def unescape(value: Column, escapes: dict[str, str]) -> Column:
+    def part(x: Column) -> Column:
+        for plain, escaped in escapes.items():
+            x = F.replace(x, F.lit(escaped), F.lit(plain))
+        return x
+
+    return F.array_join(F.transform(F.split(value, r"\\\\", -1), part), "\\")
 
 
 def reply_examples(conversations: DataFrame) -> DataFrame:
