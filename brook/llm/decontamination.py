@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brook.llm.storage import keeping_columns
 from brook.llm.texts import LETTERS_AND_DIGITS, LOWER, Hasher, merged_spans, mix, slices, utf8, word_spans
 from brook.sources.tables import read_table
 
@@ -113,10 +114,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     A match tells the item, the first word of it in the text and in the item, and its number of words.
     Words are runs of ASCII letters, digits and other non-ASCII characters, A-Z lower-cased. An item of
     under 10 words matches as a whole; one without words, or null, never. A null text has no words. Other
-    columns and repeated rows stay as they are; a null item_id counts as empty. The benchmark may have
+    columns and repeated rows stay as they are, but columns of these two names are replaced; a null item_id counts as empty. The benchmark may have
     any size: it is taken in blocks of ``BLOCK_BYTES``, each in one more pass over the texts.
     """
-    out = docs.withColumns({"n_words": F.lit(0).cast("long"), "matches": F.array().cast(MATCHES)})
+    out = docs.drop("n_words", "matches").withColumns({"n_words": F.lit(0).cast("long"), "matches": F.array().cast(MATCHES)})
     fields = pa.struct([("item", pa.string()), ("start", pa.int32()), ("item_start", pa.int32()), ("words", pa.int32())])
     for block in _blocks(benchmark):
         shared = docs.sparkSession.sparkContext.broadcast(block)
@@ -144,9 +145,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_benchmark_texts(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Keep the documents in which no benchmark item is found, with their columns as they are."""
-    names = {c: f"{c}_of_document" for c in ("n_words", "matches") if c in docs.columns}
-    found = benchmark_matches(docs.withColumnsRenamed(names), benchmark).where(F.size("matches") == 0)
-    return found.drop("n_words", "matches").withColumnsRenamed({v: k for k, v in names.items()})
+    return keeping_columns(lambda own: benchmark_matches(own, benchmark).where(F.size("matches") == 0), docs, "n_words", "matches")
 
 
 def _hit_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brook.llm.storage import keeping_columns
 from brook.llm.texts import LETTERS_AND_DIGITS, LOWER, Hasher, mix, slices, utf8, word_spans
 from brook.sources.tables import read_table
 
@@ -206,6 +207,11 @@ def with_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return rest.mapInArrow(judge, rest.withColumns({"unfit": F.lit(0.0), "kept": F.lit(True)}).schema)
 
 
+def fit_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that are fit for training, with their columns as they are."""
+    return keeping_columns(lambda own: with_quality(own, labels).where("kept"), docs, "unfit", "kept")
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each of ``documents`` is fit for training."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")

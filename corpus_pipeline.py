@@ -17,7 +17,7 @@ from brook.sources.tables import read_table
 
 def keep_fit(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop junk and toxic documents."""
-    return quality.with_quality(docs, read_table(spark, sf_dir, "labels")).where("kept").select(docs.columns)
+    return quality.fit_documents(docs, read_table(spark, sf_dir, "labels"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
