@@ -143,3 +143,21 @@ def join_ranges(points: DataFrame, ranges: DataFrame, point: str, low: str, high
     inside = (F.floor(F.col(point) / width) == F.col("_bin")) & (F.col(low) <= F.col(point)) & (F.col(point) < F.col(high))
     found = points.join(cut, [*same, inside], how)
     return found.drop("_bin", *[f"_{c}" for c in on])
+
+
+def join_full_salted(left: DataFrame, right: DataFrame, left_key: str, right_key: str, hot_rows: int, salts: int = 32) -> DataFrame:
+    """Full join in which no task holds all ``left`` rows of one key, nor all those without a key.
+
+    Keys with ``hot_rows`` rows or more on the left, null included, are dealt over ``salts`` tasks, and the
+    right rows of these keys are sent to each. Where such a copy meets no left row it would count as
+    unmatched, though another copy does match; these rows are taken out again. There are at most
+    ``rows / hot_rows`` hot keys, so choose that large enough to broadcast them.
+    """
+    hot = left.groupBy(F.col(left_key).alias("_hot")).count().where(F.col("count") >= hot_rows).select("_hot", F.lit(True).alias("_salted"))
+    hot = F.broadcast(hot)
+    dealt = left.join(hot, left[left_key].eqNullSafe(hot["_hot"]), "left")
+    dealt = dealt.withColumn("_salt", F.when(F.col("_salted"), F.monotonically_increasing_id() % salts).otherwise(0)).drop("_hot", "_salted")
+    copies = F.when(F.col("_salted"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    sent = right.join(hot, right[right_key] == hot["_hot"], "left").withColumn("_copy", F.explode(copies)).drop("_hot")
+    joined = dealt.join(sent, (left[left_key] == right[right_key]) & (F.col("_salt") == F.col("_copy")), "full")
+    return joined.where(F.col("_salt").isNotNull() | F.col("_salted").isNull()).drop("_salt", "_salted", "_copy")

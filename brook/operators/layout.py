@@ -114,3 +114,21 @@ def with_sequence(df: DataFrame, order: list[str], name: str = "seq", partitions
         .withColumn(name, F.col("_start") + F.col("_pos"))
         .drop("_part", "_pos", "_start")
     )
+
+
+def with_balanced_file(df: DataFrame, key: str, files: int, name: str = "file") -> DataFrame:
+    """Adds ``name``, from 0 to ``files - 1``: all rows of one ``key`` in one file, and files of nearly equal size.
+
+    Keys are lined up and the line is cut into equal numbers of rows, so a file differs from the average by
+    no more than the largest key has. Running totals are taken within groups of keys and over the few
+    groups, so the keys are never in one task.
+    """
+    group = F.pmod(F.xxhash64("_key"), F.lit(1024))
+    sizes = df.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_rows")).withColumn("_group", group)
+    groups = sizes.groupBy("_group").agg(F.sum("_rows").alias("_group_rows"))
+    line = Window.orderBy("_group")
+    groups = groups.select("_group", (F.sum("_group_rows").over(line) - F.col("_group_rows")).alias("_before"), F.sum("_group_rows").over(Window.partitionBy(F.lit(0))).alias("_total"))
+    within = F.sum("_rows").over(Window.partitionBy("_group").orderBy("_key")) - F.col("_rows")
+    placed = sizes.withColumn("_within", within).join(F.broadcast(groups), "_group")
+    placed = placed.select("_key", F.floor((F.col("_before") + F.col("_within")) * files / F.col("_total")).cast("int").alias(name))
+    return df.join(placed, df[key].eqNullSafe(placed["_key"])).drop("_key")

@@ -225,6 +225,21 @@ def authors_books(authors: DataFrame, books: DataFrame, how: str = "inner") -> D
     )
 
 
+def authors_and_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every author with their book, and every book without one. Many authors share a book or have none."""
+    authors, books = read_table(spark, data_dir, "authors"), read_table(spark, data_dir, "books")
+    joined = joins.join_full_salted(authors, books, "book_id", "id", hot_rows=100_000)
+    return joined.select(
+        authors["id"].alias("author_id"), authors["name"].alias("author_name"), books["id"].alias("book_id"), books["name"].alias("book_name"), books["year"].alias("year")
+    )
+
+
+AUTHORS_AND_BOOKS_SQL = """
+SELECT a.id AS author_id, a.name AS author_name, b.id AS book_id, b.name AS book_name, b.year
+FROM authors a FULL JOIN books b ON a.book_id = b.id
+"""
+
+
 def authors_with_books(spark: SparkSession, data_dir: str) -> DataFrame:
     return authors_books(read_table(spark, data_dir, "authors"), read_table(spark, data_dir, "books"))
 

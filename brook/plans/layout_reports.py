@@ -34,6 +34,13 @@ def request_log_files_by_endpoint(spark: SparkSession, data_dir: str, files: int
     return _rewrite(spark, layout.repartition_by_key(log, files, "endpoint"), "request_log_by_endpoint")
 
 
+def request_log_balanced_files(spark: SparkSession, data_dir: str, files: int = FILES) -> DataFrame:
+    """``files`` files of nearly equal size; all rows of one endpoint (null included) in one of them."""
+    log, path = read_table(spark, data_dir, "request_log"), new_run_dir(spark, "request_log_balanced")
+    layout.with_balanced_file(log, "endpoint", files).repartition("file").write.partitionBy("file").parquet(path)
+    return spark.read.schema(log.schema).parquet(path).select(log.columns)
+
+
 def request_log_range_files(spark: SparkSession, data_dir: str, files: int = FILES) -> DataFrame:
     """At most ``files`` files holding non-overlapping ranges of the timestamp text."""
     log = read_table(spark, data_dir, "request_log")

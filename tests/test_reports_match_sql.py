@@ -81,6 +81,8 @@ CASES = {
     "book_master_catalogue": (bk.book_master_catalogue, bk.BOOK_MASTER_CATALOGUE_SQL),
     "book_price_monitor": (jobs.book_price_monitor, bk.BOOK_PRICE_MONITOR_SQL),
     "memo_words": (tp.memo_words, tp.MEMO_WORDS_SQL),
+    "authors_and_books": (bk.authors_and_books, bk.AUTHORS_AND_BOOKS_SQL),
+    "request_log_balanced_files": (lay.request_log_balanced_files, lay.REQUEST_LOG_ROWS_SQL),
     "quote_monthly_bars": (qt.quote_monthly_bars, qt.QUOTE_MONTHLY_BARS_SQL),
     "page_transitions": (al.page_transitions, al.PAGE_TRANSITIONS_SQL),
     "consumer_delay_report": (tp.consumer_delay_report, tp.CONSUMER_DELAY_SQL),

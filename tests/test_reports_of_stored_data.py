@@ -11,7 +11,8 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from brook.operators import access_log, passengers
-from brook.operators.joins import join_ranges
+from brook.operators.joins import join_full_salted, join_ranges
+from brook.operators.layout import with_balanced_file
 from brook.plans import book_reports, passenger_reports
 
 
@@ -71,3 +72,26 @@ def test_own_outcome_leaves_a_chance_as_it_was(spark, sf_dir):
     plain = -sum(n * math.log(n / sum(c)) for c in cells.values() for n in c if n) / len(rows)
     loss = -sum(math.log(chances[r.passenger_id] if r.survived else 1 - chances[r.passenger_id]) for r in rows) / len(rows)
     assert loss <= 0.01 + 1.05 * plain
+
+
+def test_full_join_deals_hot_keys_over_tasks(spark):
+    draw = random.Random(5)
+    left = [(i, draw.choice([1, 1, 1, None, None, 2, 3, 4, 99])) for i in range(900)] + [(1000, 5)]
+    right = [(1, "a"), (1, "b"), (2, "c"), (6, "d"), (None, "e"), (4, "f"), (5, "g")]
+    a, b = spark.createDataFrame(left, "i int, k int"), spark.createDataFrame(right, "id int, name string")
+    expected = sorted(map(str, map(tuple, a.join(b, a["k"] == b["id"], "full").collect())))
+    for hot_rows in (1, 50, 10_000):
+        joined = join_full_salted(a, b, "k", "id", hot_rows, salts=8)
+        assert joined.columns == ["i", "k", "id", "name"]
+        assert sorted(map(str, map(tuple, joined.collect()))) == expected
+
+
+def test_balanced_files_keep_keys_whole(spark):
+    draw = random.Random(7)
+    keys = [None] * 300 + [f"k{int(draw.paretovariate(0.7)) % 500}" for _ in range(5000)]
+    placed = with_balanced_file(spark.createDataFrame([(k,) for k in keys], "k string"), "k", 8)
+    largest = max(keys.count(k) for k in set(keys))
+    assert placed.count() == len(keys)
+    assert placed.groupBy("k").agg(F.count_distinct("file").alias("n")).where("n > 1").count() == 0
+    sizes = {r.file: r["count"] for r in placed.groupBy("file").count().collect()}
+    assert set(sizes) <= set(range(8)) and max(abs(sizes.get(f, 0) - len(keys) / 8) for f in range(8)) <= largest
