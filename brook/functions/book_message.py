@@ -4,18 +4,15 @@ Wire layout (proto3): 1 title, 2 author, 3 publisher, 4 isbn (strings), 5 price
 6 publication_date, 7 source (strings). Fields are written in number order; empty strings, nulls
 and a zero price are omitted, so a decoder reads absent fields as '' and 0.
 
-Encoding is a pure Spark expression (hex text assembled field by field, then ``unhex``), so it
-runs inside whole-stage code generation with no Python worker. Decoding needs a loop over a
-variable-length byte layout, which Spark expressions cannot state, so it runs as an
-Arrow-batched pandas UDF over a small varint reader.
+Both directions are Spark expressions and need no Python worker. Encoding assembles hex text field
+by field, then takes ``unhex``. Decoding folds over the fields: each step reads the tag at the place
+reached, then the value, and moves on.
 """
 
 from __future__ import annotations
 
-import sys
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,8 +35,6 @@ BOOK_STRUCT = T.StructType(
     ]
 )
 
-_DECODED = T.StructType(list(BOOK_STRUCT.fields) + [T.StructField("valid", T.BooleanType())])
-
 
 def _hex_byte(v: Column) -> Column:
     return F.lpad(F.hex(v), 2, "0")
@@ -85,91 +80,88 @@ def encode_book(columns: dict[str, Column] | None = None) -> Column:
     return F.unhex(F.concat_ws("", *parts))
 
 
-class _Truncated(Exception):
-    pass
-
-
-def _read_varint(buf: bytes, pos: int) -> tuple[int, int]:
-    value = 0
-    shift = 0
-    while True:
-        if pos >= len(buf) or shift >= 70:
-            raise _Truncated
-        b = buf[pos]
-        pos += 1
-        value |= (b & 0x7F) << shift
-        if b < 0x80:
-            return value, pos
-        shift += 7
-
-
-_STRING_FIELDS = {number: name for number, name, kind in BOOK_FIELDS if kind == "string"}
-
-
-def decode_book_bytes(buf: bytes | None) -> dict | None:
-    """Decode one payload; None when it is not a valid Book encoding."""
-    if buf is None:
-        return None
-    out = {name: ("" if kind == "string" else 0) for _, name, kind in BOOK_FIELDS}
-    pos = 0
-    end = len(buf)
-    try:
-        while pos < end:
-            tag, pos = _read_varint(buf, pos)
-            number, wire = tag >> 3, tag & 7
-            if number == 0:
-                return None
-            if wire == 0:
-                value, pos = _read_varint(buf, pos)
-                if number == 5:
-                    value &= 0xFFFFFFFF
-                    out["price"] = value - (1 << 32) if value >= 1 << 31 else value
-            elif wire == 2:
-                size, pos = _read_varint(buf, pos)
-                if pos + size > end:
-                    return None
-                chunk = buf[pos : pos + size]
-                pos += size
-                if number in _STRING_FIELDS:
-                    out[_STRING_FIELDS[number]] = chunk.decode("utf-8")
-            elif wire == 1 or wire == 5:
-                pos += 8 if wire == 1 else 4
-                if pos > end:
-                    return None
-            else:
-                return None
-    except (_Truncated, UnicodeDecodeError):
-        return None
-    return out
-
-
-@F.pandas_udf(_DECODED)
-def _decode_batch(payloads: pd.Series) -> pd.DataFrame:
-    columns: dict[str, list] = {name: [] for _, name, _ in BOOK_FIELDS}
-    valid = []
-    for buf in payloads:
-        decoded = decode_book_bytes(bytes(buf) if buf is not None else None)
-        valid.append(decoded is not None)
-        for name in columns:
-            columns[name].append(None if decoded is None else decoded[name])
-    frame = {
-        name: pd.array(values, dtype="Int32" if name == "price" else object)
-        for name, values in columns.items()
-    }
-    frame["valid"] = pd.array(valid, dtype=bool)
-    return pd.DataFrame(frame, index=payloads.index)
-
-
-# Ship this module's code to executors with the UDF, so workers need no installed copy.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-# Marked nondeterministic so the optimizer never copies the call into a pushed-down filter or a
-# collapsed projection: each payload is decoded exactly once, however many fields are read.
-_decode_once = _decode_batch.asNondeterministic()
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` applied to ``value``, which is computed once however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _varint(payload: Column, at: Column) -> Column:
+    """``value`` of the varint that starts at byte ``at``, and ``next``, the place after it (-1: malformed)."""
+
+    def byte(place: Column) -> Column:
+        return F.ascii(F.decode(payload.substr(place + 1, F.lit(1)), "ISO-8859-1")).cast("long")
+
+    def further(state: Column, i: Column) -> Column:
+        def taken(b: Column) -> Column:
+            value = state["value"].bitwiseOR(F.call_function("shiftleft", b.bitwiseAND(F.lit(0x7F)), i * 7))
+            broken = (state["next"] >= F.octet_length(payload)) | ((i == 9) & (b > 1))
+            place = F.when(broken, F.lit(-1)).otherwise(state["next"] + 1)
+            return F.struct(value.alias("value"), place.alias("next"), (~broken & (b >= 0x80)).alias("more"))
+
+        return F.when(state["more"], _let(byte(state["next"]), taken)).otherwise(state)
+
+    long_form = F.aggregate(
+        F.sequence(F.lit(0), F.lit(9)),
+        F.struct(F.lit(0).cast("long").alias("value"), at.alias("next"), F.lit(True).alias("more")),
+        further,
+        lambda state: F.struct(state["value"].alias("value"), state["next"].alias("next")),
+    )
+    short = at < F.octet_length(payload)
+    return _let(byte(at), lambda b: F.when(short & (b < 0x80), F.struct(b.alias("value"), (at + 1).alias("next"))).otherwise(long_form))
+
+
+def _with_next_field(payload: Column, state: Column) -> Column:
+    """The message read so far with the field that starts at ``at``; ``at`` is -1 after a malformed one."""
+    size = F.octet_length(payload)
+
+    def read(tag: Column) -> Column:
+        number, wire = F.shiftrightunsigned(tag["value"], 3), tag["value"].bitwiseAND(F.lit(7))
+        fixed = F.struct(F.when(wire == 1, 8).when(wire == 5, 4).otherwise(-1).cast("long").alias("value"), tag["next"].alias("next"))
+
+        def placed(content: Column) -> Column:
+            value, start = content["value"], content["next"]
+            fits = (value >= 0) & (value <= size - start)
+            end = F.when(wire == 0, start).when(fits, (start + value).cast("int")).otherwise(F.lit(-1))
+            text = F.when((wire == 2) & fits & number.between(1, 7), payload.substr(start + 1, value.cast("int")).cast("string"))
+
+            def merged(text: Column) -> Column:
+                fields = []
+                for k, name, kind in BOOK_FIELDS:
+                    # The low 32 bits of a varint are the int32; going through 64-bit shifts keeps its sign.
+                    new = F.shiftright(F.shiftleft(value, 32), 32).cast("int") if kind == "int32" else text
+                    here = (number == k) & (wire == (0 if kind == "int32" else 2)) & new.isNotNull()
+                    fields.append(F.when(here, new).otherwise(state[name]).alias(name))
+                known_text = (wire == 2) & number.isin(*(k for k, _, kind in BOOK_FIELDS if kind == "string"))
+                broken = (tag["next"] < 0) | (start < 0) | (number == 0) | (known_text & ~F.coalesce(F.is_valid_utf8(text), F.lit(False)))
+                return F.struct(F.when(broken, F.lit(-1)).otherwise(end).alias("at"), *fields)
+
+            return _let(text, merged)
+
+        return _let(F.when((tag["next"] >= 0) & wire.isin(0, 2), _varint(payload, tag["next"])).otherwise(fixed), placed)
+
+    return F.when((state["at"] >= 0) & (state["at"] < size), _let(_varint(payload, state["at"]), read)).otherwise(state)
 
 
 def decode_book(payload: Column | str) -> Column:
-    """Struct of the seven Book fields plus ``valid`` (false for payloads that do not decode)."""
-    c = F.col(payload) if isinstance(payload, str) else payload
-    return _decode_once(c)
+    """Struct of the seven Book fields plus ``valid``; for a null or malformed payload the fields are null.
+
+    Fields may come in any order; of a repeated one the last counts, and unknown ones are skipped.
+    """
+    payload = F.col(payload) if isinstance(payload, str) else payload
+
+    def read(state: Column, fields: Column) -> Column:
+        return F.aggregate(fields, state, lambda so_far, _: _with_next_field(payload, so_far))
+
+    empty = [F.lit(0 if kind == "int32" else "").alias(name) for _, name, kind in BOOK_FIELDS]
+    usual = read(F.struct(F.lit(0).alias("at"), *empty), F.sequence(F.lit(1), F.lit(len(BOOK_FIELDS))))
+
+    def rest(state: Column) -> Column:
+        # Only messages with further fields go on; each takes two bytes or more.
+        left = F.octet_length(payload) - state["at"]
+        return F.when((state["at"] < 0) | (left <= 0), state).otherwise(read(state, F.sequence(F.lit(0), F.floor(left / 2).cast("int"))))
+
+    def result(state: Column) -> Column:
+        valid = F.coalesce(state["at"] >= 0, F.lit(False)) & payload.isNotNull()
+        return F.struct(*[F.when(valid, state[name]).alias(name) for _, name, _ in BOOK_FIELDS], valid.alias("valid"))
+
+    return _let(_let(usual, rest), result)

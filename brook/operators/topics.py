@@ -135,8 +135,11 @@ def topic_partition_profile(records: DataFrame) -> DataFrame:
 
 
 def decode_book_records(records: DataFrame) -> DataFrame:
-    """Book messages decoded from record values; adds the seven fields and ``valid``."""
-    return records.withColumn("_book", decode_book("value")).select("*", "_book.*").drop("_book")
+    """Book messages decoded from record values; adds the seven fields and ``valid``.
+
+    Taken through ``inline``, so that a later filter on a field doesn't decode each value once more.
+    """
+    return records.select("*", F.inline(F.array(decode_book("value"))))
 
 
 def memo_words(records: DataFrame) -> DataFrame:

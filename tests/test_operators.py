@@ -12,8 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from brook.functions.book_message import decode_book_bytes, encode_book
+from brook.functions.book_message import encode_book
 from brook.operators import access_log, feeds, layout, quotes, topics, windows
+from tests.plain_book import decode_book_bytes
 
 
 def ts(text: str) -> dt.datetime:
@@ -205,6 +206,31 @@ def test_negative_price_uses_ten_byte_varint(spark):
                                       "publication_date": "", "source": ""}
 
 
+def test_decoded_books_match_a_plain_reader(spark):
+    rng = random.Random(5)
+    whole = [  # made up for the test: fields in any order, repeated, unknown, of other kinds, and long ones
+        b"\n\x01t(\xfb\xff\xff\xff\xff\xff\xff\xff\xff\x01", b"\x3a\x02ab\x28\x96\x01\x0a\x03\xc3\xa9x\x0a\x01z",
+        b"\x0a\xac\x02" + b"q" * 300 + b"\x22\x04isbn", b"\x41" + b"12345678" + b"\x4d1234" + b"\x12\x01a" * 12 + b"\x28\x07",
+        b"\x08\x05\x2a\x02hi\x28\xff\xff\xff\xff\x0f", b"\x0a\x00\x28\x00", b"\x42\x02\xff\xfe",
+    ]
+    broken = [b"\n\x05ab", b"\x0a\x02\xff\xfe", b"\x00\x01", b"\x0b\x01", b"\x28", b"\x28" + b"\xff" * 11, b"\x41123", b"\x0a" + b"\xff" * 9 + b"\x01"]
+    changed = []
+    for _ in range(600):
+        body = bytearray(rng.choice(whole[:3] + whole[4:]) + rng.choice(whole))
+        for _ in range(rng.randint(0, 2)):
+            body[rng.randrange(len(body))] = rng.choice([0, 1, 2, 10, 40, 127, 128, 200, 255])
+        changed.append(bytes(body[: rng.randint(1, len(body))]))
+    payloads = [None, b"", *whole, *broken, *changed]
+    rows = topics.decode_book_records(spark.createDataFrame([*enumerate(payloads)], "n int, value binary"))
+    assert "Python" not in rows._jdf.queryExecution().toString()
+    found = {r.n: r.asDict() for r in rows.collect()}
+    assert [found[i]["valid"] for i in range(2 + len(whole) + len(broken))] == [False] + [True] * (1 + len(whole)) + [False] * len(broken)
+    for i, payload in enumerate(payloads):
+        expected = decode_book_bytes(payload)
+        assert found[i]["valid"] == (expected is not None), payload
+        assert {k: found[i][k] for k in found[i] if k not in ("n", "value", "valid")} == (expected or dict.fromkeys(decode_book_bytes(b""))), payload
+
+
 RECORD_SCHEMA = "topic string, part_id int, msg_offset bigint, key binary, value binary, ts timestamp"
 
 

@@ -7,7 +7,6 @@ import collections
 import pytest
 from pyspark.sql import functions as F
 
-from brook.functions.book_message import decode_book_bytes
 from brook.operators import layout
 from brook.plans import (
     access_log_reports as al,
@@ -19,6 +18,7 @@ from brook.plans import (
     topic_reports as tp,
     traffic_reports as tr,
 )
+from tests.plain_book import decode_book_bytes
 from brook.sources.tables import read_table
 
 
