@@ -1,6 +1,6 @@
 """Column-level helpers: text splitting, time parsing and the Book message codec."""
 
-from brook.functions.book_message import BOOK_FIELDS, BOOK_STRUCT, decode_book, encode_book
+from brook.functions.book_message import BOOK_FIELDS, BOOK_STRUCT, decode_book, encode_book, with_book
 from brook.functions.numbers import power_exact
 from brook.functions.text import (
     digits_to_int,
@@ -39,4 +39,5 @@ __all__ = [
     "remove_chars",
     "split_exact",
     "strip_ws",
+    "with_book",
 ]

@@ -11,9 +11,7 @@ reached, then the value, and moves on.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -80,88 +78,94 @@ def encode_book(columns: dict[str, Column] | None = None) -> Column:
     return F.unhex(F.concat_ws("", *parts))
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` applied to ``value``, which is computed once however often ``body`` uses it."""
-    return F.transform(F.array(value), body)[0]
+def _let(name: str, value: str, body: str) -> str:
+    """SQL for ``body``, in which ``name`` is ``value``, computed once however often it is used."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def _varint(payload: Column, at: Column) -> Column:
+def _varint(payload: str, at: str) -> str:
     """``value`` of the varint that starts at byte ``at``, and ``next``, the place after it (-1: malformed)."""
 
-    def byte(place: Column) -> Column:
-        return F.ascii(F.decode(payload.substr(place + 1, F.lit(1)), "ISO-8859-1")).cast("long")
-
-    def further(state: Column, i: Column) -> Column:
-        def taken(b: Column) -> Column:
-            value = state["value"].bitwiseOR(F.call_function("shiftleft", b.bitwiseAND(F.lit(0x7F)), i * 7))
-            broken = (state["next"] >= F.octet_length(payload)) | ((i == 9) & (b > 1))
-            place = F.when(broken, F.lit(-1)).otherwise(state["next"] + 1)
-            return F.struct(value.alias("value"), place.alias("next"), (~broken & (b >= 0x80)).alias("more"))
-
-        return F.when(state["more"], _let(byte(state["next"]), taken)).otherwise(state)
-
-    long_form = F.aggregate(
-        F.sequence(F.lit(0), F.lit(9)),
-        F.struct(F.lit(0).cast("long").alias("value"), at.alias("next"), F.lit(True).alias("more")),
-        further,
-        lambda state: F.struct(state["value"].alias("value"), state["next"].alias("next")),
-    )
-    short = at < F.octet_length(payload)
-    return _let(byte(at), lambda b: F.when(short & (b < 0x80), F.struct(b.alias("value"), (at + 1).alias("next"))).otherwise(long_form))
-
-
-def _with_next_field(payload: Column, state: Column) -> Column:
-    """The message read so far with the field that starts at ``at``; ``at`` is -1 after a malformed one."""
-    size = F.octet_length(payload)
-
-    def read(tag: Column) -> Column:
-        number, wire = F.shiftrightunsigned(tag["value"], 3), tag["value"].bitwiseAND(F.lit(7))
-        fixed = F.struct(F.when(wire == 1, 8).when(wire == 5, 4).otherwise(-1).cast("long").alias("value"), tag["next"].alias("next"))
-
-        def placed(content: Column) -> Column:
-            value, start = content["value"], content["next"]
-            fits = (value >= 0) & (value <= size - start)
-            end = F.when(wire == 0, start).when(fits, (start + value).cast("int")).otherwise(F.lit(-1))
-            text = F.when((wire == 2) & fits & number.between(1, 7), payload.substr(start + 1, value.cast("int")).cast("string"))
-
-            def merged(text: Column) -> Column:
-                fields = []
-                for k, name, kind in BOOK_FIELDS:
-                    # The low 32 bits of a varint are the int32; going through 64-bit shifts keeps its sign.
-                    new = F.shiftright(F.shiftleft(value, 32), 32).cast("int") if kind == "int32" else text
-                    here = (number == k) & (wire == (0 if kind == "int32" else 2)) & new.isNotNull()
-                    fields.append(F.when(here, new).otherwise(state[name]).alias(name))
-                known_text = (wire == 2) & number.isin(*(k for k, _, kind in BOOK_FIELDS if kind == "string"))
-                broken = (tag["next"] < 0) | (start < 0) | (number == 0) | (known_text & ~F.coalesce(F.is_valid_utf8(text), F.lit(False)))
-                return F.struct(F.when(broken, F.lit(-1)).otherwise(end).alias("at"), *fields)
-
-            return _let(text, merged)
-
-        return _let(F.when((tag["next"] >= 0) & wire.isin(0, 2), _varint(payload, tag["next"])).otherwise(fixed), placed)
-
-    return F.when((state["at"] >= 0) & (state["at"] < size), _let(_varint(payload, state["at"]), read)).otherwise(state)
-
-
-def decode_book(payload: Column | str) -> Column:
-    """Struct of the seven Book fields plus ``valid``; for a null or malformed payload the fields are null.
-
-    Fields may come in any order; of a repeated one the last counts, and unknown ones are skipped.
+    def byte(place: str) -> str:
+        return f"cast(conv(hex(substring({payload}, {place} + 1, 1)), 16, 10) as bigint)"
+
+    broken = f"(v.next >= octet_length({payload}) or i = 9 and c > 1)"
+    taken = f"""named_struct('value', v.value | shiftleft(c & 127, i * 7), 'next', if({broken}, -1, v.next + 1),
+        'more', not {broken} and c >= 128)"""
+    long_form = f"""aggregate(sequence(0, 9), named_struct('value', 0L, 'next', {at}, 'more', true),
+        (v, i) -> if(v.more, {_let("c", byte("v.next"), taken)}, v), v -> named_struct('value', v.value, 'next', v.next))"""
+    return _let("b", byte(at), f"if({at} < octet_length({payload}) and b < 128, named_struct('value', b, 'next', {at} + 1), {long_form})")
+
+
+def _with_next_field(payload: str) -> str:
+    """The message ``s`` read so far with the field that starts at ``s.at``; that is -1 after a malformed one."""
+    size, number, wire = f"octet_length({payload})", "shiftrightunsigned(tag.value, 3)", "(tag.value & 7)"
+    texts = ", ".join(str(k) for k, _, kind in BOOK_FIELDS if kind == "string")
+    fits = f"(x.value between 0 and {size} - x.next)"
+    end = f"case when {wire} = 0 then x.next when {fits} then cast(x.next + x.value as int) else -1 end"
+    broken = f"""tag.next < 0 or x.next < 0 or {number} = 0
+        or {wire} = 2 and {number} in ({texts}) and not coalesce(is_valid_utf8(text), false)"""
+    fields = []
+    for k, name, kind in BOOK_FIELDS:
+        # The low 32 bits of a varint are the int32; shifts of 64 bits keep its sign.
+        new, of_kind = ("cast(shiftright(shiftleft(x.value, 32), 32) as int)", 0) if kind == "int32" else ("text", 2)
+        fields.append(f"'{name}', if({number} = {k} and {wire} = {of_kind}, {new}, s.{name})")
+    merged = f"named_struct('at', if({broken}, -1, {end}), {', '.join(fields)})"
+    text = f"if({wire} = 2 and {fits} and {number} in ({texts}), cast(substring({payload}, x.next + 1, cast(x.value as int)) as string), null)"
+    fixed = f"named_struct('value', case {wire} when 1 then 8L when 5 then 4L else -1L end, 'next', tag.next)"
+    content = f"if(tag.next >= 0 and {wire} in (0, 2), {_varint(payload, 'tag.next')}, {fixed})"
+    read = _let("tag", _varint(payload, "s.at"), _let("x", content, _let("text", text, merged)))
+    return f"if(s.at >= 0 and s.at < {size}, {read}, s)"
+
+
+def decode_book(payload: str) -> Column:
+    """Struct of the seven Book fields in column ``payload``, plus ``valid``.
+
+    Fields may come in any order; of a repeated one the last counts, and unknown ones are skipped. For a
+    null or malformed payload the fields are null.
     """
-    payload = F.col(payload) if isinstance(payload, str) else payload
-
-    def read(state: Column, fields: Column) -> Column:
-        return F.aggregate(fields, state, lambda so_far, _: _with_next_field(payload, so_far))
-
-    empty = [F.lit(0 if kind == "int32" else "").alias(name) for _, name, kind in BOOK_FIELDS]
-    usual = read(F.struct(F.lit(0).alias("at"), *empty), F.sequence(F.lit(1), F.lit(len(BOOK_FIELDS))))
-
-    def rest(state: Column) -> Column:
-        # Only messages with further fields go on; each takes two bytes or more.
-        left = F.octet_length(payload) - state["at"]
-        return F.when((state["at"] < 0) | (left <= 0), state).otherwise(read(state, F.sequence(F.lit(0), F.floor(left / 2).cast("int"))))
-
-    def result(state: Column) -> Column:
-        valid = F.coalesce(state["at"] >= 0, F.lit(False)) & payload.isNotNull()
-        return F.struct(*[F.when(valid, state[name]).alias(name) for _, name, _ in BOOK_FIELDS], valid.alias("valid"))
-
-    return _let(_let(usual, rest), result)
+    payload = f"`{payload}`"
+    step = f"(s, k) -> {_with_next_field(payload)}"
+    empty = ", ".join(f"'{name}', {0 if kind == 'int32' else repr('')}" for _, name, kind in BOOK_FIELDS)
+    usual = f"aggregate(sequence(1, {len(BOOK_FIELDS)}), named_struct('at', 0, {empty}), {step})"
+    # Only messages with further fields go on; each takes two bytes or more.
+    left = f"octet_length({payload}) - m.at"
+    whole = _let("m", usual, f"if(m.at < 0 or {left} <= 0, m, aggregate(sequence(0, cast(({left}) / 2 as int)), m, {step}))")
+    fields = ", ".join(f"'{name}', if(m.at >= 0, m.{name}, null)" for _, name, _ in BOOK_FIELDS)
+    valid = f"{payload} is not null and coalesce(m.at >= 0, false)"
+    return F.expr(_let("m", whole, f"named_struct({fields}, 'valid', {valid})"))
+
+
+def with_book(records: DataFrame, payload: str = "value") -> DataFrame:
+    """``records`` with the seven fields of the Book in ``payload`` and ``valid``, as by ``decode_book``.
+
+    A message written in number order, as encoders do, is read field by field in compiled code: each
+    field's tag and the first three bytes behind it are one number. Anything else, such as values of over
+    two million or malformed messages, goes to ``decode_book``.
+    """
+    at, word = F.col("_book_at"), "_book_word"
+
+    def number(ends: list[str]) -> str:
+        """Choose by which of the three bytes is the varint's last one."""
+        last = [f"{word} & {0x80 << (16 - 8 * byte)} = 0" for byte in range(3)]
+        return "CASE " + " ".join(f"WHEN {a} THEN {b}" for a, b in zip(last, ends, strict=True)) + " END"
+
+    bits = [f"(({word} >> {16 - 8 * byte} & 127) << {7 * byte})" for byte in range(3)]
+    value, width = F.expr(number([" + ".join(bits[: n + 1]) for n in range(3)])).cast("int"), F.expr(number(["2", "3", "4"]))
+    next_word = F.conv(F.rpad(F.hex(F.col(payload).substr(at + 1, F.lit(4))), 8, "0"), 16, 10).cast("long").alias(word)
+    df, read = records.select("*", F.lit(0).alias("_book_at")), []
+    for field, name, kind in BOOK_FIELDS:
+        df = df.select(*records.columns, *read, "_book_at", next_word)
+        here = F.expr(f"{word} >> 24 = {field << 3 | (0 if kind == 'int32' else 2)}")
+        if kind == "int32":
+            found, end = F.when(here, value).otherwise(0), at + width
+        else:
+            found, end = F.when(here, F.col(payload).substr(at + width + 1, value).cast("string")).otherwise(""), at + width + value
+        df = df.select(*records.columns, *read, found.alias(f"_book_{name}"), F.when(here, end).otherwise(at).alias("_book_at"))
+        read.append(f"_book_{name}")
+    texts = F.concat(*(F.when(F.is_valid_utf8(f"_book_{name}"), "") for _, name, kind in BOOK_FIELDS if kind == "string"))
+    in_order = F.coalesce((at == F.octet_length(payload)) & texts.isNotNull(), F.lit(False))
+    usual = F.when(in_order, F.struct(*(F.col(f"_book_{name}").alias(name) for _, name, _ in BOOK_FIELDS), F.lit(True).alias("valid")))
+    df = df.select(*records.columns, F.coalesce(usual, decode_book(payload)).alias("_book"))
+    # Through ``inline``, so that a later filter on a field doesn't read each message once more.
+    return df.select(*records.columns, F.inline(F.array("_book")))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from brook.functions.book_message import decode_book
+from brook.functions.book_message import with_book
 from brook.operators.joins import join_ranges
 from brook.operators.layout import with_sequence
 
@@ -135,11 +135,8 @@ def topic_partition_profile(records: DataFrame) -> DataFrame:
 
 
 def decode_book_records(records: DataFrame) -> DataFrame:
-    """Book messages decoded from record values; adds the seven fields and ``valid``.
-
-    Taken through ``inline``, so that a later filter on a field doesn't decode each value once more.
-    """
-    return records.select("*", F.inline(F.array(decode_book("value"))))
+    """Book messages decoded from record values; adds the seven fields and ``valid``."""
+    return with_book(records)
 
 
 def memo_words(records: DataFrame) -> DataFrame:

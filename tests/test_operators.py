@@ -212,11 +212,12 @@ def test_decoded_books_match_a_plain_reader(spark):
         b"\n\x01t(\xfb\xff\xff\xff\xff\xff\xff\xff\xff\x01", b"\x3a\x02ab\x28\x96\x01\x0a\x03\xc3\xa9x\x0a\x01z",
         b"\x0a\xac\x02" + b"q" * 300 + b"\x22\x04isbn", b"\x41" + b"12345678" + b"\x4d1234" + b"\x12\x01a" * 12 + b"\x28\x07",
         b"\x08\x05\x2a\x02hi\x28\xff\xff\xff\xff\x0f", b"\x0a\x00\x28\x00", b"\x42\x02\xff\xfe",
+        b"\x0a\x01t\x12\x80\x01" + b"a" * 128 + b"\x28\xb0\xea\x01\x3a\x05items", b"\x0a\x80\x80\x01" + b"long" * 4096 + b"\x28\xff\xff\xff\x07",
     ]
     broken = [b"\n\x05ab", b"\x0a\x02\xff\xfe", b"\x00\x01", b"\x0b\x01", b"\x28", b"\x28" + b"\xff" * 11, b"\x41123", b"\x0a" + b"\xff" * 9 + b"\x01"]
     changed = []
     for _ in range(600):
-        body = bytearray(rng.choice(whole[:3] + whole[4:]) + rng.choice(whole))
+        body = bytearray(rng.choice([b'', *whole[:-1]]) + rng.choice(whole[:-1]))
         for _ in range(rng.randint(0, 2)):
             body[rng.randrange(len(body))] = rng.choice([0, 1, 2, 10, 40, 127, 128, 200, 255])
         changed.append(bytes(body[: rng.randint(1, len(body))]))
