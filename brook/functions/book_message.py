@@ -143,29 +143,26 @@ def with_book(records: DataFrame, payload: str = "value") -> DataFrame:
     field's tag and the first three bytes behind it are one number. Anything else, such as values of over
     two million or malformed messages, goes to ``decode_book``.
     """
-    at, word = F.col("_book_at"), "_book_word"
-
-    def number(ends: list[str]) -> str:
-        """Choose by which of the three bytes is the varint's last one."""
-        last = [f"{word} & {0x80 << (16 - 8 * byte)} = 0" for byte in range(3)]
-        return "CASE " + " ".join(f"WHEN {a} THEN {b}" for a, b in zip(last, ends, strict=True)) + " END"
-
-    bits = [f"(({word} >> {16 - 8 * byte} & 127) << {7 * byte})" for byte in range(3)]
-    value, width = F.expr(number([" + ".join(bits[: n + 1]) for n in range(3)])).cast("int"), F.expr(number(["2", "3", "4"]))
-    next_word = F.conv(F.rpad(F.hex(F.col(payload).substr(at + 1, F.lit(4))), 8, "0"), 16, 10).cast("long").alias(word)
-    df, read = records.select("*", F.lit(0).alias("_book_at")), []
+    steps, at, value = ["0 as _book_at_0"], "_book_at_0", f"`{payload}`"
     for field, name, kind in BOOK_FIELDS:
-        df = df.select(*records.columns, *read, "_book_at", next_word)
-        here = F.expr(f"{word} >> 24 = {field << 3 | (0 if kind == 'int32' else 2)}")
+        word, size, width = f"_book_word_{field}", f"_book_size_{field}", f"_book_width_{field}"
+        low = [f"(({word} >> {16 - 8 * byte} & 127) << {7 * byte})" for byte in range(3)]
+        here = f"{word} >> 24 = {field << 3 | (0 if kind == 'int32' else 2)}"
+        steps += [
+            f"cast(conv(rpad(hex(substring({value}, {at} + 1, 4)), 8, '0'), 16, 10) as bigint) as {word}",
+            # Tag and varint together; null if that goes on behind the third byte.
+            f"case when not {here} then 0 when {word} & {0x80 << 16} = 0 then 2 when {word} & {0x80 << 8} = 0 then 3 when {word} & 128 = 0 then 4 end as {width}",
+            f"cast(case {width} when 0 then 0 when 2 then {low[0]} when 3 then {low[0]} + {low[1]} when 4 then {' + '.join(low)} end as int) as {size}",
+        ]
         if kind == "int32":
-            found, end = F.when(here, value).otherwise(0), at + width
+            steps += [f"{size} as _book_{name}", f"{at} + {width} as _book_at_{field}"]
         else:
-            found, end = F.when(here, F.col(payload).substr(at + width + 1, value).cast("string")).otherwise(""), at + width + value
-        df = df.select(*records.columns, *read, found.alias(f"_book_{name}"), F.when(here, end).otherwise(at).alias("_book_at"))
-        read.append(f"_book_{name}")
-    texts = F.concat(*(F.when(F.is_valid_utf8(f"_book_{name}"), "") for _, name, kind in BOOK_FIELDS if kind == "string"))
-    in_order = F.coalesce((at == F.octet_length(payload)) & texts.isNotNull(), F.lit(False))
-    usual = F.when(in_order, F.struct(*(F.col(f"_book_{name}").alias(name) for _, name, _ in BOOK_FIELDS), F.lit(True).alias("valid")))
-    df = df.select(*records.columns, F.coalesce(usual, decode_book(payload)).alias("_book"))
+            steps += [f"cast(substring({value}, {at} + {width} + 1, {size}) as string) as _book_{name}", f"{at} + {width} + {size} as _book_at_{field}"]
+        at = f"_book_at_{field}"
+    valid = " and ".join(f"is_valid_utf8(_book_{name})" for _, name, kind in BOOK_FIELDS if kind == "string")
+    fields = ", ".join(f"'{name}', _book_{name}" for _, name, _ in BOOK_FIELDS)
+    steps.append(f"if({at} = octet_length({value}) and {valid}, named_struct({fields}, 'valid', true), null) as _book")
+    df = records.selectExpr("*", *steps)  # each step refers to those before it
+    df = df.select(*records.columns, F.coalesce("_book", decode_book(payload)).alias("_book"))
     # Through ``inline``, so that a later filter on a field doesn't read each message once more.
     return df.select(*records.columns, F.inline(F.array("_book")))
