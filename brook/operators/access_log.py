@@ -283,18 +283,14 @@ def method_status_counts(log: DataFrame) -> DataFrame:
 def method_status_grid(log: DataFrame) -> DataFrame:
     """Every (method, status_code) pair of observed values with its count, zeros included.
 
-    The log is scanned and aggregated once into observed (method, status, count) rows, at most one
-    per pair of distinct values. From those rows alone, every method carries the sorted set of all
-    statuses (a window over the aggregated rows) and a map of its own counts; exploding the set
-    yields the grid. No join and no pairing of log rows is involved.
+    The log is scanned and aggregated once into observed (method, status, count) rows, which are kept in
+    the checkpoint folder. Their statuses are then collected to one row, with partial sets in each task,
+    and every method explodes that set and looks up its own counts. No log rows are paired.
     """
-    counts = method_status_counts(log)
-    every_status = F.sort_array(F.collect_set("status_code").over(Window.partitionBy(F.lit(0))))
-    per_method = counts.withColumn("statuses", every_status).groupBy("method").agg(
-        F.first("statuses").alias("statuses"),
-        F.map_from_entries(F.collect_list(F.struct("status_code", "requests"))).alias("observed"),
-    )
-    return per_method.select("method", F.explode("statuses").alias("status_code"), "observed").select(
+    counts = method_status_counts(log).checkpoint()
+    statuses = counts.agg(F.sort_array(F.collect_set("status_code"))).scalar()
+    per_method = counts.groupBy("method").agg(F.map_from_entries(F.collect_list(F.struct("status_code", "requests"))).alias("observed"))
+    return per_method.withColumn("status_code", F.explode(statuses)).select(
         "method",
         "status_code",
         F.coalesce(F.col("observed")[F.col("status_code")], F.lit(0)).cast("long").alias("requests"),

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -46,8 +46,20 @@ def partition_profile(df: DataFrame) -> DataFrame:
 
     Counted on the executors; only one row per partition reaches the driver.
     """
-    counts = df.groupBy(F.spark_partition_id().alias("partition_id")).agg(F.count(F.lit(1)).alias("rows"))
-    total = F.sum("rows").over(Window.partitionBy(F.lit(0)))
+    return _shares(df, F.spark_partition_id())
+
+
+def hash_partition_profile(df: DataFrame, n: int, *keys: str) -> DataFrame:
+    """The profile that ``df`` would have in ``n`` hash partitions by ``keys``, without moving its rows.
+
+    Spark deals a row by the same hash, so counts per hash value, added up within each task first, are enough.
+    """
+    return _shares(df, F.pmod(F.hash(*keys), F.lit(n)))
+
+
+def _shares(df: DataFrame, partition: Column) -> DataFrame:
+    counts = df.groupBy(partition.alias("partition_id")).agg(F.count(F.lit(1)).alias("rows"))
+    total = F.sum("rows").over(Window.partitionBy(F.lit(0)))  # over one row per partition
     return counts.withColumn("share", F.col("rows") / total)
 
 

@@ -51,7 +51,7 @@ def engine_partition_profile(spark: SparkSession, data_dir: str, partitions: int
     """Rows per engine partition after hash partitioning the access log by IP: a hot client shows
     up as one outsized partition."""
     log = read_table(spark, data_dir, "request_log")
-    return layout.partition_profile(layout.repartition_by_key(log, partitions, "ip"))
+    return layout.hash_partition_profile(log, partitions, "ip")
 
 
 REQUEST_LOG_ROWS_SQL = "SELECT ip, timestamp, method, endpoint, status_code, latency FROM request_log"

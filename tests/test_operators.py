@@ -350,6 +350,13 @@ def test_with_sequence_numbers_rows_in_order(spark):
     assert max(sizes) - min(sizes) <= 1
 
 
+def test_hash_partition_profile_is_that_of_real_partitions(spark):
+    df = spark.createDataFrame([(None if i % 7 == 0 else f"10.0.0.{i % 23}",) for i in range(500)], "ip string")
+    counted = layout.hash_partition_profile(df, 16, "ip")
+    assert sorted(counted.collect()) == sorted(layout.partition_profile(layout.repartition_by_key(df, 16, "ip")).collect())
+    assert layout.hash_partition_profile(df.limit(0), 16, "ip").count() == 0
+
+
 def test_partition_profile_and_persist(spark):
     df = spark.range(0, 1000).withColumn("k", F.col("id") % 3)
     profile = layout.partition_profile(layout.repartition_by_key(df, 4, "k")).collect()
